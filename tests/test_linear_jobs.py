@@ -1,0 +1,25 @@
+"""Linear and pillar jobs against an independent SQL statement of the rules."""
+
+from streamhealth.plans import jobs
+from streamhealth.plans import oracle
+from tests.conftest import assert_same_rows
+
+
+def test_linear_job_matches_sql(spark, mid_dir, duck_mid):
+    assert_same_rows(jobs.linear_job(spark, mid_dir), duck_mid.sql(oracle.LINEAR_JOB_SQL))
+
+
+def test_pillar_job_matches_sql(spark, mid_dir, duck_mid):
+    assert_same_rows(jobs.pillar_job(spark, mid_dir), duck_mid.sql(oracle.PILLAR_JOB_SQL))
+
+
+def test_linear_rejects_match_sql(spark, mid_dir, duck_mid):
+    assert_same_rows(jobs.linear_rejects(spark, mid_dir), duck_mid.sql(oracle.LINEAR_REJECTS_SQL))
+
+
+def test_rio_job_matches_sql(spark, mid_dir, duck_mid):
+    assert_same_rows(jobs.rio_job(spark, mid_dir), duck_mid.sql(oracle.RIO_JOB_SQL))
+
+
+def test_rio_rejects_match_sql(spark, mid_dir, duck_mid):
+    assert_same_rows(jobs.rio_rejects(spark, mid_dir), duck_mid.sql(oracle.RIO_REJECTS_SQL))
