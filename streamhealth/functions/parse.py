@@ -114,6 +114,6 @@ def first_calendar_date(name: Column | str, trailing_underscore: bool) -> Column
     pattern = r"(?=([0-9]{4}_[0-9]{2}_[0-9]{2}" + suffix + r"))"
     candidates = F.regexp_extract_all(_col(name), F.lit(pattern), 1)
     dates = F.transform(
-        candidates, lambda s: F.try_to_date(F.substring(s, 1, 10), F.lit("yyyy_MM_dd"))
+        candidates, lambda s: F.try_to_date(F.substring(s, 1, 10), "yyyy_MM_dd")
     )
     return F.get(F.filter(dates, lambda d: d.isNotNull()), 0)
