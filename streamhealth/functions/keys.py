@@ -71,6 +71,24 @@ def epoch_ms_keys(ms: Column, width: int = BUCKET_MINUTES) -> dict[str, Column]:
     }
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``.
+
+    Built from the calendar fields alone. Spark's own timestamp difference
+    passes through the session time zone and so gains or loses an hour across
+    a daylight-saving change; this does not.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    minutes = day * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return minutes * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(60_000_000.0)
+
+
+def whole_minutes_between(start: Column, end: Column) -> Column:
+    """Whole minutes from ``start`` to ``end``, rounded down."""
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(60_000_000)).cast("bigint")

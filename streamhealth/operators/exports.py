@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.functions.keys import minutes_between
+from streamhealth.functions.keys import minutes_between, whole_minutes_between
 from streamhealth.functions.parse import (
     file_hour,
     rio_clock_time,
@@ -126,9 +126,7 @@ def late_samples(rows: DataFrame) -> DataFrame:
         "component",
         "sample_time",
         "file_hour",
-        F.timestamp_diff("MINUTE", F.col("sample_at"), F.col("file_hour")).alias(
-            "lateness_minutes"
-        ),
+        whole_minutes_between(F.col("sample_at"), F.col("file_hour")).alias("lateness_minutes"),
     )
 
 

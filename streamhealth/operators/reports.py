@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.functions.keys import BUCKET_MINUTES, bucket_start
+from streamhealth.functions.keys import BUCKET_MINUTES, bucket_start, epoch_micros
 from streamhealth.functions.metrics import percent_of, ratio_percent, share_of
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 
 def _sums(df: DataFrame, keys: list[str], err: str = "err", tot: str = "tot") -> DataFrame:
@@ -88,7 +88,7 @@ def stream_buckets(valid: DataFrame) -> DataFrame:
         "component",
         "STREAM_ID",
         start.alias("bucket"),
-        (F.timestamp_diff("MINUTE", EPOCH, start) / F.lit(BUCKET_MINUTES)).cast("bigint").alias(
+        (epoch_micros(start) / F.lit(BUCKET_MINUTES * 60_000_000)).cast("bigint").alias(
             "bucket_index"
         ),
         "ERROR_COUNT",
@@ -190,7 +190,7 @@ def stream_directory(valid: DataFrame) -> DataFrame:
     components goes through a per-component level first for the same reason.
     """
     order = F.struct(
-        (-F.timestamp_diff("SECOND", EPOCH, F.col("sample_ts"))).alias("newest"),
+        (-epoch_micros(F.col("sample_ts"))).alias("newest"),
         F.col("title").isNull().alias("t0"),
         F.col("title").alias("t"),
         F.col("facility").isNull().alias("f0"),

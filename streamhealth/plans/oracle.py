@@ -150,3 +150,608 @@ SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, REGION, HOST, STREAM_ID, ERROR
        SUCCESS_COUNT, SUCCESS_RATE, input_rows, reject_reason
 FROM rio_groups WHERE reject_reason IS NOT NULL
 """
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes)
+
+
+def _ratio(t: str, e: str) -> str:
+    return f"CASE WHEN {t} <> 0 THEN ({t} - {e}) / {t} * 100 END"
+
+
+LINEAR_SENTINEL_FACTS_SQL = f"""
+{_with(LINEAR_GROUPS_SQL)}
+SELECT
+  CASE WHEN reject_reason IS NULL THEN DATE_KEY ELSE 0 END AS DATE_KEY,
+  CASE WHEN reject_reason IS NULL THEN HOUR_KEY ELSE 0 END AS HOUR_KEY,
+  CASE WHEN reject_reason IS NULL THEN MINUTE_KEY ELSE 0 END AS MINUTE_KEY,
+  CASE WHEN reject_reason IS NULL THEN title ELSE '' END AS STREAM_NAME,
+  CASE WHEN reject_reason IS NULL THEN STREAM_ID ELSE 0 END AS STREAM_ID,
+  CASE WHEN reject_reason IS NULL THEN facility ELSE '' END AS FACILITY,
+  CASE WHEN reject_reason IS NULL THEN region ELSE '' END AS REGION,
+  CASE WHEN reject_reason IS NULL THEN ERROR_COUNT ELSE 0 END AS ERROR_COUNT,
+  CASE WHEN reject_reason IS NULL THEN TOTAL_COUNT ELSE 0 END AS TOTAL_COUNT,
+  CASE WHEN reject_reason IS NULL THEN (TOTAL_COUNT - ERROR_COUNT) / TOTAL_COUNT * 100
+       ELSE 0.0 END AS AVAILABILITY,
+  CASE WHEN reject_reason IS NULL THEN host ELSE '' END AS HOST,
+  CASE WHEN reject_reason IS NULL THEN VERSION ELSE '' END AS VERSION
+FROM linear_groups WHERE component = 'edgecache'
+"""
+
+_LINEAR_RAW_CTE = """
+linear_raw AS (
+  SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title AS STREAM_NAME, sid AS STREAM_ID,
+         facility AS FACILITY, region AS REGION, host AS HOST, err AS ERROR_COUNT,
+         tot AS TOTAL_COUNT, pct AS ERROR_FREE, sample_time AS TIMESTAMP, ver AS VERSION,
+         CASE WHEN DATE_KEY IS NULL THEN 'bad_time'
+              WHEN sid IS NULL THEN 'bad_stream_id'
+              WHEN err IS NULL OR tot IS NULL THEN 'null_count'
+              WHEN pct IS NULL THEN 'null_metric' END AS reject_reason
+  FROM linear_samples
+)"""
+
+LINEAR_RAW_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _LINEAR_RAW_CTE)}
+SELECT * FROM linear_raw
+"""
+
+LINEAR_RAW_SINK_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _LINEAR_RAW_CTE)}
+SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, STREAM_NAME, STREAM_ID, FACILITY, REGION,
+       ERROR_COUNT, TOTAL_COUNT, HOST, ERROR_FREE, TIMESTAMP, VERSION
+FROM linear_raw WHERE reject_reason IS NULL
+"""
+
+_RIO_RAW_CTE = """
+rio_raw AS (
+  SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, cRegion AS REGION, host AS HOST, STREAM_ID,
+         err AS ERROR_COUNT, succ AS SUCCESS_COUNT, rate * 100 AS SUCCESS_RATE, _time AS TIMESTAMP,
+         CASE WHEN DATE_KEY IS NULL THEN 'bad_time'
+              WHEN STREAM_ID IS NULL THEN 'bad_stream_id'
+              WHEN err IS NULL OR succ IS NULL THEN 'null_count'
+              WHEN rate IS NULL THEN 'null_metric' END AS reject_reason
+  FROM rio_samples
+)"""
+
+RIO_RAW_SQL = f"""
+{_with(RIO_SAMPLES_SQL, _RIO_RAW_CTE)}
+SELECT * FROM rio_raw
+"""
+
+RIO_RAW_SINK_SQL = f"""
+{_with(RIO_SAMPLES_SQL, _RIO_RAW_CTE)}
+SELECT * EXCLUDE (reject_reason) FROM rio_raw WHERE reject_reason IS NULL
+"""
+
+LINEAR_CSV_SCAN_SQL = f"""
+SELECT source_file, component, arrived_at, sample_time, title, facility, region, host, version,
+       {_int('success_count')} AS success_count, {_int('total')} AS total,
+       {_dec('availability_pct')} AS availability
+FROM linear_export
+"""
+
+RIO_CSV_SCAN_SQL = f"""
+SELECT source_file, component, arrived_at, _time, cRegion, host,
+       {_int('streamID')} AS streamID, {_int('Failures')} AS Failures,
+       {_int('Successes')} AS Successes, {_dec('successRate')} AS successRate
+FROM rio_export
+"""
+
+_FACT_COLS = (
+    "component, DATE_KEY, HOUR_KEY, MINUTE_KEY, STREAM_NAME, STREAM_ID, FACILITY, REGION, "
+    "ERROR_COUNT, TOTAL_COUNT, ERROR_FREE, HOST, VERSION"
+)
+_PLACEHOLDER = (
+    "(DATE_KEY = 0 AND STREAM_ID = 0 AND STREAM_NAME = '' AND FACILITY = '' AND REGION = '' "
+    "AND HOST = '' AND VERSION = '')"
+)
+_CLEAN_CTE = f"""
+clean AS (
+  SELECT DISTINCT {_FACT_COLS} FROM fact_history WHERE NOT coalesce({_PLACEHOLDER}, false)
+)"""
+
+FACT_HISTORY_DEDUP_SQL = f"""
+{_with(_CLEAN_CTE)}
+SELECT * FROM clean
+"""
+
+FACT_BUCKET_MERGE_SQL = f"""
+{_with(_CLEAN_CTE)}
+SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, STREAM_NAME, STREAM_ID, FACILITY, REGION,
+       CAST(sum(ERROR_COUNT) AS BIGINT) AS ERROR_COUNT, CAST(sum(TOTAL_COUNT) AS BIGINT) AS TOTAL_COUNT,
+       {_ratio('sum(TOTAL_COUNT)', 'sum(ERROR_COUNT)')} AS ERROR_FREE, HOST, VERSION,
+       count(*) AS merged_rows
+FROM clean
+GROUP BY component, DATE_KEY, HOUR_KEY, MINUTE_KEY, STREAM_NAME, STREAM_ID, FACILITY, REGION,
+         HOST, VERSION
+"""
+
+HISTORY_STREAM_DAILY_SQL = f"""
+{_with(_CLEAN_CTE)}
+SELECT component, DATE_KEY, STREAM_ID, CAST(sum(ERROR_COUNT) AS BIGINT) AS ERROR_COUNT,
+       CAST(sum(TOTAL_COUNT) AS BIGINT) AS TOTAL_COUNT,
+       {_ratio('sum(TOTAL_COUNT)', 'sum(ERROR_COUNT)')} AS availability,
+       count(DISTINCT (HOUR_KEY, MINUTE_KEY)) AS buckets
+FROM clean GROUP BY component, DATE_KEY, STREAM_ID
+"""
+
+HISTORY_COMPONENT_DAILY_SQL = f"""
+WITH counted AS (
+  SELECT {_FACT_COLS}, count(*) AS copies FROM fact_history
+  WHERE NOT coalesce({_PLACEHOLDER}, false)
+  GROUP BY ALL
+),
+ph AS (
+  SELECT component, count(*) FILTER (WHERE coalesce({_PLACEHOLDER}, false)) AS placeholder_rows
+  FROM fact_history GROUP BY component
+)
+SELECT c.component, DATE_KEY, count(*) AS fact_rows, CAST(sum(copies - 1) AS BIGINT) AS repeat_rows,
+       count(DISTINCT STREAM_ID) AS streams, CAST(sum(ERROR_COUNT) AS BIGINT) AS ERROR_COUNT,
+       CAST(sum(TOTAL_COUNT) AS BIGINT) AS TOTAL_COUNT,
+       {_ratio('sum(TOTAL_COUNT)', 'sum(ERROR_COUNT)')} AS availability,
+       any_value(ph.placeholder_rows) AS placeholder_rows
+FROM counted c JOIN ph USING (component)
+GROUP BY c.component, DATE_KEY
+"""
+
+_ALL_FACTS_CTE = """
+all_facts AS (
+  SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title AS STREAM_NAME, STREAM_ID,
+         facility AS FACILITY, region AS REGION, ERROR_COUNT, TOTAL_COUNT,
+         (TOTAL_COUNT - ERROR_COUNT) / TOTAL_COUNT * 100 AS ERROR_FREE, host AS HOST, VERSION
+  FROM linear_groups WHERE reject_reason IS NULL
+)"""
+
+FACT_UPSERT_SQL = f"""
+{_with(LINEAR_GROUPS_SQL, _ALL_FACTS_CTE)}
+SELECT {_FACT_COLS} FROM fact_history h
+WHERE NOT EXISTS (
+  SELECT 1 FROM all_facts n
+  WHERE n.component IS NOT DISTINCT FROM h.component AND n.DATE_KEY IS NOT DISTINCT FROM h.DATE_KEY
+    AND n.HOUR_KEY IS NOT DISTINCT FROM h.HOUR_KEY AND n.MINUTE_KEY IS NOT DISTINCT FROM h.MINUTE_KEY
+    AND n.STREAM_NAME IS NOT DISTINCT FROM h.STREAM_NAME AND n.FACILITY IS NOT DISTINCT FROM h.FACILITY
+    AND n.REGION IS NOT DISTINCT FROM h.REGION AND n.HOST IS NOT DISTINCT FROM h.HOST
+    AND n.VERSION IS NOT DISTINCT FROM h.VERSION)
+UNION ALL
+SELECT {_FACT_COLS} FROM all_facts
+"""
+
+EXPORT_DEDUP_SQL = """
+SELECT source_file, component, arrived_at, sample_time, title, facility, region, host, version,
+       success_count, total, availability_pct
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY component, sample_time, title, facility, region, host, version, success_count,
+                 total, availability_pct
+    ORDER BY arrived_at, source_file) AS rn
+  FROM linear_export)
+WHERE rn = 1
+"""
+
+RESTATED_BUCKETS_SQL = f"""
+{_with(LINEAR_GROUPS_SQL)},
+per_file AS (
+  SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title, facility, region, host, ver AS VERSION,
+         source_file, min(arrived_at) AS arrived, CAST(sum(err) AS BIGINT) AS fe,
+         CAST(sum(tot) AS BIGINT) AS ft
+  FROM linear_samples GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title, facility, region, host, VERSION
+      ORDER BY arrived, source_file) AS rn,
+    count(*) OVER (
+      PARTITION BY component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title, facility, region, host, VERSION
+    ) AS files
+  FROM per_file
+)
+SELECT g.component, g.DATE_KEY, g.HOUR_KEY, g.MINUTE_KEY, g.title AS STREAM_NAME, g.STREAM_ID,
+       g.facility AS FACILITY, g.region AS REGION, g.host AS HOST, g.VERSION, r.files,
+       r.source_file AS first_file, r.fe AS first_error_count, r.ft AS first_total_count,
+       g.ERROR_COUNT, g.TOTAL_COUNT
+FROM linear_groups g JOIN ranked r
+  ON r.rn = 1 AND g.component IS NOT DISTINCT FROM r.component
+  AND g.DATE_KEY IS NOT DISTINCT FROM r.DATE_KEY AND g.HOUR_KEY IS NOT DISTINCT FROM r.HOUR_KEY
+  AND g.MINUTE_KEY IS NOT DISTINCT FROM r.MINUTE_KEY AND g.title IS NOT DISTINCT FROM r.title
+  AND g.facility IS NOT DISTINCT FROM r.facility AND g.region IS NOT DISTINCT FROM r.region
+  AND g.host IS NOT DISTINCT FROM r.host AND g.VERSION IS NOT DISTINCT FROM r.VERSION
+WHERE g.reject_reason IS NULL AND r.files >= 2
+"""
+
+_FILE_HOUR = (
+    "try_cast(regexp_extract(regexp_extract(source_file, '[^/]*$'), "
+    "'([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})', 1) || '-' || "
+    "regexp_extract(regexp_extract(source_file, '[^/]*$'), "
+    "'([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})', 2) || '-' || "
+    "regexp_extract(regexp_extract(source_file, '[^/]*$'), "
+    "'([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})', 3) || ' ' || "
+    "regexp_extract(regexp_extract(source_file, '[^/]*$'), "
+    "'([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})', 4) || ':00:00' AS TIMESTAMP)"
+)
+
+_TIMED_CTE = f"""
+timed AS (
+  SELECT 'linear' AS family, source_file, component, arrived_at, sample_time,
+         CASE WHEN regexp_full_match(sample_time, '{UTC_RE}')
+              THEN try_cast(substr(sample_time, 1, 10) || ' ' || substr(sample_time, 12, 8) AS TIMESTAMP)
+         END AS sample_at,
+         {_FILE_HOUR} AS file_hour
+  FROM linear_export
+  UNION ALL
+  SELECT 'rio', source_file, component, arrived_at, _time,
+         CASE WHEN regexp_full_match(substr(_time, 1, 10) || ' ' || substr(_time, 12, 5), '{CLOCK_RE}')
+              THEN try_cast(substr(_time, 1, 10) || ' ' || substr(_time, 12, 5) || ':00' AS TIMESTAMP)
+         END,
+         {_FILE_HOUR}
+  FROM rio_export
+)"""
+
+LATE_ROWS_SQL = f"""
+{_with(_TIMED_CTE)}
+SELECT family, source_file, component, sample_time, file_hour,
+       CAST(floor((epoch(file_hour) - epoch(sample_at)) / 60) AS BIGINT) AS lateness_minutes
+FROM timed WHERE sample_at < file_hour
+"""
+
+EXPORT_FILE_AUDIT_SQL = f"""
+{_with(_TIMED_CTE)}
+SELECT family, source_file, min(component) AS component, min(arrived_at) AS arrived_at,
+       min(file_hour) AS file_hour, count(*) AS rows,
+       count(*) FILTER (WHERE sample_at IS NULL) AS bad_time_rows,
+       min(sample_at) AS min_sample_time, max(sample_at) AS max_sample_time,
+       count(*) FILTER (WHERE sample_at < file_hour) AS late_rows
+FROM timed GROUP BY family, source_file
+"""
+
+REJECT_REASON_SUMMARY_SQL = f"""
+{_with(LINEAR_GROUPS_SQL, RIO_GROUPS_SQL)}
+SELECT 'linear' AS family, component, reject_reason, count(*) AS groups,
+       CAST(sum(input_rows) AS BIGINT) AS input_rows
+FROM linear_groups WHERE reject_reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'rio', component, reject_reason, count(*), CAST(sum(input_rows) AS BIGINT)
+FROM rio_groups WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_COMPONENT_SUMMARY_SQL = f"""
+{_with(LINEAR_GROUPS_SQL, RIO_GROUPS_SQL)}
+SELECT 'linear' AS family, component, DATE_KEY,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS facts,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected_groups,
+       CAST(coalesce(sum(ERROR_COUNT) FILTER (WHERE reject_reason IS NULL), 0) AS BIGINT) AS error_count,
+       CAST(coalesce(sum(TOTAL_COUNT) FILTER (WHERE reject_reason IS NULL), 0) AS BIGINT)
+         AS observation_count
+FROM linear_groups GROUP BY component, DATE_KEY
+UNION ALL
+SELECT 'rio', component, DATE_KEY,
+       count(*) FILTER (WHERE reject_reason IS NULL),
+       count(*) FILTER (WHERE reject_reason IS NOT NULL),
+       CAST(coalesce(sum(ERROR_COUNT) FILTER (WHERE reject_reason IS NULL), 0) AS BIGINT),
+       CAST(coalesce(sum(ERROR_COUNT + SUCCESS_COUNT) FILTER (WHERE reject_reason IS NULL), 0) AS BIGINT)
+FROM rio_groups GROUP BY component, DATE_KEY
+"""
+
+FACT_RECONCILE_SQL = f"""
+{_with(LINEAR_GROUPS_SQL)},
+inp AS (
+  SELECT component, DATE_KEY, coalesce(sum(err), 0) AS ie, coalesce(sum(tot), 0) AS it
+  FROM linear_samples WHERE ts IS NOT NULL GROUP BY ALL
+),
+outp AS (
+  SELECT component, DATE_KEY,
+    coalesce(sum(ERROR_COUNT) FILTER (WHERE reject_reason IS NULL), 0) AS fe,
+    coalesce(sum(coalesce(ERROR_COUNT, 0)) FILTER (WHERE reject_reason IS NOT NULL), 0) AS re,
+    coalesce(sum(TOTAL_COUNT) FILTER (WHERE reject_reason IS NULL), 0) AS ft,
+    coalesce(sum(coalesce(TOTAL_COUNT, 0)) FILTER (WHERE reject_reason IS NOT NULL), 0) AS rt
+  FROM linear_groups WHERE DATE_KEY IS NOT NULL GROUP BY ALL
+)
+SELECT i.component, i.DATE_KEY, CAST(ie AS BIGINT) AS input_error_count,
+       CAST(coalesce(fe, 0) AS BIGINT) AS fact_error_count,
+       CAST(coalesce(re, 0) AS BIGINT) AS rejected_error_count,
+       CAST(it AS BIGINT) AS input_total_count, CAST(coalesce(ft, 0) AS BIGINT) AS fact_total_count,
+       CAST(coalesce(rt, 0) AS BIGINT) AS rejected_total_count,
+       ie = coalesce(fe, 0) + coalesce(re, 0) AND it = coalesce(ft, 0) + coalesce(rt, 0) AS balanced
+FROM inp i LEFT JOIN outp o ON i.component = o.component AND i.DATE_KEY = o.DATE_KEY
+"""
+
+_VALID_LINEAR_CTE = """
+valid AS (
+  SELECT *, sid AS STREAM_ID FROM linear_samples
+  WHERE ts IS NOT NULL AND sid IS NOT NULL AND err IS NOT NULL AND tot IS NOT NULL
+)"""
+
+
+def _valid_linear_agg(keys: str, extra: str = "") -> str:
+    return f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)}
+SELECT {keys}, {extra}CAST(sum(err) AS BIGINT) AS ERROR_COUNT, CAST(sum(tot) AS BIGINT) AS TOTAL_COUNT,
+       {_ratio('sum(tot)', 'sum(err)')} AS availability
+FROM valid GROUP BY {keys}
+"""
+
+
+STREAM_DAILY_AVAILABILITY_SQL = _valid_linear_agg("component, DATE_KEY, STREAM_ID")
+STREAM_HOURLY_AVAILABILITY_SQL = _valid_linear_agg("component, DATE_KEY, HOUR_KEY, STREAM_ID")
+FACILITY_REGION_AVAILABILITY_SQL = _valid_linear_agg(
+    "component, DATE_KEY, facility, region", "count(DISTINCT STREAM_ID) AS streams, "
+)
+
+HOST_DAILY_ERRORS_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)},
+h AS (SELECT DATE_KEY, host, CAST(sum(err) AS BIGINT) AS ERROR_COUNT,
+             CAST(sum(tot) AS BIGINT) AS TOTAL_COUNT FROM valid GROUP BY ALL)
+SELECT *, CASE WHEN sum(ERROR_COUNT) OVER (PARTITION BY DATE_KEY) <> 0
+               THEN ERROR_COUNT / sum(ERROR_COUNT) OVER (PARTITION BY DATE_KEY) END AS error_share
+FROM h
+"""
+
+PILLAR_VERSION_AVAILABILITY_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)},
+v AS (SELECT DATE_KEY, version, CAST(sum(err) AS BIGINT) AS ERROR_COUNT,
+             CAST(sum(tot) AS BIGINT) AS TOTAL_COUNT
+      FROM valid WHERE component = 'pillar' GROUP BY ALL)
+SELECT *, {_ratio('TOTAL_COUNT', 'ERROR_COUNT')} AS availability,
+       CASE WHEN sum(TOTAL_COUNT) OVER (PARTITION BY DATE_KEY) <> 0
+            THEN TOTAL_COUNT / sum(TOTAL_COUNT) OVER (PARTITION BY DATE_KEY) END AS observation_share
+FROM v
+"""
+
+WORST_STREAMS_DAILY_SQL = f"""
+WITH d AS ({STREAM_DAILY_AVAILABILITY_SQL.strip()}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY component, DATE_KEY
+                ORDER BY ERROR_COUNT DESC, STREAM_ID) AS INTEGER) AS rank FROM d)
+SELECT component, DATE_KEY, rank, STREAM_ID, ERROR_COUNT, TOTAL_COUNT, availability
+FROM r WHERE rank <= 5
+"""
+
+LOW_AVAILABILITY_BUCKETS_SQL = f"""
+{_with(LINEAR_GROUPS_SQL, _ALL_FACTS_CTE)}
+SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, STREAM_NAME, STREAM_ID, FACILITY, REGION, HOST,
+       VERSION, ERROR_COUNT, TOTAL_COUNT, ERROR_FREE
+FROM all_facts WHERE ERROR_FREE < 99.0
+"""
+
+_BUCKETS_CTE = """
+b AS (
+  SELECT component, STREAM_ID,
+         CAST(ts AS DATE) + to_hours(HOUR_KEY) + to_minutes(MINUTE_KEY) AS bucket,
+         CAST(sum(err) AS BIGINT) AS e, CAST(sum(tot) AS BIGINT) AS t
+  FROM valid GROUP BY ALL
+)"""
+
+OUTAGE_RUNS_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE, _BUCKETS_CTE)},
+bad AS (
+  SELECT *, CAST(epoch(bucket) / 900 AS BIGINT)
+            - row_number() OVER (PARTITION BY component, STREAM_ID ORDER BY bucket) AS grp
+  FROM b WHERE t > 0 AND (t - e) / t * 100 < 95.0
+)
+SELECT component, STREAM_ID, min(bucket) AS run_start, max(bucket) + INTERVAL 15 MINUTE AS run_end,
+       count(*) AS buckets, CAST(sum(e) AS BIGINT) AS ERROR_COUNT, CAST(sum(t) AS BIGINT) AS TOTAL_COUNT
+FROM bad GROUP BY component, STREAM_ID, grp
+"""
+
+ROLLING_HOUR_AVAILABILITY_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE, _BUCKETS_CTE)}
+SELECT x.component, x.STREAM_ID, x.bucket AS bucket_start,
+       CAST(sum(y.e) AS BIGINT) AS hour_error_count, CAST(sum(y.t) AS BIGINT) AS hour_total_count,
+       {_ratio('sum(y.t)', 'sum(y.e)')} AS hour_availability
+FROM b x JOIN b y ON x.component = y.component AND x.STREAM_ID = y.STREAM_ID
+  AND y.bucket > x.bucket - INTERVAL 1 HOUR AND y.bucket <= x.bucket
+GROUP BY x.component, x.STREAM_ID, x.bucket
+"""
+
+BUCKET_COVERAGE_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)}
+SELECT component, STREAM_ID, DATE_KEY, CAST(count(DISTINCT (HOUR_KEY, MINUTE_KEY)) AS INTEGER) AS buckets,
+       CAST(96 - count(DISTINCT (HOUR_KEY, MINUTE_KEY)) AS INTEGER) AS missing_buckets
+FROM valid GROUP BY ALL
+"""
+
+STREAM_DIRECTORY_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)},
+cur AS (
+  SELECT STREAM_ID, title, facility, region, row_number() OVER (PARTITION BY STREAM_ID
+         ORDER BY ts DESC, title NULLS LAST, facility NULLS LAST, region NULLS LAST) AS rn
+  FROM valid
+),
+agg AS (
+  SELECT STREAM_ID, min(ts) AS first_seen, max(ts) AS last_seen,
+         count(DISTINCT component) AS components, count(*) AS rows
+  FROM valid GROUP BY STREAM_ID
+)
+SELECT a.STREAM_ID, c.title, c.facility, c.region, first_seen, last_seen, components, rows
+FROM agg a JOIN cur c ON a.STREAM_ID = c.STREAM_ID AND c.rn = 1
+"""
+
+_VALID_RIO_CTE = """
+vrio AS (
+  SELECT * FROM rio_samples
+  WHERE local_ts IS NOT NULL AND STREAM_ID IS NOT NULL AND err IS NOT NULL AND succ IS NOT NULL
+)"""
+
+RIO_TRUE_SUCCESS_RATE_SQL = f"""
+{_with(RIO_SAMPLES_SQL, _VALID_RIO_CTE)}
+SELECT component, DATE_KEY, STREAM_ID, CAST(sum(err) AS BIGINT) AS ERROR_COUNT,
+       CAST(sum(succ) AS BIGINT) AS SUCCESS_COUNT,
+       CASE WHEN sum(err) + sum(succ) <> 0 THEN sum(succ) / (sum(err) + sum(succ)) * 100 END
+         AS success_rate,
+       sum(rate) * 100 AS summed_rate
+FROM vrio GROUP BY ALL
+"""
+
+RIO_HOST_DAILY_SQL = f"""
+{_with(RIO_SAMPLES_SQL, _VALID_RIO_CTE)}
+SELECT component, DATE_KEY, cRegion, host, count(DISTINCT STREAM_ID) AS streams,
+       CAST(sum(err) AS BIGINT) AS ERROR_COUNT, CAST(sum(succ) AS BIGINT) AS SUCCESS_COUNT,
+       CASE WHEN sum(err) + sum(succ) <> 0 THEN sum(succ) / (sum(err) + sum(succ)) * 100 END
+         AS success_rate
+FROM vrio GROUP BY ALL
+"""
+
+INTERRUPTED_LOADS_SQL = """
+SELECT source_file, family, component, attempts, status AS last_status, started_at AS last_started_at
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY source_file) AS attempts,
+         count(*) FILTER (WHERE status = 'done') OVER (PARTITION BY source_file) AS done,
+         row_number() OVER (PARTITION BY source_file ORDER BY started_at DESC, load_id DESC) AS rn
+  FROM loaded_files)
+WHERE rn = 1 AND done = 0
+"""
+
+_FILES_CTE = f"""
+files AS (
+  SELECT DISTINCT 'linear' AS family, source_file, component, arrived_at, {_FILE_HOUR} AS file_hour
+  FROM linear_export
+  UNION
+  SELECT DISTINCT 'rio', source_file, component, arrived_at, {_FILE_HOUR} FROM rio_export
+)"""
+
+LOAD_LATENCY_SQL = f"""
+{_with(_FILES_CTE)},
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY started_at, load_id) AS rn
+    FROM loaded_files WHERE status = 'done') WHERE rn = 1
+),
+arr AS (SELECT family, source_file, min(arrived_at) AS arrived_at FROM files GROUP BY ALL)
+SELECT f.family, f.component, CAST(f.started_at AS DATE) AS load_date, count(*) AS files,
+       avg((epoch(f.started_at) - epoch(a.arrived_at)) / 60) AS avg_wait_minutes,
+       max((epoch(f.started_at) - epoch(a.arrived_at)) / 60) AS max_wait_minutes,
+       avg((epoch(f.finished_at) - epoch(f.started_at)) / 60) AS avg_run_minutes
+FROM firsts f JOIN arr a ON f.family = a.family AND f.source_file = a.source_file
+GROUP BY ALL
+"""
+
+EXPORT_ARRIVAL_DELAY_SQL = f"""
+{_with(_FILES_CTE)}
+SELECT family, component, CAST(file_hour AS DATE) AS file_date, count(*) AS files,
+       avg((epoch(arrived_at) - epoch(file_hour + INTERVAL 1 HOUR)) / 60) AS avg_delay_minutes,
+       max((epoch(arrived_at) - epoch(file_hour + INTERVAL 1 HOUR)) / 60) AS max_delay_minutes
+FROM files GROUP BY ALL
+"""
+
+MISSING_EXPORT_HOURS_SQL = f"""
+{_with(_FILES_CTE)},
+comps AS (SELECT DISTINCT family, component FROM files),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-01 00:00:00',
+                                        TIMESTAMP '2026-03-28 23:00:00', INTERVAL 1 HOUR)) AS hour_start)
+SELECT c.family, c.component, h.hour_start FROM comps c, hours h
+WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.family = c.family AND f.component = c.component
+                  AND f.file_hour = h.hour_start)
+"""
+
+LINEAR_INCREMENTAL_LOAD_SQL = f"""
+WITH {LINEAR_SAMPLES_SQL.strip().replace('FROM linear_export', 'FROM (SELECT * FROM linear_export WHERE source_file NOT IN (SELECT source_file FROM loaded_files WHERE status = ' + "'done'" + '))')},
+g AS (
+  SELECT source_file, component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title, facility, region, host,
+         ver AS VERSION, any_value(sid) AS STREAM_ID, CAST(sum(err) AS BIGINT) AS ERROR_COUNT,
+         CAST(sum(tot) AS BIGINT) AS TOTAL_COUNT
+  FROM linear_samples GROUP BY source_file, component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title,
+       facility, region, host, ver
+)
+SELECT source_file, component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title AS STREAM_NAME, STREAM_ID,
+       facility AS FACILITY, region AS REGION, ERROR_COUNT, TOTAL_COUNT,
+       (TOTAL_COUNT - ERROR_COUNT) / TOTAL_COUNT * 100 AS ERROR_FREE, host AS HOST, VERSION
+FROM g WHERE DATE_KEY IS NOT NULL AND STREAM_ID IS NOT NULL AND ERROR_COUNT IS NOT NULL
+  AND TOTAL_COUNT IS NOT NULL AND TOTAL_COUNT <> 0
+"""
+
+RIO_INCREMENTAL_LOAD_SQL = f"""
+WITH {RIO_SAMPLES_SQL.strip().replace('FROM rio_export', 'FROM (SELECT * FROM rio_export WHERE source_file NOT IN (SELECT source_file FROM loaded_files WHERE status = ' + "'done'" + '))')}
+SELECT source_file, component, DATE_KEY, HOUR_KEY, MINUTE_KEY, cRegion AS REGION, host AS HOST,
+       STREAM_ID, CAST(sum(err) AS BIGINT) AS ERROR_COUNT, CAST(sum(succ) AS BIGINT) AS SUCCESS_COUNT,
+       sum(rate) * 100 AS SUCCESS_RATE
+FROM rio_samples
+GROUP BY source_file, component, DATE_KEY, HOUR_KEY, MINUTE_KEY, cRegion, host, STREAM_ID
+HAVING DATE_KEY IS NOT NULL AND STREAM_ID IS NOT NULL AND sum(err) IS NOT NULL
+   AND sum(succ) IS NOT NULL AND sum(rate) IS NOT NULL
+"""
+
+ARCHIVE_RETENTION_SQL = """
+SELECT path FROM archive_files
+WHERE starts_with(path, '/linear/archive/') AND NOT contains(substr(path, 17), '/')
+  AND contains(regexp_extract(path, '[^/]*$'), '2026_03_17_')
+"""
+
+EPOCH_TIME_KEYS_SQL = """
+SELECT path, modified_ms,
+       strftime(make_timestamp(modified_ms * 1000), '%Y-%m-%d') AS date_text,
+       CAST(strftime(make_timestamp(modified_ms * 1000), '%Y%m%d') AS INTEGER) AS DATE_KEY,
+       CAST(hour(make_timestamp(modified_ms * 1000)) AS INTEGER) AS HOUR_KEY,
+       CAST(minute(make_timestamp(modified_ms * 1000)) - minute(make_timestamp(modified_ms * 1000)) % 15
+            AS INTEGER) AS MINUTE_KEY
+FROM archive_files
+"""
+
+RAW_PARTITION_RETENTION_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _LINEAR_RAW_CTE)}
+SELECT component, DATE_KEY, count(*) AS records FROM linear_raw
+WHERE reject_reason IS NULL AND DATE_KEY = 20260317 GROUP BY ALL
+"""
+
+
+def _day_filter_sql(day: str) -> str:
+    return f"""
+SELECT * FROM linear_export
+WHERE regexp_full_match(sample_time, '{UTC_RE}')
+  AND CAST(try_cast(substr(sample_time, 1, 10) || ' ' || substr(sample_time, 12, 8) AS TIMESTAMP)
+           AS DATE) = DATE '{day}'
+"""
+
+
+TODAY_FILTER_SQL = _day_filter_sql("2026-03-20")
+YESTERDAY_FILTER_SQL = _day_filter_sql("2026-03-19")
+
+# Every statement above, keyed by the job it restates.
+BY_QUERY = {
+    "linear_job": LINEAR_JOB_SQL,
+    "pillar_job": PILLAR_JOB_SQL,
+    "rio_job": RIO_JOB_SQL,
+    "linear_rejects": LINEAR_REJECTS_SQL,
+    "rio_rejects": RIO_REJECTS_SQL,
+    "linear_sentinel_facts": LINEAR_SENTINEL_FACTS_SQL,
+    "linear_raw": LINEAR_RAW_SQL,
+    "rio_raw": RIO_RAW_SQL,
+    "linear_raw_sink": LINEAR_RAW_SINK_SQL,
+    "rio_raw_sink": RIO_RAW_SINK_SQL,
+    "linear_csv_scan": LINEAR_CSV_SCAN_SQL,
+    "rio_csv_scan": RIO_CSV_SCAN_SQL,
+    "fact_history_dedup": FACT_HISTORY_DEDUP_SQL,
+    "fact_bucket_merge": FACT_BUCKET_MERGE_SQL,
+    "history_stream_daily": HISTORY_STREAM_DAILY_SQL,
+    "history_component_daily": HISTORY_COMPONENT_DAILY_SQL,
+    "fact_upsert": FACT_UPSERT_SQL,
+    "export_dedup": EXPORT_DEDUP_SQL,
+    "restated_buckets": RESTATED_BUCKETS_SQL,
+    "late_rows": LATE_ROWS_SQL,
+    "export_file_audit": EXPORT_FILE_AUDIT_SQL,
+    "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
+    "daily_component_summary": DAILY_COMPONENT_SUMMARY_SQL,
+    "fact_reconcile": FACT_RECONCILE_SQL,
+    "stream_daily_availability": STREAM_DAILY_AVAILABILITY_SQL,
+    "stream_hourly_availability": STREAM_HOURLY_AVAILABILITY_SQL,
+    "facility_region_availability": FACILITY_REGION_AVAILABILITY_SQL,
+    "host_daily_errors": HOST_DAILY_ERRORS_SQL,
+    "pillar_version_availability": PILLAR_VERSION_AVAILABILITY_SQL,
+    "worst_streams_daily": WORST_STREAMS_DAILY_SQL,
+    "low_availability_buckets": LOW_AVAILABILITY_BUCKETS_SQL,
+    "outage_runs": OUTAGE_RUNS_SQL,
+    "rolling_hour_availability": ROLLING_HOUR_AVAILABILITY_SQL,
+    "bucket_coverage": BUCKET_COVERAGE_SQL,
+    "stream_directory": STREAM_DIRECTORY_SQL,
+    "rio_true_success_rate": RIO_TRUE_SUCCESS_RATE_SQL,
+    "rio_host_daily": RIO_HOST_DAILY_SQL,
+    "interrupted_loads": INTERRUPTED_LOADS_SQL,
+    "load_latency": LOAD_LATENCY_SQL,
+    "export_arrival_delay": EXPORT_ARRIVAL_DELAY_SQL,
+    "missing_export_hours": MISSING_EXPORT_HOURS_SQL,
+    "linear_incremental_load": LINEAR_INCREMENTAL_LOAD_SQL,
+    "rio_incremental_load": RIO_INCREMENTAL_LOAD_SQL,
+    "archive_retention": ARCHIVE_RETENTION_SQL,
+    "epoch_time_keys": EPOCH_TIME_KEYS_SQL,
+    "raw_partition_retention": RAW_PARTITION_RETENTION_SQL,
+    "today_filter": TODAY_FILTER_SQL,
+    "yesterday_filter": YESTERDAY_FILTER_SQL,
+}

@@ -105,3 +105,14 @@ def assert_same_rows(spark_df, expected, check_names: bool = True):
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference: {x} != {y}"
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_for_odd(odd_dir):
+    return duck_for(odd_dir)
