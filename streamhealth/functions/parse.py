@@ -82,25 +82,25 @@ def stream_id_from_title(title: Column | str) -> Column:
     return strict_long(tail)
 
 
+def file_name(path: Column | str) -> Column:
+    """The part of a path after its last '/'."""
+    return F.substring_index(_col(path), "/", -1)
+
+
 def file_hour(source_file: Column | str) -> Column:
     """The UTC hour an export file covers, from ``yyyy_MM_dd_HH`` in its file name."""
-    name = F.regexp_extract(_col(source_file), r"([^/]*)\z", 1)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(name, FILE_HOUR_TEXT, i)
-
-    has_hour = name.rlike(FILE_HOUR_TEXT)
-    return F.when(
-        has_hour,
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            F.lit(0),
-            F.lit(0),
-        ),
+    stamp = F.regexp_extract(file_name(source_file), FILE_HOUR_TEXT, 0)
+    text = F.concat(
+        F.substring(stamp, 1, 4),
+        F.lit("-"),
+        F.substring(stamp, 6, 2),
+        F.lit("-"),
+        F.substring(stamp, 9, 2),
+        F.lit(" "),
+        F.substring(stamp, 12, 2),
+        F.lit(":00:00"),
     )
+    return F.when(F.length(stamp) == 13, text.try_cast("timestamp_ntz"))
 
 
 def first_calendar_date(name: Column | str, trailing_underscore: bool) -> Column:

@@ -87,7 +87,7 @@ def load_latency(first_done: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)\z", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def in_archive_folder(path: Column, folder: str) -> Column:
@@ -126,7 +126,7 @@ def expired_archive(
 def archive_volume(archive: DataFrame) -> DataFrame:
     """Files and bytes per folder and per date named in the file names."""
     path = F.col("path")
-    folder = F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)
+    folder = F.substring(path, F.lit(1), F.length(path) - F.length(_file_name(path)) - 1)
     keyed = archive.select(
         F.when(path.contains("/"), folder).alias("folder"),
         first_calendar_date(_file_name(path), trailing_underscore=False).alias("name_date"),
