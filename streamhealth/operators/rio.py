@@ -111,6 +111,27 @@ def rio_rejects(groups: DataFrame) -> DataFrame:
     )
 
 
+def rio_sentinel_facts(groups: DataFrame) -> DataFrame:
+    """Compatibility layout: every invalid rio group becomes an all-zero, all-empty row."""
+    bad = F.col("reject_reason").isNotNull()
+
+    def keep(c: str, blank: Column) -> Column:
+        return F.when(bad, blank).otherwise(F.col(c)).alias(c)
+
+    zero_int, zero_long, empty = F.lit(0).cast("int"), F.lit(0).cast("bigint"), F.lit("")
+    return _renamed(groups).select(
+        keep("DATE_KEY", zero_int),
+        keep("HOUR_KEY", zero_int),
+        keep("MINUTE_KEY", zero_int),
+        keep("REGION", empty),
+        keep("HOST", empty),
+        keep("STREAM_ID", zero_long),
+        keep("ERROR_COUNT", zero_long),
+        keep("SUCCESS_COUNT", zero_long),
+        keep("SUCCESS_RATE", F.lit(0.0)),
+    )
+
+
 def raw_reject_reason() -> Column:
     """First reason a single rio sample cannot be stored as a detail record."""
     return (

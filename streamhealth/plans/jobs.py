@@ -145,6 +145,12 @@ def rio_job(spark: SparkSession, data_dir: str, component: str = "recorder") ->
     return rio.rio_facts(groups)
 
 
+def rio_sentinel_facts(spark: SparkSession, data_dir: str, component: str = "recorder") -> DataFrame:
+    """One rio component's facts with a placeholder row for each invalid group."""
+    groups = rio_component_groups(read_rio_export(spark, data_dir), component)
+    return rio.rio_sentinel_facts(groups)
+
+
 def rio_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rio groups of every component, with their first reason."""
     return rio.rio_rejects(all_rio_groups(spark, data_dir))

@@ -176,3 +176,47 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("input_error_count") == F.col("fact_error_count") + F.col("rejected_error_count")
     ) & (F.col("input_total_count") == F.col("fact_total_count") + F.col("rejected_total_count"))
     return out.withColumn("balanced", balanced)
+
+
+def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rio facts plus quarantined groups must account for all input, per component and local day.
+
+    Failures and successes must balance exactly; summed rates (sums of
+    multiples of 1/1024 in practice) are compared within a small tolerance,
+    because floating-point sums depend on their order.
+    """
+    samples = rio.rio_samples(read_rio_export(spark, data_dir)).where(
+        F.col("local_ts").isNotNull()
+    )
+    inputs = samples.groupBy("component", "DATE_KEY").agg(
+        F.coalesce(F.sum("err"), F.lit(0)).alias("input_error_count"),
+        F.coalesce(F.sum("succ"), F.lit(0)).alias("input_success_count"),
+        F.coalesce(F.sum("rate") * F.lit(100), F.lit(0.0)).alias("input_rate_sum"),
+    )
+    groups = rio.rio_groups(samples)
+    ok = F.col("reject_reason").isNull()
+
+    def part(cond, col, zero):
+        return F.coalesce(F.sum(F.when(cond, F.coalesce(F.col(col), zero))), zero)
+
+    outputs = groups.groupBy("component", "DATE_KEY").agg(
+        part(ok, "ERROR_COUNT", F.lit(0)).alias("fact_error_count"),
+        part(~ok, "ERROR_COUNT", F.lit(0)).alias("rejected_error_count"),
+        part(ok, "SUCCESS_COUNT", F.lit(0)).alias("fact_success_count"),
+        part(~ok, "SUCCESS_COUNT", F.lit(0)).alias("rejected_success_count"),
+        part(ok, "SUCCESS_RATE", F.lit(0.0)).alias("fact_rate_sum"),
+        part(~ok, "SUCCESS_RATE", F.lit(0.0)).alias("rejected_rate_sum"),
+    )
+    out = inputs.join(outputs, ["component", "DATE_KEY"], "left").na.fill(0)
+    balanced = (
+        (F.col("input_error_count") == F.col("fact_error_count") + F.col("rejected_error_count"))
+        & (
+            F.col("input_success_count")
+            == F.col("fact_success_count") + F.col("rejected_success_count")
+        )
+        & (
+            F.abs(F.col("input_rate_sum") - F.col("fact_rate_sum") - F.col("rejected_rate_sum"))
+            < F.lit(1e-6)
+        )
+    )
+    return out.withColumn("balanced", balanced)
