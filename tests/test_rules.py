@@ -238,3 +238,22 @@ def test_archive_selection(spark):
         "/linear/archive/pillar_2024_01_27_05.csv",
         "/linear/archive/pillar_2024_01_26_05.csv",
     }
+
+
+def test_csv_files_with_different_headers_are_rejected(spark, csv_dir):
+    a = _write(csv_dir, "rio", "playback_2024_01_15_05_a.csv", RIO_CSV)
+    lines = RIO_CSV.splitlines()
+    swapped = ["cRegion,_time" + lines[0][len("_time,cRegion"):]]
+    for line in lines[1:]:
+        first, second, rest = line.split(",", 2)
+        swapped.append(f"{second},{first},{rest}")
+    b = _write(csv_dir, "rio", "playback_2024_01_15_06_b.csv", "\n".join(swapped) + "\n")
+    with pytest.raises(Exception):
+        read_rio_csv(spark, [a, b]).collect()
+
+
+def test_csv_missing_required_column_is_rejected(spark, csv_dir):
+    text = LINEAR_CSV.replace("Total,", "Totals,")
+    path = _write(csv_dir, "linear", "packager_2024_01_15_14_missing.csv", text)
+    with pytest.raises(ValueError):
+        read_linear_csv(spark, path)
