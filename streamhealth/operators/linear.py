@@ -72,13 +72,20 @@ def linear_samples(export: DataFrame, component: str | None = None) -> DataFrame
     return parsed.withColumns(time_keys(F.col("sample_ts")))
 
 
-def valid_samples(samples: DataFrame) -> DataFrame:
-    """Samples that can be counted on their own: a bucket, a stream id, both counts."""
-    return samples.withColumn("STREAM_ID", stream_id_from_title("title")).where(
+def flag_usable(samples: DataFrame) -> DataFrame:
+    """Add ``STREAM_ID`` and ``ok``: the sample has a bucket, a stream id and both counts.
+
+    Reports aggregate with ``ok`` as a mask instead of filtering rows first. A
+    row filter on parsed values would be pushed below the parsing projection
+    and evaluate every parser twice; a mask keeps one evaluation per row.
+    """
+    with_id = samples.withColumn("STREAM_ID", stream_id_from_title("title"))
+    return with_id.withColumn(
+        "ok",
         F.col("sample_ts").isNotNull()
         & F.col("STREAM_ID").isNotNull()
         & F.col("err").isNotNull()
-        & F.col("tot").isNotNull()
+        & F.col("tot").isNotNull(),
     )
 
 

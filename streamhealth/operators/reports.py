@@ -1,8 +1,13 @@
-"""Service reports over valid samples: availability by stream, site, host and version.
+"""Service reports over usable samples: availability by stream, site, host and version.
 
-A valid linear sample has a title naming a stream, a readable UTC sample time
-and both counters. Availability is always recomputed as a ratio of summed
-counts, never as a mean of stored percentages.
+A usable linear sample has a title naming a stream, a readable UTC sample time
+and both counters (column ``ok``). Availability is always recomputed as a ratio
+of summed counts, never as a mean of stored percentages.
+
+Every report aggregates all samples with ``ok`` as a mask and keeps the groups
+that hold at least one usable sample. Filtering rows on parsed values first
+would make Spark evaluate each parser twice (once in the pushed-down filter,
+once in the projection); the mask evaluates it once.
 
 Reports that need a per-stream sequence (outage runs, trailing hours) first
 reduce samples to one row per stream and 15-minute bucket. The size of such a
@@ -12,35 +17,51 @@ even a stream holding a large share of all rows gives a small window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamhealth.functions.keys import BUCKET_MINUTES, bucket_start, epoch_micros
 from streamhealth.functions.metrics import percent_of, ratio_percent, share_of
 
+OK = "ok"
+
+
+def _masked(c: Column | str) -> Column:
+    return F.when(F.col(OK), F.col(c) if isinstance(c, str) else c)
+
+
+def usable_groups(df: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:
+    """Aggregate per ``keys`` and keep groups with at least one usable sample.
 
+    The group filter is on an aggregate, so it stays above the aggregation.
+    """
+    out = df.groupBy(*keys).agg(*aggs, F.count_if(F.col(OK)).alias("_usable"))
+    return out.where(F.col("_usable") > 0).drop("_usable")
 
 
-def _sums(df: DataFrame, keys: list[str], err: str = "err", tot: str = "tot") -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.sum(err).alias("ERROR_COUNT"), F.sum(tot).alias("TOTAL_COUNT")
+def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
+    return usable_groups(
+        df,
+        keys,
+        F.sum(_masked("err")).alias("ERROR_COUNT"),
+        F.sum(_masked("tot")).alias("TOTAL_COUNT"),
     )
 
 
-def availability_by(valid: DataFrame, keys: list[str]) -> DataFrame:
-    """Summed counts and availability per ``keys``."""
-    return _sums(valid, keys).withColumn(
+def availability_by(samples: DataFrame, keys: list[str]) -> DataFrame:
+    """Summed counts of usable samples and availability per ``keys``."""
+    return _sums(samples, keys).withColumn(
         "availability", ratio_percent("TOTAL_COUNT", "ERROR_COUNT")
     )
 
 
-def availability_with_streams(valid: DataFrame, keys: list[str]) -> DataFrame:
+def availability_with_streams(samples: DataFrame, keys: list[str]) -> DataFrame:
     """Availability per ``keys`` plus the number of distinct streams.
 
     The distinct count is taken in two aggregation levels (per stream, then per
     key) so both levels combine rows on the map side.
     """
-    per_stream = _sums(valid, keys + ["STREAM_ID"])
+    per_stream = _sums(samples, keys + ["STREAM_ID"])
     out = per_stream.groupBy(*keys).agg(
         F.count("STREAM_ID").alias("streams"),
         F.sum("ERROR_COUNT").alias("ERROR_COUNT"),
@@ -80,9 +101,9 @@ def top_streams_by_errors(daily: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def stream_buckets(valid: DataFrame) -> DataFrame:
+def stream_buckets(samples: DataFrame) -> DataFrame:
     """One row per component, stream and 15-minute bucket over all locations."""
-    per_bucket = _sums(valid, ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"])
+    per_bucket = _sums(samples, ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"])
     start = bucket_start()
     return per_bucket.select(
         "component",
@@ -147,9 +168,11 @@ def trailing_hour(buckets: DataFrame) -> DataFrame:
     )
 
 
-def bucket_coverage(valid: DataFrame, buckets_per_day: int = 96) -> DataFrame:
-    """Distinct 15-minute buckets with data per stream and day, out of 96."""
-    present = valid.select("component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY").distinct()
+def bucket_coverage(samples: DataFrame, buckets_per_day: int = 96) -> DataFrame:
+    """Distinct 15-minute buckets with usable data per stream and day, out of 96."""
+    present = usable_groups(
+        samples, ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"]
+    )
     counted = present.groupBy("component", "STREAM_ID", "DATE_KEY").agg(
         F.count(F.lit(1)).cast("int").alias("buckets")
     )
@@ -158,11 +181,14 @@ def bucket_coverage(valid: DataFrame, buckets_per_day: int = 96) -> DataFrame:
     )
 
 
-def success_rate_by(valid_rio: DataFrame, keys: list[str], with_streams: bool) -> DataFrame:
-    """Rio success from counts per ``keys``: S / (E + S) x 100."""
+def success_rate_by(samples: DataFrame, keys: list[str], with_streams: bool) -> DataFrame:
+    """Rio success from counts of usable samples per ``keys``: S / (E + S) x 100."""
     if with_streams:
-        per_stream = valid_rio.groupBy(*keys, "STREAM_ID").agg(
-            F.sum("err").alias("e"), F.sum("succ").alias("s")
+        per_stream = usable_groups(
+            samples,
+            keys + ["STREAM_ID"],
+            F.sum(_masked("err")).alias("e"),
+            F.sum(_masked("succ")).alias("s"),
         )
         out = per_stream.groupBy(*keys).agg(
             F.count("STREAM_ID").alias("streams"),
@@ -170,10 +196,12 @@ def success_rate_by(valid_rio: DataFrame, keys: list[str], with_streams: bool) -
             F.sum("s").alias("SUCCESS_COUNT"),
         )
     else:
-        out = valid_rio.groupBy(*keys).agg(
-            F.sum("err").alias("ERROR_COUNT"),
-            F.sum("succ").alias("SUCCESS_COUNT"),
-            (F.sum("rate") * F.lit(100)).alias("summed_rate"),
+        out = usable_groups(
+            samples,
+            keys,
+            F.sum(_masked("err")).alias("ERROR_COUNT"),
+            F.sum(_masked("succ")).alias("SUCCESS_COUNT"),
+            (F.sum(_masked("rate")) * F.lit(100)).alias("summed_rate"),
         )
     return out.withColumn(
         "success_rate",
@@ -181,7 +209,7 @@ def success_rate_by(valid_rio: DataFrame, keys: list[str], with_streams: bool) -
     )
 
 
-def stream_directory(valid: DataFrame) -> DataFrame:
+def stream_directory(samples: DataFrame) -> DataFrame:
     """Current title and location of each stream, its first and last sample.
 
     The current row is the one with the latest sample time, ties to the
@@ -198,11 +226,13 @@ def stream_directory(valid: DataFrame) -> DataFrame:
         F.col("region").isNull().alias("r0"),
         F.col("region").alias("r"),
     )
-    per_component = valid.groupBy("STREAM_ID", "component").agg(
-        F.min(order).alias("current"),
-        F.min("sample_ts").alias("first_seen"),
-        F.max("sample_ts").alias("last_seen"),
-        F.count(F.lit(1)).alias("rows"),
+    per_component = usable_groups(
+        samples,
+        ["STREAM_ID", "component"],
+        F.min(_masked(order)).alias("current"),
+        F.min(_masked("sample_ts")).alias("first_seen"),
+        F.max(_masked("sample_ts")).alias("last_seen"),
+        F.count_if(F.col(OK)).alias("rows"),
     )
     streams = per_component.groupBy("STREAM_ID").agg(
         F.min("current").alias("current"),
@@ -221,3 +251,12 @@ def stream_directory(valid: DataFrame) -> DataFrame:
         "components",
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def approx_streams(samples: DataFrame, keys: list[str], rsd: float) -> DataFrame:
+    """HyperLogLog++ estimate of distinct usable stream ids per ``keys``."""
+    return usable_groups(
+        samples,
+        keys,
+        F.approx_count_distinct(_masked("STREAM_ID"), rsd).cast("bigint").alias("approx_streams"),
+    )

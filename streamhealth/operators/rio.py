@@ -182,11 +182,12 @@ def rio_raw_kept(records: DataFrame) -> DataFrame:
     return records.where(F.col("reject_reason").isNull()).select(*RAW_COLUMNS)
 
 
-def valid_rio_samples(samples: DataFrame) -> DataFrame:
-    """Samples with a local bucket, a stream id and both integer counts."""
-    return samples.where(
+def flag_usable(samples: DataFrame) -> DataFrame:
+    """Add ``ok``: the sample has a local bucket, a stream id and both integer counts."""
+    return samples.withColumn(
+        "ok",
         F.col("local_ts").isNotNull()
         & F.col("STREAM_ID").isNotNull()
         & F.col("err").isNotNull()
-        & F.col("succ").isNotNull()
+        & F.col("succ").isNotNull(),
     )

@@ -9,6 +9,7 @@ from streamhealth.operators import exports as ex
 from streamhealth.operators import history as hist
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
+from streamhealth.operators.reports import usable_groups
 from streamhealth.plans.jobs import (
     all_linear_facts,
     all_linear_groups,
@@ -140,12 +141,13 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     The input side is summed straight from the samples and the output side from
     the rollup groups, so the two are independent computations.
     """
-    samples = lin.linear_samples(read_linear_export(spark, data_dir)).where(
-        F.col("sample_ts").isNotNull()
-    )
-    inputs = samples.groupBy("component", "DATE_KEY").agg(
-        F.coalesce(F.sum("err"), F.lit(0)).alias("input_error_count"),
-        F.coalesce(F.sum("tot"), F.lit(0)).alias("input_total_count"),
+    samples = lin.linear_samples(read_linear_export(spark, data_dir))
+    timed = F.col("sample_ts").isNotNull()
+    inputs = usable_groups(
+        samples.withColumn("ok", timed),
+        ["component", "DATE_KEY"],
+        F.coalesce(F.sum(F.when(timed, F.col("err"))), F.lit(0)).alias("input_error_count"),
+        F.coalesce(F.sum(F.when(timed, F.col("tot"))), F.lit(0)).alias("input_total_count"),
     )
     groups = lin.linear_groups(samples)
     ok = F.col("reject_reason").isNull()
@@ -185,13 +187,16 @@ def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     multiples of 1/1024 in practice) are compared within a small tolerance,
     because floating-point sums depend on their order.
     """
-    samples = rio.rio_samples(read_rio_export(spark, data_dir)).where(
-        F.col("local_ts").isNotNull()
-    )
-    inputs = samples.groupBy("component", "DATE_KEY").agg(
-        F.coalesce(F.sum("err"), F.lit(0)).alias("input_error_count"),
-        F.coalesce(F.sum("succ"), F.lit(0)).alias("input_success_count"),
-        F.coalesce(F.sum("rate") * F.lit(100), F.lit(0.0)).alias("input_rate_sum"),
+    samples = rio.rio_samples(read_rio_export(spark, data_dir))
+    timed = F.col("local_ts").isNotNull()
+    inputs = usable_groups(
+        samples.withColumn("ok", timed),
+        ["component", "DATE_KEY"],
+        F.coalesce(F.sum(F.when(timed, F.col("err"))), F.lit(0)).alias("input_error_count"),
+        F.coalesce(F.sum(F.when(timed, F.col("succ"))), F.lit(0)).alias("input_success_count"),
+        F.coalesce(F.sum(F.when(timed, F.col("rate"))) * F.lit(100), F.lit(0.0)).alias(
+            "input_rate_sum"
+        ),
     )
     groups = rio.rio_groups(samples)
     ok = F.col("reject_reason").isNull()

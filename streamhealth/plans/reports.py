@@ -14,12 +14,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def valid_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear samples usable on their own: stream id, UTC time and both counts."""
-    return lin.valid_samples(lin.linear_samples(read_linear_export(spark, data_dir)))
+    """Linear samples flagged ``ok`` when usable: stream id, UTC time and both counts."""
+    return lin.flag_usable(lin.linear_samples(read_linear_export(spark, data_dir)))
 
 
 def valid_rio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rio.valid_rio_samples(rio.rio_samples(read_rio_export(spark, data_dir)))
+    """Rio samples flagged ``ok`` when usable: local time, stream id and both counts."""
+    return rio.flag_usable(rio.rio_samples(read_rio_export(spark, data_dir)))
 
 
 def stream_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,19 +154,16 @@ def approx_distinct_streams(spark: SparkSession, data_dir: str, rsd: float = 0.0
 
     The sketch is a fixed-size partial aggregate, so the cost stays flat however
     many samples a day holds. ``rsd`` 0.01 keeps estimates well inside 5%.
+    A rio sample counts when it has a local time and a stream id.
     """
-    lin_ids = valid_linear(spark, data_dir).select(
-        F.lit("linear").alias("family"), "component", "DATE_KEY", "STREAM_ID"
-    )
-    rio_rows = rio.rio_samples(read_rio_export(spark, data_dir)).where(
-        F.col("local_ts").isNotNull() & F.col("STREAM_ID").isNotNull()
-    )
-    rio_ids = rio_rows.select(F.lit("rio").alias("family"), "component", "DATE_KEY", "STREAM_ID")
-    return (
-        lin_ids.unionByName(rio_ids)
-        .groupBy("family", "component", "DATE_KEY")
-        .agg(F.approx_count_distinct("STREAM_ID", rsd).cast("bigint").alias("approx_streams"))
-    )
+    keys = ["family", "component", "DATE_KEY"]
+    lin_ids = valid_linear(spark, data_dir).withColumn("family", F.lit("linear"))
+    rio_rows = rio.rio_samples(read_rio_export(spark, data_dir))
+    rio_ids = rio_rows.withColumn(
+        "ok", F.col("local_ts").isNotNull() & F.col("STREAM_ID").isNotNull()
+    ).withColumn("family", F.lit("rio"))
+    cols = keys + ["STREAM_ID", "ok"]
+    return rep.approx_streams(lin_ids.select(*cols).unionByName(rio_ids.select(*cols)), keys, rsd)
 
 
 def approx_availability_quantiles(

@@ -106,7 +106,7 @@ def test_pillar_versions_sum_to_unversioned_rollup(spark, mid_dir):
 
 def test_approximate_distinct_streams_within_five_percent(spark, mid_dir):
     approx = reports.approx_distinct_streams(spark, mid_dir)
-    valid = reports.valid_linear(spark, mid_dir).select(
+    valid = reports.valid_linear(spark, mid_dir).where("ok").select(
         F.lit("linear").alias("family"), "component", "DATE_KEY", "STREAM_ID"
     )
     exact = valid.groupBy("family", "component", "DATE_KEY").agg(
