@@ -87,15 +87,16 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
-def file_hour(source_file: Column | str) -> Column:
-    """The UTC hour an export file covers, from ``yyyy_MM_dd_HH`` in its file name."""
-    stamp = F.regexp_extract(file_name(source_file), FILE_HOUR_TEXT, 0)
+def file_hour_stamp(source_file: Column | str) -> Column:
+    """The ``yyyy_MM_dd_HH`` text in an export file's name, or '' when absent."""
+    return F.regexp_extract(file_name(source_file), FILE_HOUR_TEXT, 0)
+
+
+def stamp_hour(stamp: Column | str) -> Column:
+    """A ``yyyy_MM_dd_HH`` stamp as a wall-clock hour; null when absent or impossible."""
+    stamp = _col(stamp)
     text = F.concat(
-        F.substring(stamp, 1, 4),
-        F.lit("-"),
-        F.substring(stamp, 6, 2),
-        F.lit("-"),
-        F.substring(stamp, 9, 2),
+        F.translate(F.substring(stamp, 1, 10), "_", "-"),
         F.lit(" "),
         F.substring(stamp, 12, 2),
         F.lit(":00:00"),
@@ -103,6 +104,20 @@ def file_hour(source_file: Column | str) -> Column:
     return F.when(F.length(stamp) == 13, text.try_cast("timestamp_ntz"))
 
 
+def file_hour(source_file: Column | str) -> Column:
+    """The UTC hour an export file covers, from ``yyyy_MM_dd_HH`` in its file name.
+
+    On large row sets prefer ``with_file_hour``, which extracts the stamp once.
+    """
+    return stamp_hour(file_hour_stamp(source_file))
+
+
+def with_file_hour(df, source_col: str = "source_file", out_col: str = "file_hour"):
+    """Add the file hour, matching the file name pattern once per row."""
+    stamped = df.withColumn("_file_stamp", file_hour_stamp(source_col))
+    return stamped.withColumn(out_col, stamp_hour("_file_stamp")).drop("_file_stamp")
+
+
 def first_calendar_date(name: Column | str, trailing_underscore: bool) -> Column:
     """The first ``yyyy_MM_dd`` substring of a name that is a real calendar date.
 

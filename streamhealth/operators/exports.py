@@ -14,6 +14,7 @@ from streamhealth.functions.keys import minutes_between, whole_minutes_between
 from streamhealth.functions.parse import (
     file_hour,
     rio_clock_time,
+    with_file_hour,
     stream_id_from_title,
     utc_sample_time,
 )
@@ -115,7 +116,7 @@ def timed_export_rows(linear_export: DataFrame, rio_export: DataFrame) -> DataFr
         F.col("_time").alias("sample_time"),
         rio_clock_time("_time").alias("sample_at"),
     )
-    return lin_rows.unionByName(rio_rows).withColumn("file_hour", file_hour("source_file"))
+    return with_file_hour(lin_rows.unionByName(rio_rows))
 
 
 def late_samples(rows: DataFrame) -> DataFrame:

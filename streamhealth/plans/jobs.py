@@ -21,6 +21,7 @@ from streamhealth.sources.tables import (
     RIO_EXPORT_COLUMNS,
     read_table,
     require_columns,
+    spread_scan,
 )
 
 
@@ -42,13 +43,13 @@ def read_linear_export(spark: SparkSession, data_dir: str) -> DataFrame:
     require_columns(export, LINEAR_EXPORT_COLUMNS, "linear export")
     if "error_count" in export.columns:
         raise ValueError("export has both success_count and error_count; which holds errors?")
-    return export
+    return spread_scan(export, "title", "sample_time")
 
 
 def read_rio_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = read_table(spark, data_dir, "rio_export")
     require_columns(export, RIO_EXPORT_COLUMNS, "rio export")
-    return export
+    return spread_scan(export, "streamID", "_time")
 
 
 # ---------------------------------------------------------------- linear

@@ -10,7 +10,7 @@ from streamhealth.operators import reports as rep
 from streamhealth.operators import rio
 from streamhealth.plans.jobs import all_linear_facts, read_linear_export, read_rio_export
 
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def valid_linear(spark: SparkSession, data_dir: str) -> DataFrame:
