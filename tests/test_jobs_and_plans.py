@@ -142,13 +142,27 @@ def _plan(df) -> str:
 
 
 def test_rollup_plan_has_one_shuffle_and_no_python(spark, mid_dir):
-    plan = _plan(jobs.pillar_job(spark, mid_dir))
+    export = read_table(spark, mid_dir, "linear_export")
+    groups = jobs.linear_component_groups(export, "pillar")
+    plan = _plan(lin.linear_facts(groups, "ERROR_FREE"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "EqualTo(component,pillar)" in plan
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_scan_spreading_only_for_few_scan_tasks(spark, mid_dir):
+    from streamhealth.sources.tables import spread_scan
+
+    export = read_table(spark, mid_dir, "linear_export")
+    assert export.rdd.getNumPartitions() * 2 <= spark.sparkContext.defaultParallelism
+    assert "Exchange" in _plan(spread_scan(export, "title"))
+    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 4)
+    assert "Exchange" not in _plan(spread_scan(many, "id"))
 
 
 def test_bucket_merge_plan_shuffles_once(spark, mid_dir):
+    # The fact table is read as is (not spread), so the merge is its only shuffle.
     plan = _plan(quality.fact_bucket_merge(spark, mid_dir))
     assert plan.count("Exchange") == 1
 
