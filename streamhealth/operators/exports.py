@@ -19,6 +19,7 @@ from streamhealth.functions.parse import (
     utc_sample_time,
 )
 from streamhealth.operators import linear as lin
+from streamhealth.operators.rows import select_rows_once
 
 SAMPLE_COLUMNS = (
     "component",
@@ -121,13 +122,13 @@ def timed_export_rows(linear_export: DataFrame, rio_export: DataFrame) -> DataFr
 
 def late_samples(rows: DataFrame) -> DataFrame:
     """Samples whose valid time lies before the hour their file covers."""
-    return rows.where(F.col("sample_at") < F.col("file_hour")).select(
-        "family",
-        "source_file",
-        "component",
-        "sample_time",
-        "file_hour",
-        whole_minutes_between(F.col("sample_at"), F.col("file_hour")).alias("lateness_minutes"),
+    timed = rows.withColumn(
+        "lateness_minutes", whole_minutes_between(F.col("sample_at"), F.col("file_hour"))
+    )
+    return select_rows_once(
+        timed,
+        F.col("sample_at") < F.col("file_hour"),
+        ["family", "source_file", "component", "sample_time", "file_hour", "lateness_minutes"],
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from streamhealth.functions.keys import time_keys
 from streamhealth.functions.metrics import ratio_percent
+from streamhealth.operators.rows import select_rows_once
 from streamhealth.functions.parse import (
     decimal_number,
     stream_id_from_title,
@@ -249,4 +250,4 @@ RAW_SINK_COLUMNS = (
 
 def linear_raw_kept(records: DataFrame) -> DataFrame:
     """Storable detail records in the detail table's column order."""
-    return records.where(F.col("reject_reason").isNull()).select(*RAW_SINK_COLUMNS)
+    return select_rows_once(records, F.col("reject_reason").isNull(), RAW_SINK_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.functions.keys import time_keys
+from streamhealth.operators.rows import select_rows_once
 from streamhealth.functions.parse import (
     decimal_number,
     rio_clock_time,
@@ -179,7 +180,7 @@ def rio_raw_records(samples: DataFrame) -> DataFrame:
 
 def rio_raw_kept(records: DataFrame) -> DataFrame:
     """Storable rio detail records."""
-    return records.where(F.col("reject_reason").isNull()).select(*RAW_COLUMNS)
+    return select_rows_once(records, F.col("reject_reason").isNull(), RAW_COLUMNS)
 
 
 def flag_usable(samples: DataFrame) -> DataFrame:
