@@ -72,14 +72,13 @@ def distinct_facts(history: DataFrame) -> DataFrame:
 def merge_split_buckets(history: DataFrame) -> DataFrame:
     """One row per bucket of a stream location, availability recomputed from sums.
 
-    Rows are clustered once by the merge key; removing repeats and summing the
-    remaining rows then both run inside that clustering, so the table is
-    shuffled a single time. Merge keys are small groups (one bucket of one
-    stream location), so no key can hold a large share of rows.
+    Repeats are removed by an aggregation over all columns first. Its partial
+    step runs before the shuffle, so even a row repeated very many times (a
+    re-run loaded over and over) leaves each map task as a single row; only
+    distinct rows reach the merge by key.
     """
-    clustered = history.select(*FACT_TABLE_COLUMNS).where(~is_placeholder()).repartition(*MERGE_KEY)
     merged = (
-        clustered.dropDuplicates()
+        distinct_facts(history)
         .groupBy(*MERGE_KEY)
         .agg(
             F.sum("ERROR_COUNT").alias("ERROR_COUNT"),

@@ -53,6 +53,8 @@ def spread_scan(df: DataFrame, *hash_columns: str) -> DataFrame:
     retried task's output identical, unlike round-robin). A large input is
     already split into many scan tasks and passes through untouched, so no
     shuffle is added at scale. Filters and column pruning still reach the scan.
+    Exact copies of a row hash alike, so a hot group of copies stays in one
+    task, which is never worse than the single scan task it replaces.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= target:

@@ -161,10 +161,13 @@ def test_scan_spreading_only_for_few_scan_tasks(spark, mid_dir):
     assert "Exchange" not in _plan(spread_scan(many, "id"))
 
 
-def test_bucket_merge_plan_shuffles_once(spark, mid_dir):
-    # The fact table is read as is (not spread), so the merge is its only shuffle.
+def test_bucket_merge_combines_repeats_before_each_shuffle(spark, mid_dir):
     plan = _plan(quality.fact_bucket_merge(spark, mid_dir))
-    assert plan.count("Exchange") == 1
+    lines = [ln.strip(" +-:") for ln in plan.splitlines()]
+    exchanges = [i for i, ln in enumerate(lines) if ln.startswith("Exchange")]
+    assert exchanges
+    for i in exchanges:
+        assert lines[i + 1].startswith("HashAggregate")
 
 
 def test_top_k_limits_before_the_shuffle(spark, mid_dir):
