@@ -12,6 +12,7 @@ from streamhealth.operators import lifecycle as lc
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
 from streamhealth.plans.jobs import read_linear_export, read_rio_export
+from streamhealth.session import checkpoint_dir
 from streamhealth.sinks.writers import overwrite_partitions
 from streamhealth.sources.tables import read_table
 
@@ -131,6 +132,9 @@ def run_incremental_load(
     else:
         facts = rio_new_file_facts(export, log)
     new_files = unloaded_rows(export, log).select("source_file", "component").distinct()
+    # Fix the set of new files before anything is written, so the facts and the
+    # log entries describe the same files even if the log changes meanwhile.
+    checkpoint_dir(spark)
     new_files = new_files.checkpoint()
     overwrite_partitions(facts, facts_path, ("source_file",))
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -257,3 +257,18 @@ def test_csv_missing_required_column_is_rejected(spark, csv_dir):
     path = _write(csv_dir, "linear", "packager_2024_01_15_14_missing.csv", text)
     with pytest.raises(ValueError):
         read_linear_csv(spark, path)
+
+
+def test_sql_view_keys_match_dataframe_keys(spark, mid_dir):
+    from streamhealth.plans import jobs
+    from streamhealth.plans.sql_views import rio_local_keys_sql
+
+    export = jobs.read_rio_export(spark, mid_dir)
+    via_sql = rio_local_keys_sql(spark, export).select(
+        "component", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY", "streamID", "ErrorCount", "SuccessCount", "SuccessRate"
+    )
+    via_df = rio.rio_samples(export).select(
+        "component", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY", "STREAM_ID", "err", "succ", "rate"
+    )
+    assert via_sql.count() == via_df.count()
+    assert via_sql.exceptAll(via_df).count() == 0
