@@ -1,6 +1,8 @@
 """Continuously maintained rollups over export files arriving as a stream."""
 
 from streamhealth.streaming.rollup import (
+    csv_export_stream,
+    start_rollup_from_stream,
     maintained_linear_facts,
     maintained_linear_rejects,
     maintained_rio_facts,
@@ -11,6 +13,8 @@ from streamhealth.streaming.rollup import (
 )
 
 __all__ = [
+    "csv_export_stream",
+    "start_rollup_from_stream",
     "maintained_linear_facts",
     "maintained_linear_rejects",
     "maintained_rio_facts",

@@ -31,6 +31,7 @@ from streamhealth.functions.parse import stream_id_from_title
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
 from streamhealth.sinks.writers import overwrite_partitions
+from streamhealth.sources.exports import LINEAR_HEADER_NAMES, with_file_columns
 
 LINEAR_EXPORT_SCHEMA = (
     "source_file string, component string, arrived_at timestamp_ntz, sample_time string, "
@@ -51,6 +52,55 @@ def _file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch
     return reader.parquet(landing)
 
 
+def csv_export_stream(
+    spark: SparkSession,
+    landing: str,
+    header: list[str] | tuple[str, ...],
+    family: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Raw CSV exports landing in ``landing`` as a stream, in the stored text layout.
+
+    ``header`` lists the exporter's column names in file order; every file's
+    header line is checked against it (a file with other columns or another
+    order fails the query rather than binding columns by position). Columns
+    are renamed to the stored names and ``source_file``, ``component`` and
+    ``arrived_at`` come from the file path and its modification time.
+    """
+    schema = ", ".join(f"`{c}` string" for c in header)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("latestFirst", False)
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.csv(landing)
+    if family == "linear":
+        raw = raw.withColumnsRenamed({k: v for k, v in LINEAR_HEADER_NAMES.items() if k in header})
+        for optional in ("version", "availability_pct"):
+            if optional not in raw.columns:
+                raw = raw.withColumn(optional, F.lit(None).cast("string"))
+        cols = LINEAR_EXPORT_SCHEMA
+    else:
+        cols = RIO_EXPORT_SCHEMA
+    names = [part.split()[0] for part in cols.split(", ")]
+    return with_file_columns(raw).select(*names)
+
+
+def start_rollup_from_stream(
+    stream: DataFrame,
+    family: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Roll up any export stream (for instance ``csv_export_stream``) into a delta table."""
+    partials = _linear_partials if family == "linear" else _rio_partials
+    return _start(stream, partials, state_dir, checkpoint_dir, available_now)
+
+
 def _linear_partials(batch: DataFrame) -> DataFrame:
     samples = lin.linear_samples(batch)
     return samples.groupBy(*lin.GROUP_KEYS).agg(

@@ -178,3 +178,16 @@ def test_top_k_limits_before_the_shuffle(spark, mid_dir):
 def test_day_filter_reaches_the_scan(spark, mid_dir):
     plan = _plan(lifecycle.today_filter(spark, mid_dir, as_of="2026-03-20"))
     assert "StringStartsWith(sample_time,2026-03-20)" in plan
+
+
+def test_raw_sink_partitions_by_component_and_day(spark, small_dir, scratch_dir):
+    root = _fresh(scratch_dir)
+    kept = jobs.linear_raw_sink(spark, small_dir)
+    jobs.run_raw_sink(kept, root, "linear")
+    table = spark.read.parquet(os.path.join(root, "linear_raw"))
+    assert table.count() == kept.count()
+    one_day = table.where((F.col("component") == "pillar") & (F.col("DATE_KEY") == 20260310))
+    plan = _plan(one_day)
+    assert "PartitionFilters" in plan and "20260310" in plan
+    expected = kept.where((F.col("component") == "pillar") & (F.col("DATE_KEY") == 20260310))
+    assert one_day.select(*expected.columns).exceptAll(expected).count() == 0

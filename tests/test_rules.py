@@ -272,3 +272,23 @@ def test_sql_view_keys_match_dataframe_keys(spark, mid_dir):
     )
     assert via_sql.count() == via_df.count()
     assert via_sql.exceptAll(via_df).count() == 0
+
+
+def test_csv_exports_stream_into_the_rollup(spark, csv_dir):
+    import tempfile as tf
+
+    from streamhealth.streaming import rollup
+
+    root = tf.mkdtemp(dir=csv_dir)
+    landing = os.path.join(root, "linear", "incoming")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "pillar_2024_01_15_14_s.csv"), "w") as fh:
+        fh.write(LINEAR_CSV)
+    header = LINEAR_CSV.splitlines()[0].split(",")
+    stream = rollup.csv_export_stream(spark, landing, header, "linear")
+    state, ckpt = os.path.join(root, "state"), os.path.join(root, "ckpt")
+    rollup.start_rollup_from_stream(stream, "linear", state, ckpt).awaitTermination()
+    facts = rollup.maintained_linear_facts(spark, state).collect()
+    assert len(facts) == 4
+    assert sorted(r["ERROR_FREE"] for r in facts) == [-50.0, 75.0, 75.0, 100.0]
+    assert {r["component"] for r in facts} == {"pillar"}
