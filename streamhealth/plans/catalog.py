@@ -17,6 +17,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "rio_rejects": jobs.rio_rejects,
     "linear_sentinel_facts": jobs.linear_sentinel_facts,
     "rio_sentinel_facts": jobs.rio_sentinel_facts,
+    "linear_rollup": jobs.linear_rollup,
+    "pillar_rollup": jobs.pillar_rollup,
+    "rio_rollup": jobs.rio_rollup,
+    "utc_time_keys": jobs.utc_time_keys,
+    "rio_local_time_keys": jobs.rio_local_time_keys,
+    "rio_sql_view": jobs.rio_sql_view,
+    "component_routing": jobs.component_routing,
     "linear_raw": jobs.linear_raw,
     "rio_raw": jobs.rio_raw,
     "linear_raw_sink": jobs.linear_raw_sink,

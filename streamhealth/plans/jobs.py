@@ -12,8 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamhealth.functions.parse import stream_id_from_title
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
+from streamhealth.plans.sql_views import rio_local_keys_sql
 from streamhealth.sinks.writers import JdbcTarget, append_jdbc, append_partitioned, table_identifier
 from streamhealth.sources.exports import typed_linear_export, typed_rio_export
 from streamhealth.sources.tables import (
@@ -262,3 +264,101 @@ def run_raw_sink(records: DataFrame, root: str, family: str) -> None:
     """
     table_identifier(family)
     append_partitioned(records, f"{root.rstrip('/')}/{family}_raw", ("component", "DATE_KEY"))
+
+
+# ---------------------------------------------------------------- building blocks as jobs
+
+
+def linear_rollup(spark: SparkSession, data_dir: str, component: str = "edgecache") -> DataFrame:
+    """One linear component's rollup groups with sums, input size and reject reason."""
+    groups = linear_component_groups(read_linear_export(spark, data_dir), component)
+    return groups.select(
+        "component",
+        "DATE_KEY",
+        "HOUR_KEY",
+        "MINUTE_KEY",
+        F.col("title").alias("STREAM_NAME"),
+        "STREAM_ID",
+        F.col("facility").alias("FACILITY"),
+        F.col("region").alias("REGION"),
+        F.col("host").alias("HOST"),
+        F.col("group_version").alias("VERSION"),
+        "ERROR_COUNT",
+        "TOTAL_COUNT",
+        "input_rows",
+        "reject_reason",
+    )
+
+
+def pillar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pillar rollup groups, keyed also by software version."""
+    return linear_rollup(spark, data_dir, lin.VERSIONED_COMPONENT)
+
+
+def rio_rollup(spark: SparkSession, data_dir: str, component: str = "recorder") -> DataFrame:
+    """One rio component's rollup groups with sums, input size and reject reason."""
+    groups = rio_component_groups(read_rio_export(spark, data_dir), component)
+    return groups.withColumnsRenamed({"cRegion": "REGION", "host": "HOST"}).select(
+        "component", *rio.FACT_COLUMNS, "input_rows", "reject_reason"
+    )
+
+
+def utc_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear samples with a usable title and their UTC bucket keys and stream id."""
+    samples = lin.linear_samples(read_linear_export(spark, data_dir))
+    return samples.select(
+        "source_file",
+        "component",
+        "sample_time",
+        "title",
+        stream_id_from_title("title").alias("STREAM_ID"),
+        "DATE_KEY",
+        "HOUR_KEY",
+        "MINUTE_KEY",
+    )
+
+
+def rio_local_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rio samples with their fixed UTC-5 bucket keys and typed counters."""
+    samples = rio.rio_samples(read_rio_export(spark, data_dir))
+    return samples.select(
+        "source_file",
+        "component",
+        "_time",
+        "DATE_KEY",
+        "HOUR_KEY",
+        "MINUTE_KEY",
+        "cRegion",
+        "host",
+        "STREAM_ID",
+        F.col("err").alias("ErrorCount"),
+        F.col("succ").alias("SuccessCount"),
+        F.col("rate").alias("SuccessRate"),
+    )
+
+
+def rio_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rio local keys computed by SQL over a temporary view of the export."""
+    return rio_local_keys_sql(spark, read_rio_export(spark, data_dir))
+
+
+def component_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each component seen in the exports: its fact table and metric column."""
+    linear = read_linear_export(spark, data_dir).select("component").distinct()
+    rio_components = read_rio_export(spark, data_dir).select("component").distinct()
+    comp = F.lower(F.col("component"))
+    linear_routes = linear.select(
+        F.lit("linear").alias("family"),
+        "component",
+        F.concat(F.lit("w_"), comp, F.lit("_raw_streams_15m_a")).alias("fact_table"),
+        F.when(comp == F.lit(lin.VERSIONED_COMPONENT), F.lit("ERROR_FREE"))
+        .otherwise(F.lit("AVAILABILITY"))
+        .alias("metric_column"),
+    )
+    rio_routes = rio_components.select(
+        F.lit("rio").alias("family"),
+        "component",
+        F.concat(F.lit("rio_"), comp, F.lit("_availability_15m_a")).alias("fact_table"),
+        F.lit("SUCCESS_RATE").alias("metric_column"),
+    )
+    return linear_routes.unionByName(rio_routes)

@@ -191,3 +191,28 @@ def test_raw_sink_partitions_by_component_and_day(spark, small_dir, scratch_dir)
     assert "PartitionFilters" in plan and "20260310" in plan
     expected = kept.where((F.col("component") == "pillar") & (F.col("DATE_KEY") == 20260310))
     assert one_day.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_rollups_split_into_facts_and_rejects(spark, mid_dir):
+    for component in ("edgecache", "pillar"):
+        groups = jobs.linear_rollup(spark, mid_dir, component)
+        facts = jobs.linear_job(spark, mid_dir, component)
+        assert groups.where(F.col("reject_reason").isNull()).count() == facts.count()
+        rejected = jobs.linear_rejects(spark, mid_dir).where(F.col("component") == component)
+        assert groups.where(F.col("reject_reason").isNotNull()).count() == rejected.count()
+    rio_groups = jobs.rio_rollup(spark, mid_dir)
+    assert rio_groups.where(F.col("reject_reason").isNull()).count() == jobs.rio_job(spark, mid_dir).count()
+
+
+def test_key_jobs_cover_every_sample(spark, mid_dir):
+    assert jobs.utc_time_keys(spark, mid_dir).count() == jobs.linear_raw(spark, mid_dir).count()
+    assert jobs.rio_local_time_keys(spark, mid_dir).count() == jobs.rio_raw(spark, mid_dir).count()
+    assert jobs.rio_sql_view(spark, mid_dir).count() == jobs.rio_raw(spark, mid_dir).count()
+
+
+def test_component_routing(spark, mid_dir):
+    routes = {(r["family"], r["component"]): r for r in jobs.component_routing(spark, mid_dir).collect()}
+    assert routes[("linear", "pillar")]["fact_table"] == "w_pillar_raw_streams_15m_a"
+    assert routes[("linear", "pillar")]["metric_column"] == "ERROR_FREE"
+    assert routes[("linear", "edgecache")]["metric_column"] == "AVAILABILITY"
+    assert routes[("rio", "recorder")]["fact_table"] == "rio_recorder_availability_15m_a"
