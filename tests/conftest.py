@@ -11,7 +11,6 @@ import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,6 +40,7 @@ def spark(scratch_dir):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.maxMetadataStringLength", "100000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
