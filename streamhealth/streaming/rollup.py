@@ -250,9 +250,11 @@ def start_watermarked_linear_rollup(
     """Linear 15-minute facts finalised by an event-time watermark.
 
     The event time is the sample's UTC instant. Each bucket is written once,
-    when the watermark (latest event time seen minus ``delay``) passes its end;
-    samples older than the watermark are discarded. Valid facts are appended to
-    a Parquet table partitioned by ``DATE_KEY``.
+    when the watermark (latest event time seen minus ``delay``) passes its end.
+    A sample whose bucket was already written is discarded, so no bucket is
+    ever written twice; Spark compares with the watermark of the previous
+    micro-batch, so a late sample whose bucket is still open may yet be counted.
+    Valid facts are appended to a Parquet table partitioned by ``DATE_KEY``.
     """
     stream = _file_stream(spark, landing, LINEAR_EXPORT_SCHEMA, files_per_batch)
     samples = lin.linear_samples(stream).where(F.col("sample_ts").isNotNull())
