@@ -50,10 +50,16 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.upsert_facts(read_fact_history(spark, data_dir), all_linear_facts(spark, data_dir))
 
 
-def run_fact_upsert(spark: SparkSession, export: DataFrame, table: str) -> None:
-    """Merge facts computed from ``export`` into catalog ``table``, atomically."""
+def run_fact_upsert(
+    spark: SparkSession, export: DataFrame, table: str, versions_root: str
+) -> str:
+    """Merge facts computed from ``export`` into catalog ``table`` and swap it in atomically.
+
+    The merged table is written as a new version under ``versions_root``;
+    returns that folder.
+    """
     new = lin.linear_facts(lin.linear_groups(lin.linear_samples(export)), "ERROR_FREE", True)
-    replace_table(spark, hist.upsert_facts(spark.table(table), new), table)
+    return replace_table(spark, hist.upsert_facts(spark.table(table), new), table, versions_root)
 
 
 def export_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

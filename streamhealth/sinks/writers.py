@@ -80,18 +80,29 @@ def overwrite_partitions(
     )
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Atomically replace a catalog table's contents with ``df``.
-
-    The new contents are first written to a staging table, and then swapped in
-    with a single ``INSERT OVERWRITE``, so readers see the old or the new
-    contents, never half a merge, and ``df`` may itself read ``table``.
+def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> str:
+    """Atomically replace a Parquet catalog table's contents with ``df``.
+
+    ``df`` is written in full to a new version folder under ``versions_root``
+    and the table is then pointed at it with one ``ALTER TABLE ... SET
+    LOCATION``, a single catalog update. A reader resolves the table to the old
+    or the new folder, never to a half-written one, and ``df`` may itself read
+    ``table`` because nothing it reads is overwritten. The previous version's
+    folder is left in place for the storage's retention to remove. Returns the
+    new folder.
     """
     for part in table.split("."):
         table_identifier(part)
-    staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").saveAsTable(staging)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {staging}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    version = f"{versions_root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+    partitions = [
+        c.name for c in spark.catalog.listColumns(table) if getattr(c, "isPartition", False)
+    ]
+    writer = df.write.mode("errorifexists").format("parquet")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.save(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return version

@@ -62,10 +62,18 @@ def test_incremental_load_is_idempotent(spark, small_dir, scratch_dir):
     assert spark.read.parquet(facts_path).count() == expected.count()
 
 
-def test_fact_upsert_replaces_table_atomically(spark, small_dir):
+def test_fact_upsert_replaces_table_atomically(spark, small_dir, scratch_dir):
     history = read_table(spark, small_dir, "fact_history")
     history.write.mode("overwrite").saveAsTable("facts_for_upsert")
-    quality.run_fact_upsert(spark, jobs.read_linear_export(spark, small_dir), "facts_for_upsert")
+    before = spark.sql("DESCRIBE TABLE EXTENDED facts_for_upsert").where("col_name = 'Location'").first()[1]
+    versions = _fresh(scratch_dir)
+    new_dir = quality.run_fact_upsert(
+        spark, jobs.read_linear_export(spark, small_dir), "facts_for_upsert", versions
+    )
+    after = spark.sql("DESCRIBE TABLE EXTENDED facts_for_upsert").where("col_name = 'Location'").first()[1]
+    assert after.endswith(new_dir) and after != before
+    # The old version is untouched: a reader that resolved it earlier still sees it whole.
+    assert spark.read.parquet(before).count() == history.count()
     merged = spark.table("facts_for_upsert")
     expected = quality.fact_upsert(spark, small_dir)
     assert merged.count() == expected.count()
