@@ -255,15 +255,24 @@ def _append_rejects(df: DataFrame, root: str, table: str) -> None:
     append_partitioned(keyed, f"{root.rstrip('/')}/{table}_rejects", ("DATE_KEY",))
 
 
-def run_raw_sink(records: DataFrame, root: str, family: str) -> None:
-    """Append kept detail records, one table per component, partitioned by date.
-
-    Rows are written to ``<root>/<family>_raw`` partitioned by component and
-    ``DATE_KEY``: each component folder is that component's table, and a date
-    filter prunes to its partitions.
+def run_raw_sink(records: DataFrame, root: str, family: str) -> dict[str, str]:
+    """Append detail records in one pass: stored ones and rejected ones side by side.
+
+    ``records`` carries a ``reject_reason`` (null for a storable record), as
+    ``linear_raw_records`` / ``rio_raw_records`` make them. Rows are written
+    under ``<root>/<family>_raw`` partitioned by outcome (``stored`` or
+    ``rejected``), component and ``DATE_KEY``, so the input is read and parsed
+    once for both. Each ``outcome=.../component=...`` folder is one
+    component's table; a date filter prunes to its partitions. Returns the
+    folders of the stored and the rejected records.
     """
     table_identifier(family)
-    append_partitioned(records, f"{root.rstrip('/')}/{family}_raw", ("component", "DATE_KEY"))
+    base = f"{root.rstrip('/')}/{family}_raw"
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("stored")).otherwise(F.lit("rejected"))
+    append_partitioned(
+        records.withColumn("outcome", outcome), base, ("outcome", "component", "DATE_KEY")
+    )
+    return {"stored": f"{base}/outcome=stored", "rejected": f"{base}/outcome=rejected"}
 
 
 # ---------------------------------------------------------------- building blocks as jobs

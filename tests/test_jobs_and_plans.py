@@ -189,11 +189,17 @@ def test_day_filter_reaches_the_scan(spark, mid_dir):
 
 
 def test_raw_sink_partitions_by_component_and_day(spark, small_dir, scratch_dir):
+    from streamhealth.operators import linear as lin_ops
+
     root = _fresh(scratch_dir)
+    records = lin_ops.linear_raw_records(lin_ops.linear_samples(jobs.read_linear_export(spark, small_dir)))
+    folders = jobs.run_raw_sink(records, root, "linear")
     kept = jobs.linear_raw_sink(spark, small_dir)
-    jobs.run_raw_sink(kept, root, "linear")
-    table = spark.read.parquet(os.path.join(root, "linear_raw"))
+    table = spark.read.parquet(folders["stored"])
     assert table.count() == kept.count()
+    rejected = spark.read.parquet(folders["rejected"])
+    assert rejected.count() == records.where(F.col("reject_reason").isNotNull()).count()
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
     one_day = table.where((F.col("component") == "pillar") & (F.col("DATE_KEY") == 20260310))
     plan = _plan(one_day)
     assert "PartitionFilters" in plan and "20260310" in plan
