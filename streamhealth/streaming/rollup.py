@@ -120,12 +120,24 @@ def _rio_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def write_batch_partials(batch: DataFrame, batch_id: int, state_dir: str, family: str) -> None:
+    """Write one micro-batch's partial sums as partition ``batch_id`` of the delta table.
+
+    The partition is overwritten, not appended, so writing the same batch again
+    (a replay after a restart) leaves the table as if it had been written once.
+    """
+    partials = _linear_partials if family == "linear" else _rio_partials
+    delta = partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    overwrite_partitions(delta, state_dir, ("batch_id",))
+
+
 def _start(
     stream: DataFrame, partials, state_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
+    family = "linear" if partials is _linear_partials else "rio"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(delta, state_dir, ("batch_id",))
+        write_batch_partials(batch, batch_id, state_dir, family)
 
     writer = stream.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir

@@ -80,3 +80,20 @@ def test_compacted_deltas_give_the_same_facts(spark, scratch_dir):
     rollup.compact(spark, state, compacted, "linear")
     again = rollup.maintained_linear_facts(spark, compacted)
     assert again.exceptAll(facts).count() == 0 and facts.exceptAll(again).count() == 0
+
+
+def test_replayed_batch_replaces_its_own_partials(spark, small_dir, scratch_dir):
+    from streamhealth.plans import jobs
+    from streamhealth.sources.tables import read_table
+
+    state = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "state")
+    export = read_table(spark, small_dir, "linear_export")
+    files = sorted(r[0] for r in export.select("source_file").distinct().collect())
+    first, rest = export.where(F.col("source_file") == files[0]), export.where(F.col("source_file") != files[0])
+    rollup.write_batch_partials(first, 0, state, "linear")
+    rollup.write_batch_partials(rest, 1, state, "linear")
+    rollup.write_batch_partials(rest, 1, state, "linear")
+    facts = rollup.maintained_linear_facts(spark, state)
+    expected = jobs.all_linear_facts(spark, small_dir).select(*facts.columns)
+    assert facts.count() == expected.count()
+    assert facts.exceptAll(expected).count() == 0
