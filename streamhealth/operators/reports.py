@@ -117,6 +117,31 @@ def stream_buckets(samples: DataFrame) -> DataFrame:
     )
 
 
+def rio_stream_buckets(samples: DataFrame) -> DataFrame:
+    """One row per rio component, stream and local 15-minute bucket.
+
+    ``ERROR_COUNT`` sums failures and ``TOTAL_COUNT`` failures plus successes,
+    so the shared run and trend logic applies unchanged.
+    """
+    per_bucket = usable_groups(
+        samples,
+        ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"],
+        F.sum(_masked("err")).alias("ERROR_COUNT"),
+        F.sum(_masked(F.col("err") + F.col("succ"))).alias("TOTAL_COUNT"),
+    )
+    start = bucket_start()
+    return per_bucket.select(
+        "component",
+        "STREAM_ID",
+        start.alias("bucket"),
+        (epoch_micros(start) / F.lit(BUCKET_MINUTES * 60_000_000)).cast("bigint").alias(
+            "bucket_index"
+        ),
+        "ERROR_COUNT",
+        "TOTAL_COUNT",
+    )
+
+
 def outage_runs(buckets: DataFrame, threshold: float = 95.0) -> DataFrame:
     """Maximal runs of consecutive bad buckets per stream.
 

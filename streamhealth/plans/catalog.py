@@ -52,6 +52,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "low_availability_buckets": reports.low_availability_buckets,
     "outage_runs": reports.outage_runs,
     "rolling_hour_availability": reports.rolling_hour_availability,
+    "rio_outage_runs": reports.rio_outage_runs,
+    "component_hourly_availability": reports.component_hourly_availability,
     "bucket_coverage": reports.bucket_coverage,
     "stream_directory": reports.stream_directory,
     "rio_true_success_rate": reports.rio_true_success_rate,

@@ -704,6 +704,28 @@ WHERE regexp_full_match(sample_time, '{UTC_RE}')
 TODAY_FILTER_SQL = _day_filter_sql("2026-03-20")
 YESTERDAY_FILTER_SQL = _day_filter_sql("2026-03-19")
 
+RIO_OUTAGE_RUNS_SQL = f"""
+{_with(RIO_SAMPLES_SQL, _VALID_RIO_CTE)},
+b AS (
+  SELECT component, STREAM_ID,
+         CAST(local_ts AS DATE) + to_hours(HOUR_KEY) + to_minutes(MINUTE_KEY) AS bucket,
+         CAST(sum(err) AS BIGINT) AS e, CAST(sum(err + succ) AS BIGINT) AS t
+  FROM vrio GROUP BY ALL
+),
+bad AS (
+  SELECT *, CAST(epoch(bucket) / 900 AS BIGINT)
+            - row_number() OVER (PARTITION BY component, STREAM_ID ORDER BY bucket) AS grp
+  FROM b WHERE t > 0 AND (t - e) / t * 100 < 95.0
+)
+SELECT component, STREAM_ID, min(bucket) AS run_start, max(bucket) + INTERVAL 15 MINUTE AS run_end,
+       count(*) AS buckets, CAST(sum(e) AS BIGINT) AS ERROR_COUNT, CAST(sum(t) AS BIGINT) AS TOTAL_COUNT
+FROM bad GROUP BY component, STREAM_ID, grp
+"""
+
+COMPONENT_HOURLY_AVAILABILITY_SQL = _valid_linear_agg(
+    "component, DATE_KEY, HOUR_KEY", "count(DISTINCT STREAM_ID) AS streams, "
+)
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY = {
     "linear_job": LINEAR_JOB_SQL,
@@ -754,4 +776,6 @@ BY_QUERY = {
     "raw_partition_retention": RAW_PARTITION_RETENTION_SQL,
     "today_filter": TODAY_FILTER_SQL,
     "yesterday_filter": YESTERDAY_FILTER_SQL,
+    "rio_outage_runs": RIO_OUTAGE_RUNS_SQL,
+    "component_hourly_availability": COMPONENT_HOURLY_AVAILABILITY_SQL,
 }

@@ -101,6 +101,25 @@ def outage_runs(spark: SparkSession, data_dir: str, threshold: float = 95.0) ->
     return rep.outage_runs(rep.stream_buckets(valid_linear(spark, data_dir)), threshold)
 
 
+def rio_outage_runs(spark: SparkSession, data_dir: str, threshold: float = 95.0) -> DataFrame:
+    """Runs of consecutive local 15-minute buckets whose rio success from counts is below ``threshold``.
+
+    Success is successes / (failures + successes) x 100 per stream and bucket
+    over all regions and hosts; buckets are in the fixed UTC-5 local clock.
+    """
+    return rep.outage_runs(rep.rio_stream_buckets(valid_rio(spark, data_dir)), threshold)
+
+
+def component_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly availability of each linear component over all its streams, with the stream count."""
+    out = rep.availability_with_streams(
+        valid_linear(spark, data_dir), ["component", "DATE_KEY", "HOUR_KEY"]
+    )
+    return out.select(
+        "component", "DATE_KEY", "HOUR_KEY", "streams", "ERROR_COUNT", "TOTAL_COUNT", "availability"
+    )
+
+
 def rolling_hour_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing one-hour availability per stream at every bucket with data."""
     return rep.trailing_hour(rep.stream_buckets(valid_linear(spark, data_dir)))
