@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamhealth.functions.parse import stream_id_from_title
 from streamhealth.operators import exports as ex
 from streamhealth.operators import history as hist
 from streamhealth.operators import linear as lin
@@ -144,30 +145,45 @@ def daily_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts plus quarantined groups must account for all input, per component and day.
 
-    The input side is summed straight from the samples and the output side from
-    the rollup groups, so the two are independent computations.
+    One grouping-sets aggregation reads and parses the export once and sums it
+    at two levels: per day straight from the samples (the input side) and per
+    rollup group (from which facts and rejects are split). The two sides are
+    still computed independently of each other, so a group that lost or
+    gained rows would show as unbalanced.
     """
     samples = lin.linear_samples(read_linear_export(spark, data_dir))
     timed = F.col("sample_ts").isNotNull()
-    inputs = usable_groups(
-        samples.withColumn("ok", timed),
-        ["component", "DATE_KEY"],
-        F.coalesce(F.sum(F.when(timed, F.col("err"))), F.lit(0)).alias("input_error_count"),
-        F.coalesce(F.sum(F.when(timed, F.col("tot"))), F.lit(0)).alias("input_total_count"),
+    day = ["component", "DATE_KEY"]
+    keys = list(lin.GROUP_KEYS)
+    sums = samples.groupingSets([keys, day], *keys).agg(
+        F.try_sum(F.when(timed, F.col("err"))).alias("ERROR_COUNT"),
+        F.try_sum(F.when(timed, F.col("tot"))).alias("TOTAL_COUNT"),
+        F.count_if(timed).alias("timed_rows"),
+        F.grouping_id().alias("level"),
+    ).where(F.col("timed_rows") > 0)
+    day_level = F.col("level") != 0
+    inputs = sums.where(day_level).select(
+        *day,
+        F.coalesce(F.col("ERROR_COUNT"), F.lit(0)).alias("input_error_count"),
+        F.coalesce(F.col("TOTAL_COUNT"), F.lit(0)).alias("input_total_count"),
+    )
+    groups = (
+        sums.where(~day_level)
+        .withColumn("STREAM_ID", stream_id_from_title("title"))
+        .withColumn("reject_reason", lin.group_reject_reason())
     )
-    groups = lin.linear_groups(samples)
     ok = F.col("reject_reason").isNull()
 
     def part(cond, col):
         return F.coalesce(F.sum(F.when(cond, F.coalesce(F.col(col), F.lit(0)))), F.lit(0))
 
-    outputs = groups.groupBy("component", "DATE_KEY").agg(
+    outputs = groups.groupBy(*day).agg(
         part(ok, "ERROR_COUNT").alias("fact_error_count"),
         part(~ok, "ERROR_COUNT").alias("rejected_error_count"),
         part(ok, "TOTAL_COUNT").alias("fact_total_count"),
         part(~ok, "TOTAL_COUNT").alias("rejected_total_count"),
     )
-    joined = inputs.join(outputs, ["component", "DATE_KEY"], "left")
+    joined = inputs.join(outputs, day, "left")
     cols = {
         c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
         for c in (
@@ -179,7 +195,7 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
             "rejected_total_count",
         )
     }
-    out = joined.select("component", "DATE_KEY", *[v.alias(k) for k, v in cols.items()])
+    out = joined.select(*day, *[v.alias(k) for k, v in cols.items()])
     balanced = (
         F.col("input_error_count") == F.col("fact_error_count") + F.col("rejected_error_count")
     ) & (F.col("input_total_count") == F.col("fact_total_count") + F.col("rejected_total_count"))
