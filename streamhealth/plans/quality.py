@@ -10,7 +10,6 @@ from streamhealth.operators import exports as ex
 from streamhealth.operators import history as hist
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
-from streamhealth.operators.reports import usable_groups
 from streamhealth.plans.jobs import (
     all_linear_facts,
     all_linear_groups,
@@ -205,28 +204,37 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rio facts plus quarantined groups must account for all input, per component and local day.
 
-    Failures and successes must balance exactly; summed rates (sums of
-    multiples of 1/1024 in practice) are compared within a small tolerance,
-    because floating-point sums depend on their order.
+    As for the linear check, one grouping-sets aggregation sums the parsed
+    samples per day and per rollup group in a single pass. Failures and
+    successes must balance exactly; summed rates (sums of multiples of 1/1024
+    in practice) are compared within a small tolerance, because floating-point
+    sums depend on their order.
     """
     samples = rio.rio_samples(read_rio_export(spark, data_dir))
     timed = F.col("local_ts").isNotNull()
-    inputs = usable_groups(
-        samples.withColumn("ok", timed),
-        ["component", "DATE_KEY"],
-        F.coalesce(F.sum(F.when(timed, F.col("err"))), F.lit(0)).alias("input_error_count"),
-        F.coalesce(F.sum(F.when(timed, F.col("succ"))), F.lit(0)).alias("input_success_count"),
-        F.coalesce(F.sum(F.when(timed, F.col("rate"))) * F.lit(100), F.lit(0.0)).alias(
-            "input_rate_sum"
-        ),
+    day = ["component", "DATE_KEY"]
+    keys = list(rio.GROUP_KEYS)
+    sums = samples.groupingSets([keys, day], *keys).agg(
+        F.try_sum(F.when(timed, F.col("err"))).alias("ERROR_COUNT"),
+        F.try_sum(F.when(timed, F.col("succ"))).alias("SUCCESS_COUNT"),
+        (F.sum(F.when(timed, F.col("rate"))) * F.lit(100)).alias("SUCCESS_RATE"),
+        F.count_if(timed).alias("timed_rows"),
+        F.grouping_id().alias("level"),
+    ).where(F.col("timed_rows") > 0)
+    day_level = F.col("level") != 0
+    inputs = sums.where(day_level).select(
+        *day,
+        F.coalesce(F.col("ERROR_COUNT"), F.lit(0)).alias("input_error_count"),
+        F.coalesce(F.col("SUCCESS_COUNT"), F.lit(0)).alias("input_success_count"),
+        F.coalesce(F.col("SUCCESS_RATE"), F.lit(0.0)).alias("input_rate_sum"),
     )
-    groups = rio.rio_groups(samples)
+    groups = sums.where(~day_level).withColumn("reject_reason", rio.group_reject_reason())
     ok = F.col("reject_reason").isNull()
 
     def part(cond, col, zero):
         return F.coalesce(F.sum(F.when(cond, F.coalesce(F.col(col), zero))), zero)
 
-    outputs = groups.groupBy("component", "DATE_KEY").agg(
+    outputs = groups.groupBy(*day).agg(
         part(ok, "ERROR_COUNT", F.lit(0)).alias("fact_error_count"),
         part(~ok, "ERROR_COUNT", F.lit(0)).alias("rejected_error_count"),
         part(ok, "SUCCESS_COUNT", F.lit(0)).alias("fact_success_count"),
@@ -234,7 +242,7 @@ def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         part(ok, "SUCCESS_RATE", F.lit(0.0)).alias("fact_rate_sum"),
         part(~ok, "SUCCESS_RATE", F.lit(0.0)).alias("rejected_rate_sum"),
     )
-    out = inputs.join(outputs, ["component", "DATE_KEY"], "left").na.fill(0)
+    out = inputs.join(outputs, day, "left").na.fill(0)
     balanced = (
         (F.col("input_error_count") == F.col("fact_error_count") + F.col("rejected_error_count"))
         & (
