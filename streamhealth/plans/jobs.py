@@ -33,14 +33,17 @@ def normalise_component(component: str) -> str:
 
 
 def linear_table_name(component: str) -> str:
+    """The SQL table a linear component's facts are appended to."""
     return f"w_{normalise_component(component)}_raw_streams_15m_a"
 
 
 def rio_table_name(component: str) -> str:
+    """The SQL table a rio component's facts are appended to."""
     return f"rio_{normalise_component(component)}_availability_15m_a"
 
 
 def read_linear_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored linear export, checked for its declared columns, spread if tiny."""
     export = read_table(spark, data_dir, "linear_export")
     require_columns(export, LINEAR_EXPORT_COLUMNS, "linear export")
     if "error_count" in export.columns:
@@ -49,6 +52,7 @@ def read_linear_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_rio_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rio export, checked for its declared columns, spread if tiny."""
     export = read_table(spark, data_dir, "rio_export")
     require_columns(export, RIO_EXPORT_COLUMNS, "rio export")
     return spread_scan(export, "streamID", "_time")
@@ -135,10 +139,12 @@ def linear_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rio_component_groups(export: DataFrame, component: str) -> DataFrame:
+    """Rollup groups of one rio component, before the validity check."""
     return rio.rio_groups(rio.rio_samples(export, normalise_component(component)))
 
 
 def all_rio_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollup groups of every rio component in one aggregation."""
     return rio.rio_groups(rio.rio_samples(read_rio_export(spark, data_dir)))
 
 
