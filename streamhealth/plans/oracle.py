@@ -726,6 +726,73 @@ COMPONENT_HOURLY_AVAILABILITY_SQL = _valid_linear_agg(
     "component, DATE_KEY, HOUR_KEY", "count(DISTINCT STREAM_ID) AS streams, "
 )
 
+def _linear_rollup_sql(component: str) -> str:
+    return f"""
+{_with(LINEAR_GROUPS_SQL)}
+SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, title AS STREAM_NAME, STREAM_ID,
+       facility AS FACILITY, region AS REGION, host AS HOST, VERSION, ERROR_COUNT, TOTAL_COUNT,
+       input_rows, reject_reason
+FROM linear_groups WHERE component = '{component}'
+"""
+
+
+LINEAR_ROLLUP_SQL = _linear_rollup_sql("edgecache")
+PILLAR_ROLLUP_SQL = _linear_rollup_sql("pillar")
+
+RIO_ROLLUP_SQL = f"""
+{_with(RIO_GROUPS_SQL)}
+SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, REGION, HOST, STREAM_ID, ERROR_COUNT,
+       SUCCESS_COUNT, SUCCESS_RATE, input_rows, reject_reason
+FROM rio_groups WHERE component = 'recorder'
+"""
+
+RIO_SENTINEL_FACTS_SQL = f"""
+{_with(RIO_GROUPS_SQL)}
+SELECT
+  CASE WHEN reject_reason IS NULL THEN DATE_KEY ELSE 0 END AS DATE_KEY,
+  CASE WHEN reject_reason IS NULL THEN HOUR_KEY ELSE 0 END AS HOUR_KEY,
+  CASE WHEN reject_reason IS NULL THEN MINUTE_KEY ELSE 0 END AS MINUTE_KEY,
+  CASE WHEN reject_reason IS NULL THEN REGION ELSE '' END AS REGION,
+  CASE WHEN reject_reason IS NULL THEN HOST ELSE '' END AS HOST,
+  CASE WHEN reject_reason IS NULL THEN STREAM_ID ELSE 0 END AS STREAM_ID,
+  CASE WHEN reject_reason IS NULL THEN ERROR_COUNT ELSE 0 END AS ERROR_COUNT,
+  CASE WHEN reject_reason IS NULL THEN SUCCESS_COUNT ELSE 0 END AS SUCCESS_COUNT,
+  CASE WHEN reject_reason IS NULL THEN SUCCESS_RATE ELSE 0.0 END AS SUCCESS_RATE
+FROM rio_groups WHERE component = 'recorder'
+"""
+
+UTC_TIME_KEYS_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL)}
+SELECT source_file, component, sample_time, title, sid AS STREAM_ID, DATE_KEY, HOUR_KEY, MINUTE_KEY
+FROM linear_samples
+"""
+
+RIO_LOCAL_TIME_KEYS_SQL = f"""
+{_with(RIO_SAMPLES_SQL)}
+SELECT source_file, component, _time, DATE_KEY, HOUR_KEY, MINUTE_KEY, cRegion, host, STREAM_ID,
+       err AS ErrorCount, succ AS SuccessCount, rate AS SuccessRate
+FROM rio_samples
+"""
+
+RIO_SQL_VIEW_SQL = f"""
+{_with(RIO_SAMPLES_SQL)}
+SELECT component, DATE_KEY, HOUR_KEY, MINUTE_KEY, cRegion, host, STREAM_ID AS streamID,
+       err AS ErrorCount, succ AS SuccessCount, rate AS SuccessRate, _time AS timestamp
+FROM rio_samples
+"""
+
+COMPONENT_ROUTING_SQL = """
+SELECT DISTINCT 'linear' AS family, component,
+       'w_' || lower(component) || '_raw_streams_15m_a' AS fact_table,
+       CASE WHEN lower(component) = 'pillar' THEN 'ERROR_FREE' ELSE 'AVAILABILITY' END
+         AS metric_column
+FROM linear_export
+UNION ALL
+SELECT DISTINCT 'rio', component, 'rio_' || lower(component) || '_availability_15m_a',
+       'SUCCESS_RATE'
+FROM rio_export
+"""
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY = {
     "linear_job": LINEAR_JOB_SQL,
@@ -777,5 +844,13 @@ BY_QUERY = {
     "today_filter": TODAY_FILTER_SQL,
     "yesterday_filter": YESTERDAY_FILTER_SQL,
     "rio_outage_runs": RIO_OUTAGE_RUNS_SQL,
+    "linear_rollup": LINEAR_ROLLUP_SQL,
+    "pillar_rollup": PILLAR_ROLLUP_SQL,
+    "rio_rollup": RIO_ROLLUP_SQL,
+    "rio_sentinel_facts": RIO_SENTINEL_FACTS_SQL,
+    "utc_time_keys": UTC_TIME_KEYS_SQL,
+    "rio_local_time_keys": RIO_LOCAL_TIME_KEYS_SQL,
+    "rio_sql_view": RIO_SQL_VIEW_SQL,
+    "component_routing": COMPONENT_ROUTING_SQL,
     "component_hourly_availability": COMPONENT_HOURLY_AVAILABILITY_SQL,
 }
