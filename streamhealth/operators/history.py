@@ -167,11 +167,12 @@ def upsert_facts(history: DataFrame, new_facts: DataFrame) -> DataFrame:
     """Old rows whose key has no new fact, plus every new fact once.
 
     Keys compare null-safely, so a null region in both matches. A bucket seen
-    again therefore replaces its old rows instead of adding to them.
+    again therefore replaces its old rows instead of adding to them. New facts
+    are rollup groups, so each key occurs once among them.
     """
     old = history.select(*FACT_TABLE_COLUMNS)
     new = new_facts.select(*FACT_TABLE_COLUMNS)
-    keys = new.select(*UPSERT_KEY).dropDuplicates()
+    keys = new.select(*UPSERT_KEY)
     cond = None
     for k in UPSERT_KEY:
         c = old[k].eqNullSafe(keys[k])

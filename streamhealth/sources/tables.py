@@ -49,8 +49,9 @@ def spread_scan(df: DataFrame, *hash_columns: str) -> DataFrame:
     Parquet splits by row group, so a table stored as one large row group is
     read, parsed and pre-aggregated by a single task. When the scan has at most
     half as many partitions as the default parallelism, rows are
-    hash-partitioned over that many tasks by ``hash_columns`` (a hash keeps a
-    retried task's output identical, unlike round-robin). A large input is
+    hash-partitioned by ``hash_columns`` (a hash keeps a retried task's output
+    identical, unlike round-robin) into the session's shuffle partitions,
+    which adaptive execution then sizes to the data. A large input is
     already split into many scan tasks and passes through untouched, so no
     shuffle is added at scale. Filters and column pruning still reach the scan.
     Exact copies of a row hash alike, so a hot group of copies stays in one
@@ -58,7 +59,7 @@ def spread_scan(df: DataFrame, *hash_columns: str) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, *hash_columns)
+        return df.repartition(*hash_columns)
     return df
 
 
