@@ -230,3 +230,25 @@ def test_component_routing(spark, mid_dir):
     assert routes[("linear", "pillar")]["metric_column"] == "ERROR_FREE"
     assert routes[("linear", "edgecache")]["metric_column"] == "AVAILABILITY"
     assert routes[("rio", "recorder")]["fact_table"] == "rio_recorder_availability_15m_a"
+
+
+def test_repartitioning_and_session_zone_change_nothing(spark, mid_dir):
+    export = read_table(spark, mid_dir, "linear_export")
+    base = lin.linear_facts(lin.linear_groups(lin.linear_samples(export)), "ERROR_FREE", True)
+    shuffled = lin.linear_facts(
+        lin.linear_groups(lin.linear_samples(export.repartition(7, "host"))), "ERROR_FREE", True
+    )
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+    # DataFrames are lazy, so results are collected before the zone changes.
+    base_rows = sorted(map(tuple, base.collect()), key=repr)
+    before = sorted(map(tuple, quality.late_rows(spark, mid_dir).collect()), key=repr)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with a half-hour offset and no daylight saving, far from UTC.
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        again = lin.linear_facts(lin.linear_groups(lin.linear_samples(export)), "ERROR_FREE", True)
+        assert sorted(map(tuple, again.collect()), key=repr) == base_rows
+        late = sorted(map(tuple, quality.late_rows(spark, mid_dir).collect()), key=repr)
+        assert late == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
