@@ -252,3 +252,30 @@ def test_repartitioning_and_session_zone_change_nothing(spark, mid_dir):
         assert late == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_facts_round_trip_through_csv_and_parquet(spark, small_dir, scratch_dir):
+    facts = jobs.pillar_job(spark, small_dir)
+    root = _fresh(scratch_dir)
+    # Versions such as '3.2.1 ' keep their spaces only if the CSV writer and
+    # reader are told not to trim, and '' stays apart from null only with a
+    # null marker of its own.
+    keep_spaces = {
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "nullValue": "\\N",
+    }
+    facts.write.options(header=True, **keep_spaces).csv(os.path.join(root, "csv"))
+    facts.write.parquet(os.path.join(root, "parquet"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.schema.fields)
+    from_csv = (
+        spark.read.schema(schema)
+        .options(header=True, enforceSchema=False, **keep_spaces)
+        .csv(os.path.join(root, "csv"))
+    )
+    from_parquet = spark.read.parquet(os.path.join(root, "parquet"))
+    for back in (from_csv, from_parquet):
+        assert back.count() == facts.count()
+        # Doubles pass through text, so compare them rounded.
+        rounded = [F.round(c, 9).alias(c) if c == "ERROR_FREE" else F.col(c) for c in facts.columns]
+        assert back.select(*rounded).exceptAll(facts.select(*rounded)).count() == 0
