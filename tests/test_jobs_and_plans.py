@@ -279,3 +279,24 @@ def test_facts_round_trip_through_csv_and_parquet(spark, small_dir, scratch_dir)
         # Doubles pass through text, so compare them rounded.
         rounded = [F.round(c, 9).alias(c) if c == "ERROR_FREE" else F.col(c) for c in facts.columns]
         assert back.select(*rounded).exceptAll(facts.select(*rounded)).count() == 0
+
+
+def test_rio_job_and_incremental_load_write_once(spark, small_dir, scratch_dir):
+    out = _fresh(scratch_dir)
+    export = jobs.read_rio_export(spark, small_dir)
+    table = jobs.run_rio_job(export, "Recorder", out, rejects_path=out)
+    assert table == "rio_recorder_availability_15m_a"
+    written = spark.read.parquet(os.path.join(out, table))
+    expected = jobs.rio_job(spark, small_dir)
+    assert written.count() == expected.count()
+    assert written.select(*expected.columns).exceptAll(expected).count() == 0
+
+    log_path, facts_path = os.path.join(out, "log"), os.path.join(out, "facts")
+    added = lifecycle.run_incremental_load(spark, export, "rio", log_path, facts_path).count()
+    assert added == export.select("source_file").distinct().count()
+    loaded = spark.read.parquet(facts_path).count()
+    assert lifecycle.run_incremental_load(spark, export, "rio", log_path, facts_path).count() == 0
+    assert spark.read.parquet(facts_path).count() == loaded
+    log = spark.read.parquet(log_path)
+    assert log.where(F.col("status") != "done").count() == 0
+    assert log.select("source_file").distinct().count() == added
