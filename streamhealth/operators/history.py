@@ -163,19 +163,34 @@ def component_daily_from_history(history: DataFrame) -> DataFrame:
     )
 
 
-def upsert_facts(history: DataFrame, new_facts: DataFrame) -> DataFrame:
+def upsert_facts(history: DataFrame, new_facts: DataFrame, split_by_day: bool = False) -> DataFrame:
     """Old rows whose key has no new fact, plus every new fact once.
 
     Keys compare null-safely, so a null region in both matches. A bucket seen
     again therefore replaces its old rows instead of adding to them. New facts
     are rollup groups, so each key occurs once among them.
+
+    With ``split_by_day``, only days that receive new facts go through the
+    key-by-key anti join: rows of other days pass through with a join against
+    the set of touched days (one row per calendar day, so it is broadcast). A
+    daily load into a table spanning years then shuffles a few days instead of
+    the table. ``new_facts`` is read three times in that plan, so callers
+    should persist it first, as ``run_fact_upsert`` does.
     """
     old = history.select(*FACT_TABLE_COLUMNS)
     new = new_facts.select(*FACT_TABLE_COLUMNS)
     keys = new.select(*UPSERT_KEY)
+    if split_by_day:
+        days = F.broadcast(new.select("DATE_KEY").distinct())
+        untouched = old.join(days, "DATE_KEY", "left_anti").select(*FACT_TABLE_COLUMNS)
+        candidates = old.join(days, "DATE_KEY", "left_semi")
+    else:
+        untouched, candidates = None, old
     cond = None
     for k in UPSERT_KEY:
-        c = old[k].eqNullSafe(keys[k])
+        c = candidates[k].eqNullSafe(keys[k])
         cond = c if cond is None else cond & c
-    kept = old.join(keys, cond, "left_anti")
+    kept = candidates.join(keys, cond, "left_anti")
+    if untouched is not None:
+        kept = untouched.unionByName(kept)
     return kept.unionByName(new)

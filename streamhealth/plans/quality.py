@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,12 @@ def run_fact_upsert(
     returns that folder.
     """
     new = lin.linear_facts(lin.linear_groups(lin.linear_samples(export)), "ERROR_FREE", True)
-    return replace_table(spark, hist.upsert_facts(spark.table(table), new), table, versions_root)
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = hist.upsert_facts(spark.table(table), new, split_by_day=True)
+        return replace_table(spark, merged, table, versions_root)
+    finally:
+        new.unpersist()
 
 
 def export_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -300,3 +300,15 @@ def test_rio_job_and_incremental_load_write_once(spark, small_dir, scratch_dir):
     log = spark.read.parquet(log_path)
     assert log.where(F.col("status") != "done").count() == 0
     assert log.select("source_file").distinct().count() == added
+
+
+def test_upsert_split_by_day_gives_the_same_table(spark, mid_dir):
+    from streamhealth.operators import history as hist
+
+    history = read_table(spark, mid_dir, "fact_history")
+    new = jobs.all_linear_facts(spark, mid_dir)
+    plain = hist.upsert_facts(history, new)
+    split = hist.upsert_facts(history, new, split_by_day=True)
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain).count() == 0
+    assert "BroadcastExchange" in _plan(split)
