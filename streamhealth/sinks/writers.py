@@ -51,11 +51,13 @@ def append_partitioned(
 ) -> None:
     """Append to a file table partitioned by ``partition_by`` (date by default).
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one per task and partition.
+    A ``rebalance`` hint clusters rows by the partition columns, so each task
+    writes few files per partition instead of one per task and partition, and
+    lets adaptive execution split a partition value that holds a large share
+    of the rows (a busy day) over several tasks instead of one.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("append")
         .format(fmt)
         .partitionBy(*partition_by)
