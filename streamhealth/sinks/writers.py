@@ -71,10 +71,12 @@ def overwrite_partitions(
     """Replace only the partitions present in ``df``, leaving the others alone.
 
     Replaying the same batch therefore replaces its own output instead of
-    appending it a second time.
+    appending it a second time. Rows are rebalanced by the partition columns,
+    as for appends, to keep few files per partition.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
         .partitionBy(*partition_by)
