@@ -312,3 +312,14 @@ def test_upsert_split_by_day_gives_the_same_table(spark, mid_dir):
     assert split.count() == plain.count()
     assert split.exceptAll(plain).count() == 0
     assert "BroadcastExchange" in _plan(split)
+
+
+def test_missing_hours_default_span_is_the_seen_file_hours(spark, mid_dir):
+    from streamhealth.operators import exports as ex
+
+    files = ex.export_files(jobs.read_linear_export(spark, mid_dir), jobs.read_rio_export(spark, mid_dir))
+    default = ex.missing_hours(files).where(F.col("family") == "linear")
+    bounds = files.where(F.col("family") == "linear").agg(F.min("file_hour"), F.max("file_hour")).first()
+    explicit = ex.missing_hours(files, bounds[0], bounds[1]).where(F.col("family") == "linear")
+    assert default.count() == explicit.count() > 0
+    assert default.exceptAll(explicit).count() == 0
