@@ -57,8 +57,14 @@ def spread_scan(df: DataFrame, *hash_columns: str) -> DataFrame:
     Exact copies of a row hash alike, so a hot group of copies stays in one
     task, which is never worse than the single scan task it replaces.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan (such as Spark Connect)
+        # read the table as it is.
+        return df
+    if scan_tasks * 2 <= target:
         return df.repartition(*hash_columns)
     return df
 
