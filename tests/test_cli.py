@@ -18,3 +18,12 @@ def test_command_line_writes_a_result(spark, small_dir, scratch_dir):
     assert main(["outage_runs", small_dir, out, "--threshold", "90"]) == 0
     written = spark.read.parquet(out)
     assert written.columns[:3] == ["component", "STREAM_ID", "run_start"]
+
+
+def test_session_settings_and_checkpoint_folder(spark):
+    from streamhealth.session import build_session, checkpoint_dir
+
+    session = build_session(conf={"spark.sql.shuffle.partitions": "8"})
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert checkpoint_dir(session) == session.sparkContext.getCheckpointDir()
