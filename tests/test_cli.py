@@ -27,3 +27,15 @@ def test_session_settings_and_checkpoint_folder(spark):
     assert session.conf.get("spark.sql.adaptive.enabled") == "true"
     assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     assert checkpoint_dir(session) == session.sparkContext.getCheckpointDir()
+
+
+def test_jdbc_append_checks_the_table_name_first(spark):
+    import pytest
+
+    from streamhealth.sinks.writers import JdbcTarget, append_jdbc
+
+    # A made-up address; the name check fails before any connection is tried.
+    target = JdbcTarget(url="jdbc:none://nowhere/db")
+    df = spark.range(1)
+    with pytest.raises(ValueError):
+        append_jdbc(df, target, "facts; drop table facts")
