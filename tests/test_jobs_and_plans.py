@@ -323,3 +323,14 @@ def test_missing_hours_default_span_is_the_seen_file_hours(spark, mid_dir):
     explicit = ex.missing_hours(files, bounds[0], bounds[1]).where(F.col("family") == "linear")
     assert default.count() == explicit.count() > 0
     assert default.exceptAll(explicit).count() == 0
+
+
+def test_rio_rollup_plan_and_row_selection_plan(spark, mid_dir):
+    export = read_table(spark, mid_dir, "rio_export")
+    plan = _plan(jobs.rio.rio_facts(jobs.rio_component_groups(export, "recorder")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "EqualTo(component,recorder)" in plan
+    # Row-level outputs select through a generator, so no filter repeats the parsers.
+    late = _plan(quality.late_rows(spark, mid_dir))
+    assert "Generate" in late
+    assert "RLIKE" not in "".join(ln for ln in late.splitlines() if "Filter" in ln)
