@@ -1,4 +1,4 @@
-"""Web pages in WARC files, written and read by Spark on any of its file systems.
+"""Web pages in compressed WARC files, written and read by Spark on any of its file systems.
 
 A payload over ``SEGMENT_BYTES`` is stored as a record and its continuations,
 one row for each record identifier and segment number, so no step needs room
@@ -106,9 +106,9 @@ def write_pages(pages: DataFrame, id: str, url: str, html: str, path: str, segme
         F.lit("\r\n"),
     )
     # A record ends with two line ends: what Spark's writer puts after every row.
-    rows.select(F.concat(head.cast("binary"), F.col("block")).cast("string").alias("value")).write.option(
-        "lineSep", END
-    ).text(path)
+    rows.select(F.concat(head.cast("binary"), F.col("block")).cast("string").alias("value")).write.text(
+        path, compression="gzip", lineSep=END
+    )
     return archive
 
 
