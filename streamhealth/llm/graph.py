@@ -22,6 +22,11 @@ def salted_lookup(rows: DataFrame, key: str, table: DataFrame, spread_by: str) -
     return own.join(salted, [key, "__salt"], "left").drop("__salt")
 
 
+def small_side(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``rows`` of a few numbers each, sent whole to every task if counted to be few; else joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``): the smallest node it is connected to.
 

@@ -22,7 +22,9 @@ from streamhealth.llm.shingles import mixed
 PARTS = 3
 SPARE = 0.12
 THIN = 3
-CELLS = 256
+# Cells of an outline: a small one for every set in a bucket, a fine one for pairs.
+CELLS = 128
+FINE_CELLS = 2048
 
 
 @dataclass(frozen=True)
@@ -93,12 +95,17 @@ class Scheme:
         return named[use], np.broadcast_to(sets[home][:, None], use.shape)[use]
 
 
-def outline(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many elements of each set fall into each of ``CELLS`` cells, up to 255.
+def outline(elements: np.ndarray, starts: np.ndarray, cells: int = CELLS) -> np.ndarray:
+    """How many elements of each set fall into each of ``cells`` cells, up to 255.
 
     The summed difference of two outlines is never more than the number of
     elements in which the sets differ, so it rules pairs out without the sets.
     """
     n = np.diff(starts)
-    cell = (elements >> np.uint64(20)).astype(np.int64) % CELLS + np.repeat(np.arange(len(n)), n) * CELLS
-    return np.minimum(np.bincount(cell, minlength=len(n) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+    cell = (elements >> np.uint64(20)).astype(np.int64) % cells + np.repeat(np.arange(len(n)), n) * cells
+    return np.minimum(np.bincount(cell, minlength=len(n) * cells), 255).astype(np.uint8).reshape(-1, cells)
+
+
+def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least number of elements in which sets with these outlines differ."""
+    return (np.maximum(one, other) - np.minimum(one, other)).sum(axis=-1, dtype=np.int64)

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.llm.graph import components, salted_lookup
+from streamhealth.llm.graph import components, salted_lookup, small_side
 from streamhealth.llm.shingles import mixed, shingle_sets
-from streamhealth.llm.signatures import CELLS, Scheme, outline
+from streamhealth.llm.signatures import CELLS, FINE_CELLS, Scheme, apart, outline
 from streamhealth.llm.storage import kept, stored
 from streamhealth.llm.texts import blocks
 
@@ -100,20 +100,22 @@ def candidates(buckets: DataFrame, percent: int, across: bool) -> DataFrame:
     """Pairs ``a, b`` of classes in a bucket whose outlines allow a link.
 
     ``buckets`` has ``bucket, node, n_shingles, outline, component``. Without
-    ``across``, each class is paired with the first such class before it. With
-    it, all pairs of different components are named.
+    ``across``, each class is paired with the first such class before it, and
+    ``open`` names the bucket if there were more. With it, all pairs of
+    different components are named.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, size, group, cells in _whole_buckets(batches):
+        for bucket, node, size, group, cells in _whole_buckets(batches):
             pairs = _possible_pairs(node, size, group, cells, percent, across)
             if pairs:
-                a, b = zip(*pairs)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                a, b, more = zip(*pairs)
+                open_ = pa.array(np.full(len(a), bucket[0]), mask=~np.array(more))
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), open_], names=["a", "b", "open"])
 
     together = buckets.repartition("bucket").sortWithinPartitions("bucket", "n_shingles", "node")
-    pairs = together.select("bucket", "node", "n_shingles", "component", "outline").mapInArrow(run, "a bigint, b bigint")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = together.select("bucket", "node", "n_shingles", "component", "outline").mapInArrow(run, "a bigint, b bigint, open bigint")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "open").distinct()
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -135,16 +137,16 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
                 yield joined()
                 held = []
             current = bucket[start]
-            held.append(tuple(column[start:stop] for column in (node, size, group, cells)))
+            held.append(tuple(column[start:stop] for column in (bucket, node, size, group, cells)))
     if held:
         yield joined()
 
 
 def _possible_pairs(
     node: np.ndarray, size: np.ndarray, group: np.ndarray, cells: np.ndarray, percent: int, across: bool
-) -> list[tuple[int, int]]:
-    """Pairs of one bucket, sorted by size, that may link."""
-    pairs: list[tuple[int, int]] = []
+) -> list[tuple[int, int, bool]]:
+    """Pairs of one bucket, sorted by size, that may link, and whether others were passed over."""
+    pairs: list[tuple[int, int, bool]] = []
     if across and (group == group[0]).all():
         return pairs
     smallest = np.searchsorted(size, -(-size * percent // 100))
@@ -154,10 +156,9 @@ def _possible_pairs(
             before = before[group[before] != group[i]]
         if not len(before):
             continue
-        other = cells[before]
-        apart = (np.maximum(other, cells[i]) - np.minimum(other, cells[i])).sum(axis=1, dtype=np.int64)
-        able = before[apart * (100 + percent) <= (size[before] + size[i]) * (100 - percent)]
-        pairs += [(int(node[j]), int(node[i])) for j in (able if across else able[:1])]
+        able = before[apart(cells[before], cells[i]) * (100 + percent) <= (size[before] + size[i]) * (100 - percent)]
+        more = not across and len(able) > 1
+        pairs += [(int(node[j]), int(node[i]), more) for j in (able if across else able[:1])]
     return pairs
 
 
@@ -169,8 +170,20 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, elements, starts in _sets(batches, width):
-            sets = [elements[a:b].tobytes() for a, b in zip(starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(class_keys(elements, starts)), pa.array(sets, pa.binary())], names=["node", "elements"])
+            sets = pa.array([elements[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+            fine = _binaries(outline(elements, starts, FINE_CELLS))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(class_keys(elements, starts)), pa.array(np.diff(starts)), fine, sets],
+                names=["node", "size", "fine", "elements"],
+            )
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8) for c in ("one", "other"))
+                least = apart(x.reshape(-1, FINE_CELLS), y.reshape(-1, FINE_CELLS))
+                able = least * (100 + percent) <= part.column("both").to_numpy() * (100 - percent)
+                yield part.select(["a", "b"]).filter(pa.array(able))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,11 +195,20 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    ids = speakers.join(wanted, "node").select("id").distinct()
-    sets = stored(docs.join(ids, "id").mapInArrow(sets_of, "node bigint, elements binary").dropDuplicates(["node"]), "sets")
-    one = sets.select(F.col("node").alias("a"), F.col("elements").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("elements").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a bigint, b bigint")
+    ids = small_side(kept(speakers.join(wanted, "node").select("id").distinct()))
+    found = docs.join(ids, "id").mapInArrow(sets_of, "node bigint, size bigint, fine binary, elements binary")
+    sets = stored(found, "sets")
+    # Ids that name several texts can bring a class twice.
+    sets = sets.join(small_side(wanted), "node", "left_semi")
+
+    def attached(pairs: DataFrame, column: str) -> DataFrame:
+        one = sets.select(F.col("node").alias("a"), F.col(column).alias("one"), F.col("size").alias("size_a"))
+        other = sets.select(F.col("node").alias("b"), F.col(column).alias("other"), F.col("size").alias("size_b"))
+        both = (F.col("size_a") + F.col("size_b")).alias("both")
+        return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other", both)
+
+    likely = kept(attached(pairs, "fine").mapInArrow(screen, "a bigint, b bigint").distinct())
+    return attached(likely, "elements").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def similar_documents(docs: DataFrame, id: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -208,15 +230,17 @@ def similar_documents(docs: DataFrame, id: str, text: str, width: int = 5, perce
     buckets = stored(shared_buckets(source, width, percent), "buckets")
     # One outline for each class that is in a bucket, taken from the document that speaks for it.
     met = buckets.select("node").distinct().join(nodes, "node").select("node", "id")
-    outlines = classes.join(met, ["node", "id"]).select("node", "n_shingles", "outline").dropDuplicates(["node"])
-    described = stored(buckets.join(outlines, "node"), "described")
+    outlines = stored(classes.join(met, ["node", "id"]).select("node", "n_shingles", "outline").dropDuplicates(["node"]), "outlines")
 
-    alone = described.withColumn("component", F.col("node"))
+    alone = buckets.join(outlines, "node").withColumn("component", F.col("node"))
     first = kept(candidates(alone, percent, across=False))
-    links = kept(linked(first, source, nodes, width, percent))
+    pairs = first.select("a", "b").distinct()
+    links = kept(linked(pairs, source, nodes, width, percent))
     groups = components(links)
-    joined = described.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = kept(candidates(joined, percent, across=True).join(first, ["a", "b"], "left_anti"))
+    # Only buckets in which a class had a choice can hold a link that was not tried.
+    left = buckets.join(small_side(first.where("open is not null").select(F.col("open").alias("bucket")).distinct()), "bucket", "left_semi")
+    joined = left.join(outlines, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = kept(candidates(joined, percent, across=True).select("a", "b").join(pairs, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         groups = components(kept(links.union(linked(rest, source, nodes, width, percent))))
 
@@ -234,9 +258,10 @@ def without_copies(docs: DataFrame, id: str, text: str, width: int = 5, percent:
     Of rows that repeat an id, one stays. Rows without an id are left alone.
     """
     found = similar_documents(docs, id, text, width, percent)
-    leaving = found.where("component_id <> id").select(F.col("id").alias(id)).distinct()
+    found = kept(found)
+    leaving = small_side(found.where("component_id <> id").select(F.col("id").alias(id)).distinct())
     left = docs.join(leaving, id, "left_anti")
     # Few ids are ever repeated: only their rows have to move to be told apart.
-    repeated = found.groupBy("id").count().where("count > 1 and id is not null").select(F.col("id").alias(id))
+    repeated = small_side(found.groupBy("id").count().where("count > 1 and id is not null").select(F.col("id").alias(id)))
     once = left.join(repeated, id, "left_semi").dropDuplicates([id])
     return left.join(repeated, id, "left_anti").unionByName(once).select(*docs.columns)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from streamhealth.llm.samples import labelled_sample
+from streamhealth.llm.storage import stored
 
 # Labelled texts to learn from; examples in a block of the index; voters.
 EXAMPLES_PER_LABEL = 3000
@@ -31,6 +32,9 @@ BLOCK = 64
 NEIGHBOURS = 15
 # Lengths of the word beginnings that count as terms, marked with a trailing dash.
 STEMS = (4, 5)
+# Toxic examples a term needs, and words that a task remembers.
+LEAST_EXAMPLES = 3
+REMEMBERED = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -57,29 +61,31 @@ class Mentions:
     total: int
 
     @classmethod
-    def of(cls, text: str | None, numbers: dict[str, int]) -> Mentions:
-        found, hits, all_words = {}, 0, _WORD.findall((text or "").lower())
-        for word, n in Counter(all_words).items():
-            known = [numbers[term] for term in _terms_of(word) if term in numbers]
-            hits += n * bool(known)
-            for number in known:
-                found[number] = found.get(number, 0) + n
+    def of(cls, text: str | None, numbers: dict[str, int], memory: dict[str, tuple]) -> Mentions:
+        """``memory`` keeps what is known of words seen before; start with an empty one."""
+        found: dict[int, int] = {}
+        hits, all_words = 0, _WORD.findall((text or "").lower())
+        for word in all_words:
+            known = memory.get(word)
+            if known is None:
+                if len(memory) >= REMEMBERED:
+                    memory.clear()
+                known = memory[word] = tuple(numbers[t] for t in _terms_of(word) if t in numbers)
+            if known:
+                hits += 1
+                for number in known:
+                    found[number] = found.get(number, 0) + 1
         return cls(found, hits, len(all_words))
 
 
-def telling_terms(examples: list[tuple[dict, int]]) -> list[str]:
+def telling_terms(toxic: dict[str, int], all_: dict[str, int], share: float) -> list[str]:
     """Terms found in toxic examples more often than chance explains.
 
-    A term stays if drawing its documents at random would be expected to produce
-    fewer than one such term among all candidates.
+    ``toxic`` and ``all_`` count the examples that hold each term; ``share`` of the
+    examples are toxic. A term stays if drawing its examples at random would be
+    expected to produce fewer than one such term among all candidates.
     """
-    toxic, all_ = Counter(), Counter()
-    for found, label in examples:
-        all_.update(found.keys())
-        if label:
-            toxic.update(found.keys())
-    share = max(sum(label for _, label in examples), 1) / max(len(examples), 1)
-    candidates = [t for t, n in toxic.items() if n >= 3]
+    candidates = [t for t, n in toxic.items() if n >= LEAST_EXAMPLES]
 
     def log_chance(hits: int, n: int) -> float:
         # Chernoff's bound of the binomial tail.
@@ -174,24 +180,46 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
     sample = labelled_sample(docs, labels.select("id", F.col("label").cast("int")), examples_per_label)
     id_type = sample.schema["id"].dataType.simpleString()
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.map_(pa.string(), pa.int32())
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(terms(t).items()) for t in batch.column("text").to_pylist()]
+            for text, label in zip(batch.column("text"), batch.column("label")):
+                found = list(terms(text.as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.string()), pa.array([label.as_py()] * len(found), pa.int32())], names=["term", "label"]
+                )
+
+    once = stored(sample.groupBy("text", "label").agg(F.min("id").alias("id")), "examples")
+    by_label = dict(once.groupBy("label").count().collect())
+    share = by_label.get(1, 0) / max(sum(by_label.values()), 1)
+    counts = once.select("text", "label").mapInArrow(held, "term string, label int").groupBy("term").agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("n")
+    )
+    # Terms of few toxic examples, or no more common among them, stay in the cluster.
+    rows = counts.where((F.col("toxic") >= LEAST_EXAMPLES) & (F.col("toxic") > share * F.col("n"))).collect()
+    telling = telling_terms({r["term"]: r["toxic"] for r in rows}, {r["term"]: r["n"] for r in rows}, share)
+    numbers = {t: i for i, t in enumerate(telling)}
+
+    def mentioned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory: dict = {}
+        for batch in batches:
+            found = [Mentions.of(t.as_py(), numbers, memory) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("label"), pa.array(found, kind)],
-                names=["id", "label", "terms"],
+                [
+                    batch.column("id"),
+                    batch.column("label"),
+                    pa.array([list(m.counts.items()) for m in found], pa.map_(pa.int32(), pa.int32())),
+                    pa.array([m.hits for m in found], pa.int32()),
+                    pa.array([m.total for m in found], pa.int32()),
+                ],
+                names=["id", "label", "counts", "hits", "total"],
             )
 
-    once = sample.groupBy("text", "label").agg(F.min("id").alias("id")).select("id", "label", "text")
-    counts = once.mapInArrow(counted, f"id {id_type}, label int, terms map<string,int>")
-    rows = sorted(counts.collect(), key=lambda r: r["id"])
-    examples = [(r["terms"], r["label"]) for r in rows]
-    numbers = {t: i for i, t in enumerate(telling_terms(examples))}
+    kinds = f"id {id_type}, label int, counts map<int,int>, hits int, total int"
+    rows = sorted(once.select("id", "label", "text").mapInArrow(mentioned, kinds).collect(), key=lambda r: r["id"])
+    mentions = [Mentions(r["counts"], r["hits"], r["total"]) for r in rows]
     seen, n_docs = _document_counts(docs, numbers)
     rarity = np.log((n_docs + 1) / (seen + 1)) + 0.1
-    mentions = [_mentions(found, numbers) for found, _ in examples]
-    labelled = np.array([label for _, label in examples], dtype=np.float64)
+    labelled = np.array([r["label"] for r in rows], dtype=np.float64)
     shares = {r["label"]: r["count"] for r in labels.where("label is not null").groupBy("label").count().collect()}
     prior = shares.get(1, 0) / max(sum(shares.values()), 1)
     model = ToxicityModel(numbers, rarity, BlockMaxIndex([], len(numbers)), labelled, [r["id"] for r in rows], prior)
@@ -204,13 +232,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
     return model
 
 
-def _mentions(found: dict[str, int], numbers: dict[str, int]) -> Mentions:
-    """Mentions of an example from its term counts."""
-    full = {t: n for t, n in found.items() if not t.endswith("-")}
-    hits = sum(n for t, n in full.items() if any(x in numbers for x in _terms_of(t)))
-    return Mentions({numbers[t]: n for t, n in found.items() if t in numbers}, hits, sum(full.values()))
-
-
 def _logistic(x: np.ndarray, y: np.ndarray, voices: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton's method."""
     w = np.zeros(x.shape[1])
@@ -227,9 +248,10 @@ def _document_counts(docs: DataFrame, numbers: dict[str, int]) -> tuple[np.ndarr
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
+        memory: dict = {}
         for batch in batches:
             for text in batch.column(0):
-                seen.update(Mentions.of(text.as_py(), numbers).counts.keys())
+                seen.update(Mentions.of(text.as_py(), numbers, memory).counts.keys())
                 seen[-1] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(seen.keys()), pa.int32()), pa.array(list(seen.values()), pa.int64())],
@@ -248,10 +270,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory: dict = {}
         for texts in batches:
             scores, evidence = [], []
             for item in texts:
-                votes, near = model.vote(Mentions.of(item.as_py(), model.numbers))
+                votes, near = model.vote(Mentions.of(item.as_py(), model.numbers, memory))
                 scores.append(float(model.score(votes)))
                 evidence.append([str(model.ids[i]) for _, i in near if model.labels[i]][:3])
             yield pa.StructArray.from_arrays(
