@@ -13,7 +13,9 @@ def ratio_percent(total: Column | str, errors: Column | str) -> Column:
     """
     t = F.col(total) if isinstance(total, str) else total
     e = F.col(errors) if isinstance(errors, str) else errors
-    return F.try_divide(t - e, t) * F.lit(100)
+    # Corrupt counters can leave the 64-bit range; doubles then stand in for them.
+    good = F.coalesce(F.try_subtract(t, e).cast("double"), t.cast("double") - e.cast("double"))
+    return F.try_divide(good, t) * F.lit(100)
 
 
 def percent_of(part: Column | str, whole: Column | str) -> Column:

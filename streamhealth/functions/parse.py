@@ -60,6 +60,14 @@ def utc_sample_time(c: Column | str) -> Column:
     return F.when(c.rlike(UTC_TIME_TEXT), canonical.try_cast("timestamp_ntz"))
 
 
+def utc_sample_instant(c: Column | str) -> Column:
+    """Like ``utc_sample_time``, with the fraction of a second to the microsecond."""
+    c = _col(c)
+    fraction = F.regexp_extract(c, r"\.[0-9]{1,6}", 0)
+    instant = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8), fraction)
+    return F.when(c.rlike(UTC_TIME_TEXT), instant.try_cast("timestamp_ntz"))
+
+
 def rio_clock_time(c: Column | str) -> Column:
     """The rio clock reading as a UTC wall-clock ``timestamp_ntz``, to the minute.
 

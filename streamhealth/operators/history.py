@@ -81,8 +81,8 @@ def merge_split_buckets(history: DataFrame) -> DataFrame:
         distinct_facts(history)
         .groupBy(*MERGE_KEY)
         .agg(
-            F.sum("ERROR_COUNT").alias("ERROR_COUNT"),
-            F.sum("TOTAL_COUNT").alias("TOTAL_COUNT"),
+            F.try_sum("ERROR_COUNT").alias("ERROR_COUNT"),
+            F.try_sum("TOTAL_COUNT").alias("TOTAL_COUNT"),
             F.count(F.lit(1)).alias("merged_rows"),
         )
     )
@@ -107,11 +107,11 @@ def stream_daily_from_history(history: DataFrame) -> DataFrame:
     per_bucket = (
         distinct_facts(history)
         .groupBy("component", "DATE_KEY", "STREAM_ID", "HOUR_KEY", "MINUTE_KEY")
-        .agg(F.sum("ERROR_COUNT").alias("e"), F.sum("TOTAL_COUNT").alias("t"))
+        .agg(F.try_sum("ERROR_COUNT").alias("e"), F.try_sum("TOTAL_COUNT").alias("t"))
     )
     daily = per_bucket.groupBy("component", "DATE_KEY", "STREAM_ID").agg(
-        F.sum("e").alias("ERROR_COUNT"),
-        F.sum("t").alias("TOTAL_COUNT"),
+        F.try_sum("e").alias("ERROR_COUNT"),
+        F.try_sum("t").alias("TOTAL_COUNT"),
         F.count(F.lit(1)).alias("buckets"),
     )
     return daily.select(
@@ -136,15 +136,15 @@ def component_daily_from_history(history: DataFrame) -> DataFrame:
     per_stream = copies.groupBy("component", "DATE_KEY", "STREAM_ID").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum(F.col("copies") - 1).alias("repeat_rows"),
-        F.sum("ERROR_COUNT").alias("e"),
-        F.sum("TOTAL_COUNT").alias("t"),
+        F.try_sum("ERROR_COUNT").alias("e"),
+        F.try_sum("TOTAL_COUNT").alias("t"),
     )
     daily = per_stream.groupBy("component", "DATE_KEY").agg(
         F.sum("fact_rows").alias("fact_rows"),
         F.sum("repeat_rows").alias("repeat_rows"),
         F.count("STREAM_ID").alias("streams"),
-        F.sum("e").alias("ERROR_COUNT"),
-        F.sum("t").alias("TOTAL_COUNT"),
+        F.try_sum("e").alias("ERROR_COUNT"),
+        F.try_sum("t").alias("TOTAL_COUNT"),
     )
     placeholders = (
         rows.groupBy("component")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from streamhealth.functions.keys import BUCKET_MINUTES, bucket_start, epoch_micros
 from streamhealth.functions.metrics import percent_of, ratio_percent, share_of
+from streamhealth.functions.parse import utc_sample_instant
 
 OK = "ok"
 
@@ -43,8 +44,8 @@ def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
     return usable_groups(
         df,
         keys,
-        F.sum(_masked("err")).alias("ERROR_COUNT"),
-        F.sum(_masked("tot")).alias("TOTAL_COUNT"),
+        F.try_sum(_masked("err")).alias("ERROR_COUNT"),
+        F.try_sum(_masked("tot")).alias("TOTAL_COUNT"),
     )
 
 
@@ -64,8 +65,8 @@ def availability_with_streams(samples: DataFrame, keys: list[str]) -> DataFrame:
     per_stream = _sums(samples, keys + ["STREAM_ID"])
     out = per_stream.groupBy(*keys).agg(
         F.count("STREAM_ID").alias("streams"),
-        F.sum("ERROR_COUNT").alias("ERROR_COUNT"),
-        F.sum("TOTAL_COUNT").alias("TOTAL_COUNT"),
+        F.try_sum("ERROR_COUNT").alias("ERROR_COUNT"),
+        F.try_sum("TOTAL_COUNT").alias("TOTAL_COUNT"),
     )
     return out.withColumn("availability", ratio_percent("TOTAL_COUNT", "ERROR_COUNT"))
 
@@ -126,8 +127,8 @@ def rio_stream_buckets(samples: DataFrame) -> DataFrame:
     per_bucket = usable_groups(
         samples,
         ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"],
-        F.sum(_masked("err")).alias("ERROR_COUNT"),
-        F.sum(_masked(F.col("err") + F.col("succ"))).alias("TOTAL_COUNT"),
+        F.try_sum(_masked("err")).alias("ERROR_COUNT"),
+        F.try_sum(_masked(F.try_add(F.col("err"), F.col("succ")))).alias("TOTAL_COUNT"),
     )
     start = bucket_start()
     return per_bucket.select(
@@ -160,8 +161,8 @@ def outage_runs(buckets: DataFrame, threshold: float = 95.0) -> DataFrame:
         F.min("bucket").alias("run_start"),
         F.max("bucket").alias("last_bucket"),
         F.count(F.lit(1)).alias("buckets"),
-        F.sum("ERROR_COUNT").alias("ERROR_COUNT"),
-        F.sum("TOTAL_COUNT").alias("TOTAL_COUNT"),
+        F.try_sum("ERROR_COUNT").alias("ERROR_COUNT"),
+        F.try_sum("TOTAL_COUNT").alias("TOTAL_COUNT"),
     )
     return runs.select(
         "component",
@@ -185,8 +186,8 @@ def trailing_hour(buckets: DataFrame) -> DataFrame:
         "component",
         "STREAM_ID",
         F.col("bucket").alias("bucket_start"),
-        F.sum("ERROR_COUNT").over(w).alias("hour_error_count"),
-        F.sum("TOTAL_COUNT").over(w).alias("hour_total_count"),
+        F.try_sum("ERROR_COUNT").over(w).alias("hour_error_count"),
+        F.try_sum("TOTAL_COUNT").over(w).alias("hour_total_count"),
     )
     return rolled.withColumn(
         "hour_availability", ratio_percent("hour_total_count", "hour_error_count")
@@ -212,25 +213,25 @@ def success_rate_by(samples: DataFrame, keys: list[str], with_streams: bool) ->
         per_stream = usable_groups(
             samples,
             keys + ["STREAM_ID"],
-            F.sum(_masked("err")).alias("e"),
-            F.sum(_masked("succ")).alias("s"),
+            F.try_sum(_masked("err")).alias("e"),
+            F.try_sum(_masked("succ")).alias("s"),
         )
         out = per_stream.groupBy(*keys).agg(
             F.count("STREAM_ID").alias("streams"),
-            F.sum("e").alias("ERROR_COUNT"),
-            F.sum("s").alias("SUCCESS_COUNT"),
+            F.try_sum("e").alias("ERROR_COUNT"),
+            F.try_sum("s").alias("SUCCESS_COUNT"),
         )
     else:
         out = usable_groups(
             samples,
             keys,
-            F.sum(_masked("err")).alias("ERROR_COUNT"),
-            F.sum(_masked("succ")).alias("SUCCESS_COUNT"),
+            F.try_sum(_masked("err")).alias("ERROR_COUNT"),
+            F.try_sum(_masked("succ")).alias("SUCCESS_COUNT"),
             (F.sum(_masked("rate")) * F.lit(100)).alias("summed_rate"),
         )
     return out.withColumn(
         "success_rate",
-        percent_of("SUCCESS_COUNT", F.col("ERROR_COUNT") + F.col("SUCCESS_COUNT")),
+        percent_of("SUCCESS_COUNT", F.try_add(F.col("ERROR_COUNT"), F.col("SUCCESS_COUNT"))),
     )
 
 
@@ -238,12 +239,21 @@ def stream_directory(samples: DataFrame) -> DataFrame:
     """Current title and location of each stream, its first and last sample.
 
     The current row is the one with the latest sample time, ties to the
-    smallest title, then facility, then region, nulls last; it is found with a
-    ``min`` over an ordering struct, which combines on the map side. Counting
-    components goes through a per-component level first for the same reason.
+    smallest title, then facility, then region, nulls last. Sample
+    times keep their fraction of a second here.
     """
+    # Numbers only in the large aggregation, so it hashes; what is left to order is
+    # one row for each title and place of a stream.
+    timed = samples.withColumn("instant", utc_sample_instant("sample_time"))
+    places = usable_groups(
+        timed,
+        ["STREAM_ID", "component", "title", "facility", "region"],
+        F.min(_masked("instant")).alias("first_seen"),
+        F.max(_masked("instant")).alias("last_seen"),
+        F.count_if(F.col(OK)).alias("rows"),
+    )
     order = F.struct(
-        (-epoch_micros(F.col("sample_ts"))).alias("newest"),
+        (-epoch_micros(F.col("last_seen"))).alias("newest"),
         F.col("title").isNull().alias("t0"),
         F.col("title").alias("t"),
         F.col("facility").isNull().alias("f0"),
@@ -251,13 +261,11 @@ def stream_directory(samples: DataFrame) -> DataFrame:
         F.col("region").isNull().alias("r0"),
         F.col("region").alias("r"),
     )
-    per_component = usable_groups(
-        samples,
-        ["STREAM_ID", "component"],
-        F.min(_masked(order)).alias("current"),
-        F.min(_masked("sample_ts")).alias("first_seen"),
-        F.max(_masked("sample_ts")).alias("last_seen"),
-        F.count_if(F.col(OK)).alias("rows"),
+    per_component = places.groupBy("STREAM_ID", "component").agg(
+        F.min(order).alias("current"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("rows").alias("rows"),
     )
     streams = per_component.groupBy("STREAM_ID").agg(
         F.min("current").alias("current"),

@@ -23,7 +23,6 @@ from streamhealth.sources.tables import (
     RIO_EXPORT_COLUMNS,
     read_table,
     require_columns,
-    spread_scan,
 )
 
 
@@ -43,19 +42,19 @@ def rio_table_name(component: str) -> str:
 
 
 def read_linear_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored linear export, checked for its declared columns, spread if tiny."""
+    """The stored linear export, checked for its declared columns."""
     export = read_table(spark, data_dir, "linear_export")
     require_columns(export, LINEAR_EXPORT_COLUMNS, "linear export")
     if "error_count" in export.columns:
         raise ValueError("export has both success_count and error_count; which holds errors?")
-    return spread_scan(export, "title", "sample_time")
+    return export
 
 
 def read_rio_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rio export, checked for its declared columns, spread if tiny."""
+    """The stored rio export, checked for its declared columns."""
     export = read_table(spark, data_dir, "rio_export")
     require_columns(export, RIO_EXPORT_COLUMNS, "rio export")
-    return spread_scan(export, "streamID", "_time")
+    return export
 
 
 # ---------------------------------------------------------------- linear

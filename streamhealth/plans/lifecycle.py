@@ -80,10 +80,17 @@ def unloaded_rows(export: DataFrame, load_log: DataFrame) -> DataFrame:
     return export.join(done, "source_file", "left_anti")
 
 
+def new_file_groups(export: DataFrame, load_log: DataFrame, family: str) -> DataFrame:
+    """Rollup groups of each not yet loaded file, valid or not."""
+    new = unloaded_rows(export, load_log)
+    if family == "linear":
+        return lin.linear_groups(lin.linear_samples(new), extra_keys=("source_file",))
+    return rio.rio_groups(rio.rio_samples(new), ("source_file",))
+
+
 def linear_new_file_facts(export: DataFrame, load_log: DataFrame) -> DataFrame:
     """Facts of each not yet loaded linear file, rolled up on its own."""
-    samples = lin.linear_samples(unloaded_rows(export, load_log))
-    groups = lin.linear_groups(samples, extra_keys=("source_file",))
+    groups = new_file_groups(export, load_log, "linear")
     return groups.where(F.col("reject_reason").isNull()).select(
         "source_file", *lin.fact_columns("ERROR_FREE", with_component=True)
     )
@@ -91,7 +98,7 @@ def linear_new_file_facts(export: DataFrame, load_log: DataFrame) -> DataFrame:
 
 def rio_new_file_facts(export: DataFrame, load_log: DataFrame) -> DataFrame:
     """Facts of each not yet loaded rio file, rolled up on its own."""
-    groups = rio.rio_groups(rio.rio_samples(unloaded_rows(export, load_log)), ("source_file",))
+    groups = new_file_groups(export, load_log, "rio")
     valid = groups.where(F.col("reject_reason").isNull()).withColumnsRenamed(
         {"cRegion": "REGION", "host": "HOST"}
     )
@@ -114,19 +121,27 @@ def run_incremental_load(
     family: str,
     load_log_path: str,
     facts_path: str,
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """Load every export file without a finished attempt, once, and log it as done.
 
+    Each file is logged as started first, so a run that stops halfway shows up
+    in ``interrupted_loads``. Groups that cannot become facts are written with
+    their reason to ``rejects_path``, by default the facts' path with
+    ``_rejects`` added.
+
     Facts are written partitioned by ``source_file`` with dynamic partition
     overwrite, so reloading a file (after a failed or interrupted attempt, or a
     replayed run) replaces that file's facts instead of adding them again. The
-    load log is appended only after the facts are written. Returns the log rows
+    ``done`` rows are logged only after the facts are written. Returns the log rows
     added; a run with no new file adds nothing.
     """
     if family not in ("linear", "rio"):
         raise ValueError(f"unknown family: {family!r}")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = _read_log_or_empty(spark, load_log_path)
+    # Fixed before this run adds to the log that it is read from.
+    checkpoint_dir(spark)
+    log = _read_log_or_empty(spark, load_log_path).checkpoint()
     if family == "linear":
         facts = linear_new_file_facts(export, log)
     else:
@@ -134,21 +149,26 @@ def run_incremental_load(
     new_files = unloaded_rows(export, log).select("source_file", "component").distinct()
     # Fix the set of new files before anything is written, so the facts and the
     # log entries describe the same files even if the log changes meanwhile.
-    checkpoint_dir(spark)
     new_files = new_files.checkpoint()
+    rejects = new_file_groups(export, log, family).where(F.col("reject_reason").isNotNull())
+
+    def entries(status: str, finished: dt.datetime | None) -> DataFrame:
+        return new_files.select(
+            F.xxhash64("source_file", F.lit(started.isoformat())).alias("load_id"),
+            "source_file",
+            F.lit(family).alias("family"),
+            "component",
+            F.lit(status).alias("status"),
+            F.lit(started).cast("timestamp_ntz").alias("started_at"),
+            F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
+        )
+
+    entries("started", None).write.mode("append").parquet(load_log_path)
+    overwrite_partitions(rejects, rejects_path or f"{facts_path.rstrip('/')}_rejects", ("source_file",))
     overwrite_partitions(facts, facts_path, ("source_file",))
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entries = new_files.select(
-        F.xxhash64("source_file", F.lit(started.isoformat())).alias("load_id"),
-        "source_file",
-        F.lit(family).alias("family"),
-        "component",
-        F.lit(lc.DONE).alias("status"),
-        F.lit(started).cast("timestamp_ntz").alias("started_at"),
-        F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
-    )
-    entries.write.mode("append").parquet(load_log_path)
-    return entries
+    done = entries(lc.DONE, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    done.write.mode("append").parquet(load_log_path)
+    return done
 
 
 def _read_log_or_empty(spark: SparkSession, path: str) -> DataFrame:

@@ -551,15 +551,20 @@ FROM valid GROUP BY ALL
 
 STREAM_DIRECTORY_SQL = f"""
 {_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)},
+timed AS (
+  SELECT *, ts + to_microseconds(CAST(rpad(regexp_extract(sample_time, '\\.([0-9]{{1,6}})', 1), 6, '0')
+         AS BIGINT)) AS instant
+  FROM valid
+),
 cur AS (
   SELECT STREAM_ID, title, facility, region, row_number() OVER (PARTITION BY STREAM_ID
-         ORDER BY ts DESC, title NULLS LAST, facility NULLS LAST, region NULLS LAST) AS rn
-  FROM valid
+         ORDER BY instant DESC, title NULLS LAST, facility NULLS LAST, region NULLS LAST) AS rn
+  FROM timed
 ),
 agg AS (
-  SELECT STREAM_ID, min(ts) AS first_seen, max(ts) AS last_seen,
+  SELECT STREAM_ID, min(instant) AS first_seen, max(instant) AS last_seen,
          count(DISTINCT component) AS components, count(*) AS rows
-  FROM valid GROUP BY STREAM_ID
+  FROM timed GROUP BY STREAM_ID
 )
 SELECT a.STREAM_ID, c.title, c.facility, c.region, first_seen, last_seen, components, rows
 FROM agg a JOIN cur c ON a.STREAM_ID = c.STREAM_ID AND c.rn = 1

@@ -43,32 +43,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_scan(df: DataFrame, *hash_columns: str) -> DataFrame:
-    """Spread a scan that yields far fewer tasks than there are cores.
-
-    Parquet splits by row group, so a table stored as one large row group is
-    read, parsed and pre-aggregated by a single task. When the scan has at most
-    half as many partitions as the default parallelism, rows are
-    hash-partitioned by ``hash_columns`` (a hash keeps a retried task's output
-    identical, unlike round-robin) into the session's shuffle partitions,
-    which adaptive execution then sizes to the data. A large input is
-    already split into many scan tasks and passes through untouched, so no
-    shuffle is added at scale. Filters and column pruning still reach the scan.
-    Exact copies of a row hash alike, so a hot group of copies stays in one
-    task, which is never worse than the single scan task it replaces.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan (such as Spark Connect)
-        # read the table as it is.
-        return df
-    if scan_tasks * 2 <= target:
-        return df.repartition(*hash_columns)
-    return df
-
-
 def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str], what: str) -> None:
     """Fail fast, naming the gap, when ``df`` lacks a required column."""
     missing = [c for c in columns if c not in df.columns]

@@ -31,7 +31,7 @@ from streamhealth.functions.parse import stream_id_from_title
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
 from streamhealth.sinks.writers import overwrite_partitions
-from streamhealth.sources.exports import LINEAR_HEADER_NAMES, with_file_columns
+from streamhealth.sources.exports import LINEAR_HEADER_NAMES, with_file_columns, with_optional_columns
 
 LINEAR_EXPORT_SCHEMA = (
     "source_file string, component string, arrived_at timestamp_ntz, sample_time string, "
@@ -45,8 +45,17 @@ RIO_EXPORT_SCHEMA = (
 )
 
 
+# Spark forgets files older than the newest one by this age, and never reads
+# them. Backfilled exports are dated weeks back and must still be loaded.
+NEVER_TOO_OLD = "36500d"
+
+
 def _file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None):
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("latestFirst", False)
+        .option("maxFileAge", NEVER_TOO_OLD)
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -58,6 +67,7 @@ def csv_export_stream(
     header: list[str] | tuple[str, ...],
     family: str,
     files_per_batch: int | None = None,
+    component: str | None = None,
 ) -> DataFrame:
     """Raw CSV exports landing in ``landing`` as a stream, in the stored text layout.
 
@@ -73,20 +83,19 @@ def csv_export_stream(
         .option("header", True)
         .option("enforceSchema", False)
         .option("latestFirst", False)
+        .option("maxFileAge", NEVER_TOO_OLD)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.csv(landing)
     if family == "linear":
         raw = raw.withColumnsRenamed({k: v for k, v in LINEAR_HEADER_NAMES.items() if k in header})
-        for optional in ("version", "availability_pct"):
-            if optional not in raw.columns:
-                raw = raw.withColumn(optional, F.lit(None).cast("string"))
+        raw = with_optional_columns(raw)
         cols = LINEAR_EXPORT_SCHEMA
     else:
         cols = RIO_EXPORT_SCHEMA
     names = [part.split()[0] for part in cols.split(", ")]
-    return with_file_columns(raw).select(*names)
+    return with_file_columns(raw, component).select(*names)
 
 
 def start_rollup_from_stream(

@@ -159,16 +159,6 @@ def test_rollup_plan_has_one_shuffle_and_no_python(spark, mid_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_scan_spreading_only_for_few_scan_tasks(spark, mid_dir):
-    from streamhealth.sources.tables import spread_scan
-
-    export = read_table(spark, mid_dir, "linear_export")
-    assert export.rdd.getNumPartitions() * 2 <= spark.sparkContext.defaultParallelism
-    assert "Exchange" in _plan(spread_scan(export, "title"))
-    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 4)
-    assert "Exchange" not in _plan(spread_scan(many, "id"))
-
-
 def test_bucket_merge_combines_repeats_before_each_shuffle(spark, mid_dir):
     plan = _plan(quality.fact_bucket_merge(spark, mid_dir))
     lines = [ln.strip(" +-:") for ln in plan.splitlines()]
@@ -298,8 +288,10 @@ def test_rio_job_and_incremental_load_write_once(spark, small_dir, scratch_dir):
     assert lifecycle.run_incremental_load(spark, export, "rio", log_path, facts_path).count() == 0
     assert spark.read.parquet(facts_path).count() == loaded
     log = spark.read.parquet(log_path)
-    assert log.where(F.col("status") != "done").count() == 0
-    assert log.select("source_file").distinct().count() == added
+    assert log.where("status = 'done'").select("source_file").distinct().count() == added
+    assert log.where("status = 'started'").count() == added
+    rejects = spark.read.parquet(facts_path + "_rejects")
+    assert rejects.where("reject_reason is null").count() == 0 and rejects.count() > 0
 
 
 def test_upsert_split_by_day_gives_the_same_table(spark, mid_dir):
