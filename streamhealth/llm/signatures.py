@@ -1,13 +1,13 @@
 """Signatures that sufficiently similar sets are certain to share (PartEnum).
 
 Two sets that link differ in few elements for their size. The elements are
-dealt over so many partitions that at least one, and ``SPARE`` more, hold at
+dealt over so many partitions that at least one, and a few to spare, hold at
 most one difference, and each partition over ``PARTS`` parts. Every choice of
 all parts but one gives a signature: with one difference, one choice misses it.
 
-A signature of very few elements would be shared by chance or by a common
-phrase. It is left out unless so many partitions are that thin that they could
-be all that two linked sets have in common; both sets then keep theirs.
+So linked sets share more signatures than there are partitions to spare. A set
+with no more crowded signatures than that shares an uncrowded one with every
+set it links to, and need not be looked for under the crowded ones.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from streamhealth.llm.shingles import mixed
 
 PARTS = 3
 SPARE = 0.12
-THIN = 3
 # Cells of an outline: a small one for every set in a bucket, a fine one for pairs.
 CELLS = 128
 FINE_CELLS = 2048
@@ -42,31 +41,36 @@ class Scheme:
         return np.array(edges)
 
     def differences(self, band: np.ndarray) -> np.ndarray:
-        """Most elements in which two linked sets of a band can differ."""
-        largest = self.bands[band + 1] - 1
-        return 2 * largest * (100 - self.percent) // (100 + self.percent)
+        """Most elements in which two linked sets can differ if the smaller is in ``band``."""
+        smaller = self.bands[band + 1] - 1
+        return (smaller + smaller * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
 
     def spare(self, band: np.ndarray) -> np.ndarray:
         return 1 + (self.differences(band) // 2 * SPARE).astype(np.int64)
 
+    def crowded_allowed(self, sizes: np.ndarray, odd: np.ndarray) -> np.ndarray:
+        """How many crowded signatures sets can do without, in the odd or even one of their bands."""
+        band = np.searchsorted(self.bands, sizes, side="right") - 1
+        return self.spare(np.maximum(band - ((band & 1) != odd), 0))
+
     def signatures(self, elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Signatures of many sets, and the number of the set that each belongs to.
 
-        ``elements`` holds the sets one after the other, ``starts`` where each begins.
+        ``elements`` holds the sets one after the other, ``starts`` where each
+        begins. The last bit of a signature tells whether its band is odd.
         """
         sizes = np.diff(starts)
         sets = np.flatnonzero(sizes)
         band = np.searchsorted(self.bands, sizes[sets], side="right") - 1
-        # A set also joins the next band if a linked one can lie there.
-        reaches = sizes[sets] * 100 // self.percent >= self.bands[band + 1]
-        sets, band = np.concatenate([sets, sets[reaches]]), np.concatenate([band, band[reaches] + 1])
+        # Linked sets meet in the band of the smaller one, which can be the band below.
+        reaches = -(-sizes[sets] * self.percent // 100) < self.bands[band]
+        sets, band = np.concatenate([sets, sets[reaches]]), np.concatenate([band, band[reaches] - 1])
         # Sets that cannot differ and still link are equal; they need no signature.
         able = self.differences(band) > 0
         sets, band = sets[able], band[able]
         if not len(sets):
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        spare = self.spare(band)
-        partitions = self.differences(band) // 2 + 1 + spare
+        partitions = self.differences(band) // 2 + 1 + self.spare(band)
         n = sizes[sets]
         owner = np.repeat(np.arange(len(sets)), n)
         at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + starts[sets][owner]
@@ -82,17 +86,15 @@ class Scheme:
         sums = np.zeros(total, np.uint64)
         held = np.flatnonzero(counts)
         sums[held] = np.add.reduceat(mixed(chosen)[order], (np.cumsum(counts) - counts)[held])
-        sums, counts = sums.reshape(-1, PARTS), counts.reshape(-1, PARTS)
+        sums = sums.reshape(-1, PARTS)
         # All parts but one: the sum over the partition without that part's.
-        rest, left = sums.sum(axis=1, keepdims=True) - sums, counts.sum(axis=1, keepdims=True) - counts
+        rest = sums.sum(axis=1, keepdims=True) - sums
         home = np.repeat(np.arange(len(sets)), partitions)
-        thin = left < THIN
-        needed = np.bincount(home, weights=thin.any(axis=1), minlength=len(sets)) > spare
-        use = ~thin | needed[home][:, None]
         number = (np.arange(len(home)) - first[home]).astype(np.uint64)
         name = (band[home].astype(np.uint64) << np.uint64(48)) + number * np.uint64(PARTS)
         named = mixed(rest + mixed(name[:, None] + np.arange(PARTS, dtype=np.uint64)))
-        return named[use], np.broadcast_to(sets[home][:, None], use.shape)[use]
+        odd = (band[home] & 1).astype(np.uint64)[:, None]
+        return (named & ~np.uint64(1) | odd).ravel(), np.repeat(sets[home], PARTS)
 
 
 def outline(elements: np.ndarray, starts: np.ndarray, cells: int = CELLS) -> np.ndarray:

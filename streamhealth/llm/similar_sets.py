@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.llm.graph import components, salted_lookup, small_side
+from streamhealth.llm.meetings import PACKED, SHARED, meet, pack
 from streamhealth.llm.shingles import mixed, shingle_sets
 from streamhealth.llm.signatures import CELLS, FINE_CELLS, Scheme, apart, outline
 from streamhealth.llm.storage import kept, stored
@@ -26,6 +27,8 @@ from streamhealth.llm.texts import blocks
 # Texts handled together, and classes that a task remembers having seen.
 BLOCK = 128
 REMEMBERED = 200_000
+# Shingles whose signatures one task compares; they take about 100 MB.
+SHINGLES_PER_TASK = 4_000_000
 
 
 def class_keys(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -66,34 +69,40 @@ def read_classes(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, node bigint, outline binary")
 
 
-def shared_buckets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``bucket, node``: classes that share a signature; buckets with the same classes appear once."""
+def shared_buckets(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``bucket, node``: classes that share a signature; buckets with the same classes appear once.
+
+    ``nodes`` has the ``n_shingles`` of every class. A class leaves its crowded
+    buckets if they are so few that it also meets all it links to elsewhere.
+    """
     scheme = Scheme(percent)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         seen: set[int] = set()
         for _, elements, starts in _sets(batches, width):
-            nodes = class_keys(elements, starts)
+            keys = class_keys(elements, starts)
             # Copies would only repeat what is known; whichever task meets one first speaks for it.
-            fresh = [i for i, node in enumerate(nodes.tolist()) if node not in seen and not seen.add(node)]
+            fresh = np.array([key not in seen and not seen.add(key) for key in keys.tolist()])
             if len(seen) > REMEMBERED:
                 seen.clear()
-            signatures, owner = scheme.signatures(elements, starts)
-            use = np.isin(owner, fresh)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signatures[use].view(np.int64)), pa.array(nodes[owner[use]])], names=["signature", "node"]
-            )
+            found, owner = scheme.signatures(elements, starts)
+            use = fresh[owner]
+            yield found[use], keys[owner[use]]
 
-    rows = docs.select("text").mapInArrow(run, "signature bigint, node bigint")
-    together = Window.partitionBy("signature")
-    members = rows.select(
-        "node",
-        F.min("node").over(together).alias("least"),
-        F.max("node").over(together).alias("most"),
-        F.sum(F.xxhash64("node") % F.lit(1 << 40)).over(together).alias("mark"),
-    )
-    # Named by its members: a hundred signatures shared by the same two classes are one bucket.
-    return members.where("least < most").select(F.xxhash64("least", "most", "mark").alias("bucket"), "node").distinct()
+    def bound_to_stay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, odd, crowded = (batch.column(c).to_numpy() for c in ("n_shingles", "odd", "crowded"))
+            stays = crowded > scheme.crowded_allowed(size, odd)
+            yield batch.select(["node", "odd"]).filter(pa.array(stays))
+
+    shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // SHINGLES_PER_TASK + 1)
+    packed = docs.select("text").mapInArrow(lambda batches: pack(signatures(batches), ranges), PACKED)
+    shared = stored(packed.repartitionById(ranges, "range").mapInArrow(meet, SHARED), "shared")
+    crowded = shared.where("crowded > 0")
+    often = crowded.groupBy("node", "odd").agg(F.sum("crowded").alias("crowded")).join(nodes.select("node", "n_shingles"), "node")
+    stay = crowded.join(often.mapInArrow(bound_to_stay, "node bigint, odd int"), ["node", "odd"], "left_semi")
+    return shared.where("crowded = 0").select("bucket", "node").union(stay.select("bucket", "node")).distinct()
 
 
 def candidates(buckets: DataFrame, percent: int, across: bool) -> DataFrame:
@@ -227,7 +236,7 @@ def similar_documents(docs: DataFrame, id: str, text: str, width: int = 5, perce
         F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.count("*").alias("n")
     )
     nodes = stored(nodes, "nodes")
-    buckets = stored(shared_buckets(source, width, percent), "buckets")
+    buckets = stored(shared_buckets(source, nodes, width, percent), "buckets")
     # One outline for each class that is in a bucket, taken from the document that speaks for it.
     met = buckets.select("node").distinct().join(nodes, "node").select("node", "id")
     outlines = stored(classes.join(met, ["node", "id"]).select("node", "n_shingles", "outline").dropDuplicates(["node"]), "outlines")
