@@ -17,7 +17,7 @@ from streamhealth.llm.shingles import mixed
 PACKED = "range int, marks binary, nodes binary, runs binary"
 SHARED = "bucket bigint, node bigint, odd int, crowded bigint"
 # Signatures that a task gathers before it packs them.
-GATHERED = 2_000_000
+GATHERED = 500_000
 MARK_BYTES = 5
 # A signature of more sets than this is crowded.
 CROWD = 32

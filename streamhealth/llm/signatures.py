@@ -23,7 +23,7 @@ PARTS = 3
 SPARE = 0.12
 # Cells of an outline: a small one for every set in a bucket, a fine one for pairs.
 CELLS = 128
-FINE_CELLS = 2048
+FINE_CELLS = 1024
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,6 @@ from streamhealth.llm.meetings import PACKED, SHARED, meet, pack
 from streamhealth.llm.shingles import mixed, shingle_sets
 from streamhealth.llm.signatures import CELLS, FINE_CELLS, Scheme, apart, outline
 from streamhealth.llm.storage import kept, stored
-from streamhealth.llm.texts import blocks
 
 # Texts handled together, and classes that a task remembers having seen.
 BLOCK = 128
@@ -53,6 +52,12 @@ def _binaries(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
+def _cells(column: pa.Array, cells: int) -> np.ndarray:
+    """Outlines as rows of numbers, read where they lie."""
+    data = np.frombuffer(column.buffers()[2], np.uint8)
+    return data[column.offset * cells : (column.offset + len(column)) * cells].reshape(-1, cells)
+
+
 def read_classes(docs: DataFrame, width: int) -> DataFrame:
     """``id, n_shingles, node, outline`` of every document (``id, text``); ``node`` is null without shingles."""
 
@@ -139,7 +144,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
         if not batch.num_rows:
             continue
         bucket, node, size, group = (batch.column(i).to_numpy() for i in range(4))
-        cells = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, CELLS)
+        cells = _cells(batch.column(4), CELLS)
         edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
         for start, stop in zip(edges, edges[1:]):
             if held and bucket[start] != current:
@@ -179,7 +184,7 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, elements, starts in _sets(batches, width):
-            sets = pa.array([elements[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+            sets = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(elements.view(np.int64)))
             fine = _binaries(outline(elements, starts, FINE_CELLS))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(class_keys(elements, starts)), pa.array(np.diff(starts)), fine, sets],
@@ -189,23 +194,13 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8) for c in ("one", "other"))
-                least = apart(x.reshape(-1, FINE_CELLS), y.reshape(-1, FINE_CELLS))
+                least = apart(*(_cells(part.column(c), FINE_CELLS) for c in ("one", "other")))
                 able = least * (100 + percent) <= part.column("both").to_numpy() * (100 - percent)
                 yield part.select(["a", "b"]).filter(pa.array(able))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, other))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = small_side(kept(speakers.join(wanted, "node").select("id").distinct()))
-    found = docs.join(ids, "id").mapInArrow(sets_of, "node bigint, size bigint, fine binary, elements binary")
+    found = docs.join(ids, "id").mapInArrow(sets_of, "node bigint, size bigint, fine binary, elements array<bigint>")
     sets = stored(found, "sets")
     # Ids that name several texts can bring a class twice.
     sets = sets.join(small_side(wanted), "node", "left_semi")
@@ -217,7 +212,8 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other", both)
 
     likely = kept(attached(pairs, "fine").mapInArrow(screen, "a bigint, b bigint").distinct())
-    return attached(likely, "elements").mapInArrow(compare, "a bigint, b bigint").distinct()
+    common = F.size(F.array_intersect("one", "other"))
+    return attached(likely, "elements").where(100 * common >= percent * (F.col("both") - common)).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame, id: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
