@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamhealth.llm import language, mixing, quality, queries, similar_sets, tokens
 from streamhealth.llm.storage import stored
+from streamhealth.llm.texts import small_batches
 from streamhealth.sources.tables import read_table
 
 
@@ -41,10 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     ranks = tokens.read_ranks(queries.default_rank_file())
-    ids = docs.select("doc_id", "source", "text", tokens.token_ids(F.col("text"), ranks).alias("ids"))
-    decoded = tokens.token_bytes(F.col("ids"), ranks)
-    same = decoded == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("exact"))
+    small_batches(spark)
+    both = docs.select("doc_id", "source", "text", tokens.round_trip(F.col("text"), ranks).alias("both"))
+    same = F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    n_tokens = (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens")
+    return both.select("doc_id", "source", n_tokens, "both.ids", same.alias("exact"))
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from streamhealth.llm.samples import labelled_sample
-from streamhealth.llm.texts import ByteNgrams, blocks, unit_rows
+from streamhealth.llm.texts import ByteNgrams, blocks, small_batches, unit_rows
 
 # Training documents of each language.
 EXAMPLES_PER_LANGUAGE = 600
@@ -115,6 +115,7 @@ def fit_languages(known: DataFrame, examples_per_language: int = EXAMPLES_PER_LA
     At most ``examples_per_language`` texts of each language are used, chosen by a hash.
     Raises ValueError when no row is left to learn from.
     """
+    small_batches(known.sparkSession)
     ngrams = ByteNgrams(fold_case=True)
     languages = known.select("id", F.col("lang").alias("label"))
     chosen = labelled_sample(known.select("id", "text"), languages, examples_per_language)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from streamhealth.llm.samples import labelled_sample
-from streamhealth.llm.texts import ByteNgrams, blocks, slot_document_counts, unit_rows
+from streamhealth.llm.texts import ByteNgrams, blocks, small_batches, slot_document_counts, unit_rows
 
 # Labelled documents of each label that the vote may use, latent dimensions, and voters.
 EXAMPLES_PER_LABEL = 2000
@@ -96,6 +96,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples_per_label: int = EX
     Slot weights come from all documents; the voters are a bounded sample of the
     labelled ones. Without any labelled document every score is 0.5.
     """
+    small_batches(docs.sparkSession)
     ngrams = ByteNgrams()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamhealth.llm import kmeans_tree, language, metric_tree, mixing, quality, shards
 from streamhealth.llm import similar_sets, tokens, toxicity, warc
 from streamhealth.llm.storage import new_path
+from streamhealth.llm.texts import small_batches
 from streamhealth.llm.vectors import usable
 from streamhealth.sources.tables import read_table
 
@@ -91,8 +92,8 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
     """
     docs = _documents(spark, data_dir)
     ranks = tokens.read_ranks(rank_file or default_rank_file())
-    ids = docs.select("doc_id", tokens.token_ids(F.col("text"), ranks).alias("ids"))
-    both = ids.withColumn("decoded", tokens.token_bytes(F.col("ids"), ranks))
+    small_batches(spark)
+    both = docs.select("doc_id", tokens.round_trip(F.col("text"), ranks).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -22,6 +22,7 @@ from streamhealth.llm.meetings import PACKED, SHARED, meet, pack
 from streamhealth.llm.shingles import mixed, shingle_sets
 from streamhealth.llm.signatures import CELLS, FINE_CELLS, Scheme, apart, outline
 from streamhealth.llm.storage import kept, stored
+from streamhealth.llm.texts import small_batches
 
 # Texts handled together, and classes that a task remembers having seen.
 BLOCK = 128
@@ -226,6 +227,7 @@ def similar_documents(docs: DataFrame, id: str, text: str, width: int = 5, perce
     document without words has no set and links with nothing; rows that repeat
     an id each get a row.
     """
+    small_batches(docs.sparkSession)
     source = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     classes = stored(read_classes(source, width), "classes")
     nodes = classes.where("node is not null").groupBy("node").agg(

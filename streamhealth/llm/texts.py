@@ -6,12 +6,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts handled together, and byte positions looked at together; both bound a task's memory.
 BLOCK_TEXTS = 256
 SLICE_BYTES = 1 << 20
+# How much Spark hands to Python at once, where the session does not say.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Keep batches of texts small for the rest of the session, unless it sets its own limits.
+
+    Spark's own limits let each task hold several copies of 64 MB.
+    """
+    for name, limit in BATCH_LIMITS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, limit)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

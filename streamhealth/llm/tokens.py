@@ -43,9 +43,18 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """Ids of a whole text, the same as one call of the library on all of it."""
-    return [i for piece in pieces(text) for i in encoding.encode_ordinary(piece)]
+def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """Packed ids of a whole text, the same as one call of the library on all of it."""
+    return b"".join(
+        encoding.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes() for piece in pieces(text)
+    )
+
+
+def decode(encoding: tiktoken.Encoding, packed: bytes) -> bytes:
+    """The raw bytes that packed ids stand for."""
+    ids = np.frombuffer(packed, "<u4")
+    parts = (ids[start : start + PIECE_CHARS] for start in range(0, len(ids), PIECE_CHARS))
+    return b"".join(encoding.decode_bytes(part.tolist()) for part in parts)
 
 
 def local_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -58,8 +67,7 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = local_encoding(ranks)
         for texts in batches:
-            packed = [np.array(encode(encoding, t.as_py() or ""), "<u4").tobytes() for t in texts]
-            yield pa.array(packed, pa.binary())
+            yield pa.array([encode(encoding, t.as_py() or "") for t in texts], pa.binary())
 
     return arrow_udf(run, "binary")(text)
 
@@ -70,7 +78,23 @@ def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = local_encoding(ranks)
         for packed in batches:
-            found = [None if p is None else np.frombuffer(p, "<u4").tolist() for p in packed.to_pylist()]
-            yield pa.array([None if f is None else encoding.decode_bytes(f) for f in found], pa.binary())
+            found = (p.as_py() for p in packed)
+            yield pa.array([None if p is None else decode(encoding, p) for p in found], pa.binary())
 
     return arrow_udf(run, "binary")(ids)
+
+
+def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
+    """Struct of ``ids`` as from ``token_ids`` and ``decoded`` as from ``token_bytes`` on them.
+
+    One Python worker does both, where the two columns after each other take two.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = local_encoding(ranks)
+        for texts in batches:
+            ids = [encode(encoding, t.as_py() or "") for t in texts]
+            decoded = [decode(encoding, packed) for packed in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return arrow_udf(run, "ids binary, decoded binary")(text)

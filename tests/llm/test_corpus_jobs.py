@@ -107,6 +107,8 @@ def test_tokens_of_pieces_equal_those_of_the_whole(spark):
     docs = _documents(spark).withColumn("ids", tokens.token_ids(F.col("text"), ranks))
     back = docs.select("text", tokens.token_bytes(F.col("ids"), ranks).alias("decoded")).collect()
     assert all(bytes(r.decoded).decode() == (r.text or "") for r in back)
+    both = docs.select("ids", tokens.round_trip(F.col("text"), ranks).alias("both"), "text").collect()
+    assert all(r.both.ids == r.ids and bytes(r.both.decoded).decode() == (r.text or "") for r in both)
 
 
 def test_vector_searches_match_brute_force(spark):
