@@ -3,56 +3,60 @@
 Each source is cut into blocks of equal bytes. A source of weight w owes its
 j-th block a time slot between the release j / w and the deadline (j + 1) / w;
 in every slot the released block with the earliest deadline goes next. So at
-any time each source is less than one block away from its share. Weights are
-fractions of a common period, after which the schedule repeats: one period is
-planned once, and every block finds its slot from it.
+any time each source is less than one block away from its share. Releases and
+deadlines come from the weights as given, in whole numbers, so no rounding
+adds up however long the mix is.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 BLOCK_BYTES = 1 << 16
-PERIOD = 1000
+# Blocks of a source whose slots travel in one row.
+STRETCH = 1000
 # Without given weights, a source weighs its bytes to this power: large ones count for less.
 TEMPER = 0.7
 
 
-def whole_shares(weights: dict, period: int = PERIOD) -> dict:
-    """Slots of each source in a period, at least one each, by largest remainders."""
-    if any(w <= 0 for w in weights.values()):
-        raise ValueError("weights must be above zero")
-    period = max(period, 2 * len(weights))
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: max(w / total * period - 1, 0) for s, w in weights.items()}
-    scale = spare / sum(exact.values()) if sum(exact.values()) else 0
-    shares = {s: 1 + int(x * scale) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (-(exact[s] * scale % 1), str(s)))
-    for s in by_rest[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
+def plan_slots(weights: dict, blocks: dict[object, int]) -> dict[object, array]:
+    """The slot of every block of each source, earliest deadline first.
 
-def plan_period(shares: dict) -> dict[object, list[int]]:
-    """The slots of each source's blocks within one period, earliest deadline first."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), str(s), s, 0) for s, n in shares.items()]
-    heapq.heapify(waiting)
+    ``blocks`` has the number of blocks of each source. When a source has ended,
+    its slots stay empty or go to blocks of others that are already released.
+    """
+    if any(weights[s] <= 0 for s in blocks):
+        raise ValueError("weights must be above zero")
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    sources = sorted(blocks, key=lambda s: (s is None, str(s)))
+    owed = [int(exact[s] * unit) for s in sources]
+    total = sum(owed)
+    slots = [array("q") for _ in sources]
+    waiting = [(0, -(-total // n), i) for i, n in enumerate(owed)]
     ready: list = []
-    slots: dict = {s: [] for s in shares}
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, deadline, name, source, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, name, source, j))
-        _, name, source, j = heapq.heappop(ready)
-        slots[source].append(slot)
-        n, j = shares[source], j + 1
-        if j < n:
-            heapq.heappush(waiting, (j * period // n, -(-(j + 1) * period // n), name, source, j))
-    return slots
+            _, deadline, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, i))
+        _, i = heapq.heappop(ready)
+        slots[i].append(slot)
+        slot += 1
+        j, n = len(slots[i]), owed[i]
+        if j < blocks[sources[i]]:
+            heapq.heappush(waiting, (j * total // n, -(-(j + 1) * total // n), i))
+    return dict(zip(sources, slots))
 
 
 def mix(
@@ -71,7 +75,7 @@ def mix(
     schedule) and ``start`` (bytes of the source before this row). Ordering by
     slot and start gives the mix. A null source is a source of its own; a
     source that ends early leaves its slots to the others. ``weights`` must
-    name every source; the driver holds one weight for each.
+    name every source; the driver plans one number for each block.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
@@ -91,8 +95,7 @@ def mix(
     lanes = sizes.groupBy("source", "lane").agg(F.sum("size").alias("bytes"))
     totals = {r["source"]: r["bytes"] for r in lanes.groupBy("source").agg(F.sum("bytes").alias("bytes")).collect()}
     chosen = {s: weights[s] if weights else b**TEMPER for s, b in totals.items()}
-    slots = plan_period(whole_shares(chosen)) if chosen else {}
-    period = sum(map(len, slots.values()))
+    slots = plan_slots(chosen, {s: -(-b // block_bytes) for s, b in totals.items()})
 
     before = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = lanes.select("source", "lane", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("before"))
@@ -104,10 +107,20 @@ def mix(
     )
     rows = rows.withColumn("start", F.col("before") + F.col("inside"))
     rows = rows.withColumn("block", F.floor(F.col("start") / block_bytes).cast("long"))
-    schema = f"planned {docs.schema[source].dataType.simpleString()}, slots array<int>"
-    plan = docs.sparkSession.createDataFrame(list(slots.items()), schema)
-    # One row for each source.
-    rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
-    turn = F.floor(F.col("block") / F.size("slots")) * period
-    slot = turn + F.element_at("slots", (F.col("block") % F.size("slots") + 1).cast("int"))
-    return rows.select("carried.*", "source", "block", slot.cast("long").alias("slot"), "start")
+    stretches = [(s, k, x[k : k + STRETCH]) for s, x in slots.items() for k in range(0, len(x), STRETCH)]
+    kind = docs.schema[source].dataType
+    planned = pa.table(
+        {
+            "planned": pa.array([s for s, _, _ in stretches], to_arrow_type(kind)),
+            "stretch": pa.array([k // STRETCH for _, k, _ in stretches], pa.int64()),
+            "slots": pa.array([x for _, _, x in stretches], pa.list_(pa.int64())),
+        }
+    )
+    plan = docs.sparkSession.createDataFrame(planned)
+    # Eight bytes for each block.
+    rows = rows.join(
+        F.broadcast(plan),
+        F.col("source").eqNullSafe(F.col("planned")) & (F.floor(F.col("block") / STRETCH) == F.col("stretch")),
+    )
+    slot = F.element_at("slots", (F.col("block") % STRETCH + 1).cast("int"))
+    return rows.select("carried.*", "source", "block", slot.alias("slot"), "start")

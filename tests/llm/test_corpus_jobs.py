@@ -73,15 +73,26 @@ def test_shards_hold_every_row_at_gapless_slots(spark):
 
 
 def test_mix_stays_within_one_block_of_its_weights(spark):
-    shares = mixing.whole_shares({"a": 0.5, "b": 0.3, None: 0.2})
-    period = sum(shares.values())
-    for source, slots in mixing.plan_period(shares).items():
-        for slot in range(period):
-            done = sum(s <= slot for s in slots)
-            assert abs(done - (slot + 1) * shares[source] / period) < 1
+    for weights in (
+        {"a": 0.5, "b": 0.3, None: 0.2},
+        {"a": 1, "b": 1, None: 1},
+        {"a": 0.7, "b": 0.29999, None: 0.00001},
+    ):
+        length = 20_000
+        plan = mixing.plan_slots(weights, {s: int(w / sum(weights.values()) * length) + 1 for s, w in weights.items()})
+        for source, slots in plan.items():
+            done = np.searchsorted(slots, np.arange(length), side="right")
+            due = np.arange(1, length + 1) * weights[source] / sum(weights.values())
+            assert np.abs(done - due).max() < 1
+        assert len({slot for slots in plan.values() for slot in slots}) == sum(map(len, plan.values()))
     docs = _documents(spark)
     mixed = mixing.mix(docs, "doc_id", "text", "source", block_bytes=64).collect()
     assert len(mixed) == docs.count()
+    ends: dict = {}
+    for r in mixed:
+        ends[r.source] = max(ends.get(r.source, 0), r.start + len((r.record.text or "").encode()) + 1)
+    plan = mixing.plan_slots({s: n**mixing.TEMPER for s, n in ends.items()}, {s: -(-n // 64) for s, n in ends.items()})
+    assert all(r.slot == plan[r.source][r.block] and r.block == r.start // 64 for r in mixed)
     assert mixing.mix(docs.limit(0), "doc_id", "text", "source").count() == 0
 
 
