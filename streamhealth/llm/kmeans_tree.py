@@ -73,12 +73,16 @@ class KMeansTree:
             waiting += [(child, at[home == i]) for i, child in enumerate(node.children) if (home == i).any()]
         return out
 
-    def visits(self, query: np.ndarray, limit: int) -> list[int]:
-        """The first ``limit`` leaves, most promising branch first."""
+    def visits(self, query: np.ndarray, limit: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``limit`` leaves, most promising branch first, and more until they hold ``least`` vectors.
+
+        ``sizes`` has the number of vectors of each leaf that is not empty.
+        """
         found: list[int] = []
+        held = 0
         waiting: list = [(0.0, 0, self.root)]
         ticket = 0
-        while waiting and len(found) < limit:
+        while waiting and (len(found) < limit or held < least):
             _, _, node = heapq.heappop(waiting)
             while not isinstance(node, int):
                 promise = node.centres @ query
@@ -89,6 +93,7 @@ class KMeansTree:
                         heapq.heappush(waiting, (-float(promise[i]), ticket, child))
                 node = node.children[best]
             found.append(node)
+            held += sizes.get(node, 0) if sizes else 0
         return found
 
 
@@ -109,7 +114,7 @@ def approximate_top(vectors: DataFrame, queries: DataFrame, k: int, recall: floa
     Both tables have ``id`` and ``vector`` (doubles); a row never finds its own id. The
     tree is fitted on a bounded sample and holds every vector. Visits are
     widened until calibration queries find ``recall`` of their true neighbours, and
-    at least as many leaves as hold ``k`` vectors.
+    each query goes on until its leaves hold ``k`` vectors besides itself.
     """
     dims = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     _, sample = sampled(vectors, SAMPLE_ROWS, dims)
@@ -122,12 +127,13 @@ def approximate_top(vectors: DataFrame, queries: DataFrame, k: int, recall: floa
 
     placed = vectors.select("id", "vector").mapInArrow(with_leaf, "id bigint, vector array<double>, cell int")
     placed = stored(placed, "leaves")
-    width = _calibrated_width(tree, placed, queries, k, dims, recall)
+    sizes = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
+    width = _calibrated_width(tree, placed, sizes, queries, k, dims, recall)
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = matrix(batch.column("vector"), dims)
-            leaves = [tree.visits(row, width) for row in rows]
+            leaves = [tree.visits(row, width, sizes, k + 1) for row in rows]
             asked = batch.take(pa.array(np.repeat(np.arange(len(rows)), [len(x) for x in leaves])))
             cells = pa.array([leaf for found in leaves for leaf in found], pa.int32())
             floors = pa.array(np.zeros(len(cells)))
@@ -142,7 +148,9 @@ def approximate_top(vectors: DataFrame, queries: DataFrame, k: int, recall: floa
     return nearest(placed, asked, k, search, dims, "double")
 
 
-def _calibrated_width(tree: KMeansTree, placed: DataFrame, queries: DataFrame, k: int, dims: int, recall: float) -> int:
+def _calibrated_width(
+    tree: KMeansTree, placed: DataFrame, sizes: dict[int, int], queries: DataFrame, k: int, dims: int, recall: float
+) -> int:
     """How many leaves to visit, from queries that are answered exactly over all vectors."""
     query_ids, asked = sampled(queries, CALIBRATION_QUERIES, dims)
     if not len(query_ids):
@@ -163,7 +171,6 @@ def _calibrated_width(tree: KMeansTree, placed: DataFrame, queries: DataFrame, k
     order = Window.partitionBy("query").orderBy(F.desc("score"))
     found = placed.mapInArrow(truth, "query bigint, cell int, score double")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).collect()
-    sizes = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
     places, enough = [], 1
     order_of = [{leaf: i + 1 for i, leaf in enumerate(tree.visits(q, tree.leaves))} for q in asked]
     for visits in order_of:

@@ -145,6 +145,15 @@ def test_vector_searches_match_brute_force(spark):
     assert kmeans_tree.approximate_top(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_queries_in_small_leaves_find_enough_vectors(spark, monkeypatch):
+    rows = np.random.default_rng(6).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id bigint, vector array<double>")
+    # One leaf is enough for the calibration queries, but holds fewer than 20 vectors for others.
+    monkeypatch.setattr(kmeans_tree, "_calibrated_width", lambda *_: 1)
+    found = kmeans_tree.approximate_top(table, table, 20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 600
+
+
 def test_classifiers_on_texts_they_have_not_seen(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumnRenamed("doc_id", "id")
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").withColumnRenamed("doc_id", "id")
