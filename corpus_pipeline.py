@@ -34,19 +34,22 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order in which every stretch follows the sources' target weights."""
+    """All documents with their place in a mix in which every stretch follows the sources' target weights.
+
+    Files are read back in any order: ``slot`` and ``start`` are what holds the mix.
+    """
     placed = mixing.mix(docs, "doc_id", "text", "source")
-    return placed.orderBy("slot", "start").select("record.*")
+    return placed.orderBy("slot", "start").select("record.*", "slot", "start")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to exactly its text."""
+    """Token ids of every document, whether they decode to exactly its text, and its place in the mix."""
     ranks = tokens.read_ranks(queries.default_rank_file())
     small_batches(spark)
-    both = docs.select("doc_id", "source", "text", tokens.round_trip(F.col("text"), ranks).alias("both"))
+    both = docs.select("doc_id", "source", "slot", "start", "text", tokens.round_trip(F.col("text"), ranks).alias("both"))
     same = F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens")
-    return both.select("doc_id", "source", n_tokens, "both.ids", same.alias("exact"))
+    return both.select("doc_id", "source", "slot", "start", n_tokens, "both.ids", same.alias("exact"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamhealth.llm import kmeans_tree, language, metric_tree, mixing, quality, shards
 from streamhealth.llm import similar_sets, tokens, toxicity, warc
 
@@ -96,6 +97,16 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
     assert mixing.mix(docs.limit(0), "doc_id", "text", "source").count() == 0
 
 
+def test_token_ids_keep_the_order_of_the_mix(spark):
+    docs = _documents(spark)
+    mixed = mixing.mix(docs, "doc_id", "text", "source").orderBy("slot", "start").collect()
+    # Read back in another order, as files are.
+    placed = corpus_pipeline.mix_sources(spark, docs, "").orderBy(F.desc("text"))
+    encoded = corpus_pipeline.encode(spark, placed, "").orderBy("slot", "start").collect()
+    assert [(r.slot, r.start, r.source) for r in encoded] == [(r.slot, r.start, r.source) for r in mixed]
+    assert [r.doc_id for r in encoded] == [r.record.doc_id for r in mixed]
+
+
 def test_archive_gives_back_every_payload(spark, scratch_dir):
     tricky = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     html = [None, "", tricky, "é" * 500, "é" * 500, "plain", "long" * 1000]
