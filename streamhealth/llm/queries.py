@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamhealth.llm import kmeans_tree, language, metric_tree, mixing, quality, shards
-from streamhealth.llm import similar_sets, tokens, toxicity, warc
+from streamhealth.llm import packing, similar_sets, tokens, toxicity, warc
 from streamhealth.llm.storage import new_path
 from streamhealth.llm.texts import small_batches
 from streamhealth.llm.vectors import usable
@@ -102,6 +102,24 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
     )
 
 
+def packed_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """All documents in training sequences of 1024 tokens, as pieces with a checksum of their token ids.
+
+    ``rank_file`` is a path on the machine that starts the job.
+    """
+    ranks = tokens.read_ranks(rank_file or default_rank_file())
+    pieces = packing.pack_documents(_documents(spark, data_dir), "doc_id", "text", ranks)
+    return pieces.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / packing.ID_BYTES).cast("long").alias("length"),
+        F.crc32("ids").cast("long").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of sixteen shards of nearly equal bytes."""
     docs = _documents(spark, data_dir)
