@@ -16,7 +16,7 @@ thresholds for the next.
 from __future__ import annotations
 
 from collections import OrderedDict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -161,19 +161,24 @@ def _fill(rows: DataFrame, asked: DataFrame, k: int, same: bool, dims: int) -> D
     """
     # Anchors that look for their own label need not meet the pages of others.
     group = F.col("label") if same else F.lit(0)
-    counts = rows.groupBy(group.alias("group")).agg(F.ceil(F.count("*") / PAGE_ROWS).cast("int").alias("pages"))
-    dealt = rows.withColumn("group", group).join(counts, "group")
-    page = F.pmod(F.xxhash64("id"), F.col("pages")).alias("page")
+    rows, asked = rows.withColumn("group", group), asked.withColumn("group", group)
+
+    def parts(table: DataFrame, size: int, name: str) -> Callable[[DataFrame], DataFrame]:
+        """What adds, as column ``name``, in how many parts of about ``size`` rows each group of ``table`` lies."""
+        if same:
+            counts = table.groupBy("group").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+            return lambda other: other.join(counts, "group")
+        everything = max(1, -(-table.count() // size))
+        return lambda other: other.withColumn(name, F.lit(everything))
+
+    with_pages, with_blocks = parts(rows, PAGE_ROWS, "pages"), parts(asked, BLOCK_ROWS, "blocks")
+    page, block = (F.pmod(F.xxhash64("id"), F.col(n)).alias(n[:-1]) for n in ("pages", "blocks"))
     held = F.collect_list(F.struct("id", "label", "vector")).alias("rows")
-    pages = dealt.groupBy("group", page).agg(held).withColumn("shelf", F.floor(F.col("page") / SHELF_PAGES))
-
-    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")
-    sizes = asked.groupBy(group.alias("group")).agg(blocks)
+    pages = with_pages(rows).groupBy("group", page).agg(held).withColumn("shelf", F.floor(F.col("page") / SHELF_PAGES))
     lists = F.collect_list(F.struct("id", "label", "vector", "windows")).alias("anchors")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    anchors = asked.withColumn("group", group).join(sizes, "group").groupBy("group", block).agg(lists)
+    anchors = with_blocks(asked).groupBy("group", block).agg(lists)
     shelves = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("pages") - 1) / SHELF_PAGES)))
-    visits = anchors.join(counts, "group").withColumn("shelf", shelves)
+    visits = with_pages(anchors).withColumn("shelf", shelves)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes: OrderedDict[tuple, Index] = OrderedDict()
