@@ -84,6 +84,11 @@ def epoch_micros(ts: Column) -> Column:
     return minutes * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("bigint")
 
 
+def bucket_index(start: Column) -> Column:
+    """Number of a 15-minute bucket since 1970, so that neighbours differ by one."""
+    return (epoch_micros(start) / F.lit(BUCKET_MINUTES * 60_000_000)).cast("bigint")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative when ``end`` is earlier."""
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(60_000_000.0)

@@ -126,8 +126,8 @@ def with_file_hour(df, source_col: str = "source_file", out_col: str = "file_hou
     return stamped.withColumn(out_col, stamp_hour("_file_stamp")).drop("_file_stamp")
 
 
-def first_calendar_date(name: Column | str, trailing_underscore: bool) -> Column:
-    """The first ``yyyy_MM_dd`` substring of a name that is a real calendar date.
+def calendar_dates(name: Column | str, trailing_underscore: bool) -> Column:
+    """All ``yyyy_MM_dd`` substrings of a name that are real calendar dates, in order.
 
     Every starting position is a candidate (matches may overlap), so a digit
     run such as ``12026_03_17`` still yields 2026-03-17. With
@@ -139,4 +139,9 @@ def first_calendar_date(name: Column | str, trailing_underscore: bool) -> Column
     dates = F.transform(
         candidates, lambda s: F.try_to_date(F.substring(s, 1, 10), "yyyy_MM_dd")
     )
-    return F.get(F.filter(dates, lambda d: d.isNotNull()), 0)
+    return F.filter(dates, lambda d: d.isNotNull())
+
+
+def first_calendar_date(name: Column | str, trailing_underscore: bool) -> Column:
+    """The first of a name's ``calendar_dates``, or null."""
+    return F.get(calendar_dates(name, trailing_underscore), 0)

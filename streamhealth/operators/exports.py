@@ -7,10 +7,11 @@ after their hour delay the facts; hours without any file are gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.functions.keys import minutes_between, whole_minutes_between
+from streamhealth.functions.metrics import percent_of, ratio_percent
 from streamhealth.functions.parse import (
     file_hour,
     rio_clock_time,
@@ -212,3 +213,23 @@ def missing_hours(files: DataFrame, span_start=None, span_end=None) -> DataFrame
         "family", "component", F.col("file_hour").alias("hour_start")
     ).where(F.col("hour_start").isNotNull()).dropDuplicates()
     return expected.join(delivered, ["family", "component", "hour_start"], "left_anti")
+
+
+def counter_meaning(samples: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Samples per component and day whose percentage fits errors, or successes, in ``success_count``.
+
+    ``samples`` are flagged linear samples. A row fits a reading if the
+    exporter's percentage differs by less than ``tolerance`` from the one the
+    counts give; it can fit both or neither.
+    """
+    compared = F.col("ok") & (F.col("tot") != 0) & F.col("pct").isNotNull()
+
+    def fits(percent: Column) -> Column:
+        return F.count_if(compared & (F.abs(percent - F.col("pct")) < F.lit(tolerance)))
+
+    counted = samples.groupBy("component", "DATE_KEY").agg(
+        F.count_if(compared).alias("compared_rows"),
+        fits(ratio_percent("tot", "err")).alias("error_matches"),
+        fits(percent_of("err", "tot")).alias("success_matches"),
+    )
+    return counted.where("compared_rows > 0")

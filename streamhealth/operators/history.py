@@ -8,6 +8,8 @@ more than one export.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,7 @@ UPSERT_KEY = (
     "HOST",
     "VERSION",
 )
+FACT_KEY = "fact_key"
 TEXT_COLUMNS = ("STREAM_NAME", "FACILITY", "REGION", "HOST", "VERSION")
 
 
@@ -163,6 +166,30 @@ def component_daily_from_history(history: DataFrame) -> DataFrame:
     )
 
 
+def with_fact_key(facts: DataFrame) -> DataFrame:
+    """Add ``fact_key``, a number for the key by which new facts replace old ones."""
+    return facts.withColumn(FACT_KEY, F.xxhash64(*UPSERT_KEY))
+
+
+def upsert_by_key(stored: DataFrame, new_facts: DataFrame, buckets: int) -> DataFrame:
+    """``upsert_facts`` for a table that is stored in ``buckets`` by its ``fact_key``.
+
+    The join is on that column alone, so stored rows stay in their buckets and
+    only new facts are shuffled. Keys that share a number are told apart
+    afterwards, column by column and null-safely.
+    """
+    new = with_fact_key(new_facts.select(*FACT_TABLE_COLUMNS)).repartition(buckets, FACT_KEY)
+    replaced = new.groupBy(FACT_KEY).agg(F.collect_list(F.struct(*UPSERT_KEY)).alias("_replaced"))
+
+    def same_key(key: Column) -> Column:
+        return functools.reduce(lambda a, b: a & b, [key[c].eqNullSafe(F.col(c)) for c in UPSERT_KEY])
+
+    joined = stored.join(replaced.hint("merge"), FACT_KEY, "left")
+    stays = ~F.coalesce(F.exists("_replaced", same_key), F.lit(False))
+    columns = [*FACT_TABLE_COLUMNS, FACT_KEY]
+    return joined.where(stays).select(*columns).unionByName(new.select(*columns))
+
+
 def upsert_facts(history: DataFrame, new_facts: DataFrame, split_by_day: bool = False) -> DataFrame:
     """Old rows whose key has no new fact, plus every new fact once.
 

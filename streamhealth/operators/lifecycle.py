@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.functions.keys import date_key, epoch_ms_keys, minutes_between
-from streamhealth.functions.parse import first_calendar_date, utc_sample_time
+from streamhealth.functions.parse import calendar_dates, first_calendar_date, utc_sample_time
 
 DONE = "done"
 # Days an archived export is kept before it expires.
@@ -107,17 +107,18 @@ def expired_archive(
     """Archived exports of ``folder`` whose name dates them ``days`` before the run.
 
     By default only the day exactly ``days`` before ``as_of`` is selected, so a
-    missed day is never caught up; ``catch_up`` also selects every older day,
-    taking the first real ``yyyy_MM_dd_`` date in the name. Nothing is deleted
-    here: the result lists what may be removed.
+    missed day is never caught up; ``catch_up`` also selects every older day.
+    Any real ``yyyy_MM_dd_`` date in the name that is due is enough, whatever
+    other dates stand beside it. Nothing is deleted here: the result lists what
+    may be removed.
     """
     cutoff = run_date(as_of) - dt.timedelta(days=days)
     path = F.col("path")
     name = _file_name(path)
     inside = in_archive_folder(path, folder)
     if catch_up:
-        named = first_calendar_date(name, trailing_underscore=True)
-        keep = inside & (named <= F.lit(cutoff))
+        due = F.exists(calendar_dates(name, trailing_underscore=True), lambda day: day <= F.lit(cutoff))
+        keep = inside & due
     else:
         keep = inside & name.contains(cutoff.strftime("%Y_%m_%d_"))
     return archive.where(keep).select("path")

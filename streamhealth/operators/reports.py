@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.functions.keys import BUCKET_MINUTES, bucket_start, epoch_micros
+from streamhealth.functions.keys import BUCKET_MINUTES, bucket_index, bucket_start, epoch_micros
 from streamhealth.functions.metrics import percent_of, ratio_percent, share_of
 from streamhealth.functions.parse import utc_sample_instant
 
@@ -40,7 +40,8 @@ def usable_groups(df: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:
     return out.where(F.col("_usable") > 0).drop("_usable")
 
 
-def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
+def usable_sums(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Errors and observations of usable samples per ``keys``."""
     return usable_groups(
         df,
         keys,
@@ -51,7 +52,7 @@ def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def availability_by(samples: DataFrame, keys: list[str]) -> DataFrame:
     """Summed counts of usable samples and availability per ``keys``."""
-    return _sums(samples, keys).withColumn(
+    return usable_sums(samples, keys).withColumn(
         "availability", ratio_percent("TOTAL_COUNT", "ERROR_COUNT")
     )
 
@@ -62,7 +63,7 @@ def availability_with_streams(samples: DataFrame, keys: list[str]) -> DataFrame:
     The distinct count is taken in two aggregation levels (per stream, then per
     key) so both levels combine rows on the map side.
     """
-    per_stream = _sums(samples, keys + ["STREAM_ID"])
+    per_stream = usable_sums(samples, keys + ["STREAM_ID"])
     out = per_stream.groupBy(*keys).agg(
         F.count("STREAM_ID").alias("streams"),
         F.try_sum("ERROR_COUNT").alias("ERROR_COUNT"),
@@ -104,15 +105,13 @@ def top_streams_by_errors(daily: DataFrame, k: int = 5) -> DataFrame:
 
 def stream_buckets(samples: DataFrame) -> DataFrame:
     """One row per component, stream and 15-minute bucket over all locations."""
-    per_bucket = _sums(samples, ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"])
+    per_bucket = usable_sums(samples, ["component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY"])
     start = bucket_start()
     return per_bucket.select(
         "component",
         "STREAM_ID",
         start.alias("bucket"),
-        (epoch_micros(start) / F.lit(BUCKET_MINUTES * 60_000_000)).cast("bigint").alias(
-            "bucket_index"
-        ),
+        bucket_index(start).alias("bucket_index"),
         "ERROR_COUNT",
         "TOTAL_COUNT",
     )
@@ -135,14 +134,22 @@ def rio_stream_buckets(samples: DataFrame) -> DataFrame:
         "component",
         "STREAM_ID",
         start.alias("bucket"),
-        (epoch_micros(start) / F.lit(BUCKET_MINUTES * 60_000_000)).cast("bigint").alias(
-            "bucket_index"
-        ),
+        bucket_index(start).alias("bucket_index"),
         "ERROR_COUNT",
         "TOTAL_COUNT",
     )
 
 
+def is_bad(total: Column, errors: Column, threshold: float) -> Column:
+    """Whether there are observations and their availability is below ``threshold``."""
+    return (total > 0) & (ratio_percent(total, errors) < F.lit(threshold))
+
+
+def bad_buckets(buckets: DataFrame, threshold: float) -> DataFrame:
+    """Buckets with observations and an availability below ``threshold``."""
+    return buckets.where(is_bad(F.col("TOTAL_COUNT"), F.col("ERROR_COUNT"), threshold))
+
+
 def outage_runs(buckets: DataFrame, threshold: float = 95.0) -> DataFrame:
     """Maximal runs of consecutive bad buckets per stream.
 
@@ -151,10 +158,7 @@ def outage_runs(buckets: DataFrame, threshold: float = 95.0) -> DataFrame:
     which labels each run (gaps-and-islands), so runs come from one window and
     one aggregation.
     """
-    bad = buckets.where(
-        (F.col("TOTAL_COUNT") > 0)
-        & (ratio_percent("TOTAL_COUNT", "ERROR_COUNT") < F.lit(threshold))
-    )
+    bad = bad_buckets(buckets, threshold)
     w = Window.partitionBy("component", "STREAM_ID").orderBy("bucket_index")
     labelled = bad.withColumn("run_id", F.col("bucket_index") - F.row_number().over(w))
     runs = labelled.groupBy("component", "STREAM_ID", "run_id").agg(

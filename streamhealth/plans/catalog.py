@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from streamhealth.plans import jobs, lifecycle, quality, reports
+from streamhealth.plans import fact_table, incidents, jobs, lifecycle, quality, reports
 
 # Name -> function of (spark, data_dir, **options) returning a DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -71,6 +71,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "archive_volume": lifecycle.archive_volume,
     "epoch_time_keys": lifecycle.epoch_time_keys,
     "raw_partition_retention": lifecycle.raw_partition_retention,
+    "raw_partition_drop": lifecycle.raw_partition_drop,
+    "incremental_load_rejects": lifecycle.incremental_load_rejects,
+    "stream_incidents": incidents.stream_incidents,
+    "outage_host_cause": incidents.outage_host_cause,
+    "stream_silences": incidents.stream_silences,
+    "linear_rio_health": incidents.linear_rio_health,
+    "weekly_availability_trend": incidents.weekly_availability_trend,
+    "fact_history_repair": fact_table.fact_history_repair,
+    "counter_meaning_check": quality.counter_meaning_check,
     "today_filter": lifecycle.today_filter,
     "yesterday_filter": lifecycle.yesterday_filter,
 }

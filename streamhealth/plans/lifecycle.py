@@ -13,6 +13,7 @@ from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
 from streamhealth.plans.jobs import read_linear_export, read_rio_export
 from streamhealth.session import checkpoint_dir
+from streamhealth.sinks.detail_table import DetailTable
 from streamhealth.sinks.writers import overwrite_partitions
 from streamhealth.sources.tables import read_table
 
@@ -115,6 +116,34 @@ def rio_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rio_new_file_facts(read_rio_export(spark, data_dir), read_load_log(spark, data_dir))
 
 
+def incremental_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of newly arrived linear and rio exports that cannot become facts, per file."""
+    log = read_load_log(spark, data_dir)
+    linear = new_file_groups(read_linear_export(spark, data_dir), log, "linear").withColumn("family", F.lit("linear"))
+    missing = {c: F.lit(None).cast("string") for c in ("title", "facility", "group_version")}
+    rios = new_file_groups(read_rio_export(spark, data_dir), log, "rio").withColumns({"family": F.lit("rio"), **missing})
+    columns = [
+        "family",
+        "source_file",
+        "component",
+        "DATE_KEY",
+        "HOUR_KEY",
+        "MINUTE_KEY",
+        F.col("title").alias("STREAM_NAME"),
+        "STREAM_ID",
+        F.col("facility").alias("FACILITY"),
+        F.col("region").alias("REGION"),
+        F.col("host").alias("HOST"),
+        F.col("group_version").alias("VERSION"),
+        "ERROR_COUNT",
+        "input_rows",
+        "reject_reason",
+    ]
+    bad = F.col("reject_reason").isNotNull()
+    rios = rios.withColumnRenamed("cRegion", "region")
+    return linear.where(bad).select(*columns).unionByName(rios.where(bad).select(*columns))
+
+
 def run_incremental_load(
     spark: SparkSession,
     export: DataFrame,
@@ -229,6 +258,24 @@ def raw_partition_retention(
     return lc.expired_partitions(kept, as_of, catch_up=catch_up)
 
 
+def raw_partition_drop(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | str | None = None,
+    catch_up: bool = False,
+    days: int = lc.RETENTION_DAYS,
+) -> DataFrame:
+    """Store the linear detail records by date, delete the expired dates and count what is left.
+
+    Calling this is the request to delete. It writes a table of its own to the
+    catalog and deletes from that one alone; the table stays.
+    """
+    samples = lin.linear_samples(read_linear_export(spark, data_dir))
+    table = DetailTable(lin.linear_raw_kept(lin.linear_raw_records(samples)), "linear_details")
+    table.drop_expired(lc.run_date(as_of) - dt.timedelta(days=days), catch_up)
+    return table.records().groupBy("component", "DATE_KEY").agg(F.count(F.lit(1)).alias("records"))
+
+
 def today_filter(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Linear samples of the run's own UTC day."""
     return lc.on_utc_day(read_linear_export(spark, data_dir), lc.run_date(as_of))

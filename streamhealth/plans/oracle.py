@@ -798,8 +798,139 @@ SELECT DISTINCT 'rio', component, 'rio_' || lower(component) || '_availability_1
 FROM rio_export
 """
 
+_BAD_CTE = """
+bad AS (SELECT * FROM b WHERE t > 0 AND (t - e) / t * 100 < 95.0)"""
+
+STREAM_INCIDENTS_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE, _BUCKETS_CTE, _BAD_CTE)},
+starts AS (
+  SELECT DISTINCT STREAM_ID, bucket AS incident_start FROM bad x
+  WHERE NOT EXISTS (SELECT 1 FROM bad y WHERE y.STREAM_ID = x.STREAM_ID AND y.bucket = x.bucket - INTERVAL 15 MINUTE)
+),
+placed AS (
+  SELECT bad.*, (SELECT max(incident_start) FROM starts s
+                 WHERE s.STREAM_ID = bad.STREAM_ID AND s.incident_start <= bad.bucket) AS incident_start
+  FROM bad
+)
+SELECT STREAM_ID, incident_start, max(bucket) + INTERVAL 15 MINUTE AS incident_end,
+       count(DISTINCT bucket) AS buckets, count(DISTINCT component) AS components,
+       first(component ORDER BY bucket, e DESC, component) AS origin,
+       CAST(sum(e) AS BIGINT) AS ERROR_COUNT, CAST(sum(t) AS BIGINT) AS TOTAL_COUNT
+FROM placed GROUP BY STREAM_ID, incident_start
+"""
+
+OUTAGE_HOST_CAUSE_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE, _BUCKETS_CTE, _BAD_CTE)},
+runs AS (
+  SELECT component, STREAM_ID, min(bucket) AS run_start, max(bucket) AS last_bucket FROM (
+    SELECT *, CAST(epoch(bucket) / 900 AS BIGINT)
+              - row_number() OVER (PARTITION BY component, STREAM_ID ORDER BY bucket) AS grp FROM bad)
+  GROUP BY component, STREAM_ID, grp
+),
+hosts AS (
+  SELECT r.component, r.STREAM_ID, r.run_start, v.host, sum(v.err) AS e, sum(v.tot) AS t
+  FROM runs r JOIN valid v ON v.component = r.component AND v.STREAM_ID = r.STREAM_ID
+    AND v.ts >= r.run_start AND v.ts < r.last_bucket + INTERVAL 15 MINUTE
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (w ORDER BY e DESC, host NULLS LAST) AS rn, count(*) OVER w AS hosts,
+         sum(e) OVER w - e AS re, sum(t) OVER w - t AS rt
+  FROM hosts WINDOW w AS (PARTITION BY component, STREAM_ID, run_start)
+)
+SELECT component, STREAM_ID, run_start, hosts, host, CAST(e AS BIGINT) AS host_error_count,
+       CAST(t AS BIGINT) AS host_total_count, {_ratio('rt', 're')} AS rest_availability,
+       {_ratio('rt', 're')} >= 95.0 AS healthy_without_host
+FROM ranked WHERE rn = 1
+"""
+
+STREAM_SILENCES_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE, _BUCKETS_CTE)},
+live AS (SELECT DISTINCT component, bucket FROM b),
+gaps AS (
+  SELECT component, STREAM_ID, bucket, lead(bucket) OVER (PARTITION BY component, STREAM_ID ORDER BY bucket) AS resumed_at
+  FROM b
+)
+SELECT g.component, g.STREAM_ID, min(l.bucket) AS silence_start, g.resumed_at, count(*) AS missed_buckets
+FROM gaps g JOIN live l ON l.component = g.component AND l.bucket > g.bucket
+  AND (g.resumed_at IS NULL OR l.bucket < g.resumed_at)
+GROUP BY g.component, g.STREAM_ID, g.bucket, g.resumed_at HAVING count(*) >= 4
+"""
+
+LINEAR_RIO_HEALTH_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE, RIO_SAMPLES_SQL)},
+l AS (
+  SELECT STREAM_ID, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket_start, sum(err) AS e, sum(tot) AS t FROM valid GROUP BY ALL
+),
+r AS (
+  SELECT STREAM_ID, time_bucket(INTERVAL 15 MINUTE, clock_utc) AS bucket_start, sum(err) AS e, sum(succ) AS s
+  FROM rio_samples
+  WHERE clock_utc IS NOT NULL AND STREAM_ID IS NOT NULL AND err IS NOT NULL AND succ IS NOT NULL GROUP BY ALL
+)
+SELECT STREAM_ID, bucket_start, CAST(l.e AS BIGINT) AS linear_error_count, CAST(l.t AS BIGINT) AS linear_total_count,
+       {_ratio('l.t', 'l.e')} AS linear_availability, CAST(r.e AS BIGINT) AS rio_error_count,
+       CAST(r.s AS BIGINT) AS rio_success_count,
+       CASE WHEN r.e + r.s <> 0 THEN r.s / (r.e + r.s) * 100 END AS rio_success_rate
+FROM l FULL JOIN r USING (STREAM_ID, bucket_start)
+"""
+
+WEEKLY_AVAILABILITY_TREND_SQL = f"""
+WITH {LINEAR_GROUPS_SQL.strip()},
+facts AS (
+  SELECT component, STREAM_ID, DATE_KEY, ERROR_COUNT, TOTAL_COUNT FROM (SELECT DISTINCT * FROM fact_history)
+  UNION ALL
+  SELECT component, STREAM_ID, DATE_KEY, ERROR_COUNT, TOTAL_COUNT FROM linear_groups WHERE reject_reason IS NULL
+),
+daily AS (
+  SELECT component, STREAM_ID, DATE_KEY, CAST(try_strptime(CAST(DATE_KEY AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+         sum(ERROR_COUNT) AS e, sum(TOTAL_COUNT) AS t
+  FROM facts WHERE DATE_KEY > 9999999 GROUP BY ALL
+),
+weeks AS (
+  SELECT d.component, d.STREAM_ID, d.DATE_KEY, d.e, d.t, sum(w.e) AS we, sum(w.t) AS wt
+  FROM daily d LEFT JOIN daily w ON w.component = d.component AND w.STREAM_ID = d.STREAM_ID
+    AND w.day BETWEEN d.day - 7 AND d.day - 1
+  WHERE d.day IS NOT NULL GROUP BY ALL
+)
+SELECT component, STREAM_ID, DATE_KEY, CAST(e AS BIGINT) AS ERROR_COUNT, CAST(t AS BIGINT) AS TOTAL_COUNT,
+       {_ratio('t', 'e')} AS availability, CAST(we AS BIGINT) AS week_error_count,
+       CAST(wt AS BIGINT) AS week_total_count, {_ratio('wt', 'we')} AS week_availability
+FROM weeks
+"""
+
+COUNTER_MEANING_CHECK_SQL = f"""
+{_with(LINEAR_SAMPLES_SQL, _VALID_LINEAR_CTE)}
+SELECT component, DATE_KEY, count(*) AS compared_rows,
+       count(*) FILTER (abs((tot - err) / tot * 100 - pct) < 0.01) AS error_matches,
+       count(*) FILTER (abs(err / tot * 100 - pct) < 0.01) AS success_matches
+FROM valid WHERE tot <> 0 AND pct IS NOT NULL GROUP BY component, DATE_KEY
+"""
+
+RAW_PARTITION_DROP_SQL = f"""
+WITH kept AS ({LINEAR_RAW_SINK_SQL})
+SELECT component, DATE_KEY, count(*) AS records FROM kept WHERE DATE_KEY <> 20260317 GROUP BY component, DATE_KEY
+"""
+
+FACT_HISTORY_REPAIR_SQL = f"""
+WITH merged AS ({FACT_BUCKET_MERGE_SQL}),
+a AS (SELECT component, DATE_KEY, count(*) AS n, sum(ERROR_COUNT) AS e, sum(TOTAL_COUNT) AS t FROM merged GROUP BY ALL),
+b AS (SELECT component, DATE_KEY, count(*) AS n, sum(ERROR_COUNT) AS e, sum(TOTAL_COUNT) AS t FROM fact_history GROUP BY ALL)
+SELECT component, DATE_KEY, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       CAST(coalesce(b.e, 0) AS BIGINT) AS error_count_before, CAST(coalesce(a.e, 0) AS BIGINT) AS error_count_after,
+       CAST(coalesce(b.t, 0) AS BIGINT) AS total_count_before, CAST(coalesce(a.t, 0) AS BIGINT) AS total_count_after
+FROM b FULL JOIN a USING (component, DATE_KEY)
+"""
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY = {
+    "fact_history_repair": FACT_HISTORY_REPAIR_SQL,
+    "stream_incidents": STREAM_INCIDENTS_SQL,
+    "outage_host_cause": OUTAGE_HOST_CAUSE_SQL,
+    "stream_silences": STREAM_SILENCES_SQL,
+    "linear_rio_health": LINEAR_RIO_HEALTH_SQL,
+    "weekly_availability_trend": WEEKLY_AVAILABILITY_TREND_SQL,
+    "counter_meaning_check": COUNTER_MEANING_CHECK_SQL,
+    "raw_partition_drop": RAW_PARTITION_DROP_SQL,
     "linear_job": LINEAR_JOB_SQL,
     "pillar_job": PILLAR_JOB_SQL,
     "rio_job": RIO_JOB_SQL,

@@ -92,6 +92,11 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.file_audit(_timed_rows(spark, data_dir))
 
 
+def counter_meaning_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``success_count`` holds errors or successes, by the exporter's own percentages."""
+    return ex.counter_meaning(lin.flag_usable(lin.linear_samples(read_linear_export(spark, data_dir))))
+
+
 def _linear_rejects_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return lin.linear_rejects(all_linear_groups(spark, data_dir)).select(
         F.lit("linear").alias("family"), "component", "reject_reason", "input_rows", "DATE_KEY"

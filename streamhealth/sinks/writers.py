@@ -94,19 +94,17 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root:
     ``table`` because nothing it reads is overwritten. The previous version's
     folder is left in place for the storage's retention to remove. Returns the
     new folder.
+
+    A partitioned table lists its partitions apart from its location, so it
+    can't change at once; publish such a table behind a view instead
+    (``sinks.versions``).
     """
     for part in table.split("."):
         table_identifier(part)
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} is partitioned and cannot be replaced in one change")
     version = f"{versions_root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
-    partitions = [
-        c.name for c in spark.catalog.listColumns(table) if getattr(c, "isPartition", False)
-    ]
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.save(version)
+    df.write.mode("errorifexists").format("parquet").save(version)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-    if partitions:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
     return version

@@ -4,12 +4,20 @@ from functools import partial
 
 import pytest
 
-from streamhealth.plans import jobs, lifecycle, oracle, quality, reports
+from streamhealth.plans import fact_table, incidents, jobs, lifecycle, oracle, quality, reports
 from tests.conftest import assert_same_rows
 
 RUN_DATE = "2026-03-20"
 
 JOBS = {
+    "fact_history_repair": fact_table.fact_history_repair,
+    "stream_incidents": incidents.stream_incidents,
+    "outage_host_cause": incidents.outage_host_cause,
+    "stream_silences": incidents.stream_silences,
+    "linear_rio_health": incidents.linear_rio_health,
+    "weekly_availability_trend": incidents.weekly_availability_trend,
+    "counter_meaning_check": quality.counter_meaning_check,
+    "raw_partition_drop": partial(lifecycle.raw_partition_drop, as_of=RUN_DATE),
     "linear_job": jobs.linear_job,
     "pillar_job": jobs.pillar_job,
     "rio_job": jobs.rio_job,
@@ -80,6 +88,22 @@ def test_job_matches_sql(name, spark, mid_dir, duck_mid):
     assert_same_rows(JOBS[name](spark, mid_dir), duck_mid.sql(oracle.BY_QUERY[name]))
 
 
-@pytest.mark.parametrize("name", ["linear_job", "pillar_job", "rio_job", "late_rows", "stream_directory"])
+ODD = [
+    "linear_job",
+    "pillar_job",
+    "rio_job",
+    "late_rows",
+    "stream_directory",
+    "stream_incidents",
+    "outage_host_cause",
+    "stream_silences",
+    "linear_rio_health",
+    "weekly_availability_trend",
+    "counter_meaning_check",
+    "fact_history_repair",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_job_matches_sql_on_odd_tables(name, spark, duck_for_odd, odd_dir):
     assert_same_rows(JOBS[name](spark, odd_dir), duck_for_odd.sql(oracle.BY_QUERY[name]))

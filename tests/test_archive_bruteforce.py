@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from streamhealth.operators.lifecycle import expired_archive
 from streamhealth.plans import lifecycle
 from streamhealth.sources.tables import read_table
 
@@ -38,13 +39,26 @@ def test_catch_up_matches_python(spark, mid_dir):
         want = set()
         for r in listing:
             name = r["path"].rsplit("/", 1)[-1]
-            first = _first_date(name, True)
-            if _inside(r["path"], folder) and first is not None and first <= cutoff:
+            named = re.findall(r"(?=([0-9]{4})_([0-9]{2})_([0-9]{2})_)", name)
+            if _inside(r["path"], folder) and any((_real(*d) or dt.date.max) <= cutoff for d in named):
                 want.add(r["path"])
         got = lifecycle.archive_retention_catch_up(spark, mid_dir, folder, "2026-03-20")
         assert {r[0] for r in got.collect()} == want
 
 
+def test_one_due_date_in_a_name_is_enough(spark):
+    names = {
+        "x_2026_03_25_y_2026_03_10_a.csv": True,
+        "x_2026_03_10_y_2026_03_25_a.csv": True,
+        "x_2026_02_30_y_2026_03_17_a.csv": True,
+        "x_2026_03_25_y_2026_03_18_a.csv": False,
+        "x_2026_03_10.csv": False,
+    }
+    archive = spark.createDataFrame([(f"/linear/archive/{n}",) for n in names], "path string")
+    got = expired_archive(archive, "linear", "2026-03-20", catch_up=True).collect()
+    assert {r.path.rsplit("/", 1)[1] for r in got} == {n for n, due in names.items() if due}
+
+
 def test_daily_retention_matches_python_for_rio(spark, mid_dir):
     listing = read_table(spark, mid_dir, "archive_files").collect()
     want = {
