@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from streamhealth.plans import fact_table, incidents, jobs, lifecycle, quality, reports
+from streamhealth.plans import fact_table, incidents, jobs, lifecycle, period_report, quality, reports
 
 # Name -> function of (spark, data_dir, **options) returning a DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -79,6 +79,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "linear_rio_health": incidents.linear_rio_health,
     "weekly_availability_trend": incidents.weekly_availability_trend,
     "fact_history_repair": fact_table.fact_history_repair,
+    "period_service_report": period_report.period_service_report,
     "counter_meaning_check": quality.counter_meaning_check,
     "today_filter": lifecycle.today_filter,
     "yesterday_filter": lifecycle.yesterday_filter,

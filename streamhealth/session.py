@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans from measured shuffle sizes: it coalesces small
@@ -28,8 +32,13 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; fails clearly if unset."""
+    """The shared folder the cluster names for checkpoints; fails clearly if unset.
+
+    Spark on a single machine gets a temporary folder of its own instead.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
@@ -37,3 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared checkpoint folder that nothing uses yet."""
+    checkpoint_dir(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
