@@ -16,14 +16,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from streamhealth.llm.shingles import mixed
 
 PARTS = 3
 SPARE = 0.12
-# Cells of an outline: a small one for every set in a bucket, a fine one for pairs.
+# Fewest cells of an outline, and elements for each cell of a larger set. With
+# many more elements a cell, unlike sets would look alike.
 CELLS = 128
-FINE_CELLS = 1024
+CELL_ELEMENTS = 8
 
 
 @dataclass(frozen=True)
@@ -97,15 +99,36 @@ class Scheme:
         return (named & ~np.uint64(1) | odd).ravel(), np.repeat(sets[home], PARTS)
 
 
-def outline(elements: np.ndarray, starts: np.ndarray, cells: int = CELLS) -> np.ndarray:
-    """How many elements of each set fall into each of ``cells`` cells, up to 255.
+def outlines(elements: np.ndarray, starts: np.ndarray, finer: int = 1) -> pa.Array:
+    """How many elements of each set fall into each cell of its outline, up to 255, as bytes.
 
     The summed difference of two outlines is never more than the number of
     elements in which the sets differ, so it rules pairs out without the sets.
+    Larger sets have more cells, always a power of two; ``finer`` multiplies them.
     """
     n = np.diff(starts)
-    cell = (elements >> np.uint64(20)).astype(np.int64) % cells + np.repeat(np.arange(len(n)), n) * cells
-    return np.minimum(np.bincount(cell, minlength=len(n) * cells), 255).astype(np.uint8).reshape(-1, cells)
+    cells = CELLS * finer << np.ceil(np.log2(np.maximum(n / (CELLS * CELL_ELEMENTS), 1))).astype(np.int64)
+    first = np.append(0, np.cumsum(cells))
+    owner = np.repeat(np.arange(len(n)), n)
+    cell = (elements >> np.uint64(20)).astype(np.int64) % cells[owner] + first[owner]
+    counts = np.minimum(np.bincount(cell, minlength=first[-1]), 255).astype(np.uint8)
+    return pa.array([counts[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
+
+
+def same_cells(column: pa.Array) -> np.ndarray:
+    """Outlines as rows of equally many cells: finer ones are folded to the coarsest."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2], np.uint8)
+    cells = np.diff(offsets)
+    width = cells.min()
+    if (cells == width).all():
+        return data[offsets[0] : offsets[-1]].reshape(-1, width)
+    rows = np.empty((len(cells), width), np.uint8)
+    for wide in np.unique(cells):
+        own = np.flatnonzero(cells == wide)
+        values = data[offsets[own, None] + np.arange(wide)].reshape(len(own), -1, width)
+        rows[own] = np.minimum(values.sum(axis=1, dtype=np.int64), 255)
+    return rows
 
 
 def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:

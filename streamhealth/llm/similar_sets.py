@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from streamhealth.llm.graph import components, salted_lookup, small_side
 from streamhealth.llm.meetings import PACKED, SHARED, meet, pack
 from streamhealth.llm.shingles import mixed, shingle_sets
-from streamhealth.llm.signatures import CELLS, FINE_CELLS, Scheme, apart, outline
+from streamhealth.llm.signatures import Scheme, apart, outlines, same_cells
 from streamhealth.llm.storage import kept, stored
 from streamhealth.llm.texts import small_batches
 
+# How much finer the outlines are by which pairs are screened.
+FINER = 4
 # Texts handled together, and classes that a task remembers having seen.
 BLOCK = 128
 REMEMBERED = 200_000
@@ -49,16 +51,6 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
             yield part, *shingle_sets(part.column("text"), width)
 
 
-def _binaries(rows: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in rows], pa.binary())
-
-
-def _cells(column: pa.Array, cells: int) -> np.ndarray:
-    """Outlines as rows of numbers, read where they lie."""
-    data = np.frombuffer(column.buffers()[2], np.uint8)
-    return data[column.offset * cells : (column.offset + len(column)) * cells].reshape(-1, cells)
-
-
 def read_classes(docs: DataFrame, width: int) -> DataFrame:
     """``id, n_shingles, node, outline`` of every document (``id, text``); ``node`` is null without shingles."""
 
@@ -67,7 +59,7 @@ def read_classes(docs: DataFrame, width: int) -> DataFrame:
             n = np.diff(starts)
             node = pa.array(class_keys(elements, starts), mask=n == 0)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(n), node, _binaries(outline(elements, starts))],
+                [part.column("id"), pa.array(n), node, outlines(elements, starts)],
                 names=["id", "n_shingles", "node", "outline"],
             )
 
@@ -135,24 +127,26 @@ def candidates(buckets: DataFrame, percent: int, across: bool) -> DataFrame:
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """The rows of one bucket after the other, from batches sorted by bucket."""
-    held: list[tuple[np.ndarray, ...]] = []
+    held: list[tuple[np.ndarray | pa.Array, ...]] = []
     current = None
 
     def joined() -> tuple[np.ndarray, ...]:
-        return tuple(np.concatenate(column) for column in zip(*held))
+        *numbers, cells = zip(*held)
+        return *(np.concatenate(column) for column in numbers), same_cells(pa.concat_arrays(cells))
 
     for batch in batches:
         if not batch.num_rows:
             continue
         bucket, node, size, group = (batch.column(i).to_numpy() for i in range(4))
-        cells = _cells(batch.column(4), CELLS)
+        cells = batch.column(4)
         edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
         for start, stop in zip(edges, edges[1:]):
             if held and bucket[start] != current:
                 yield joined()
                 held = []
             current = bucket[start]
-            held.append(tuple(column[start:stop] for column in (bucket, node, size, group, cells)))
+            numbers = (column[start:stop] for column in (bucket, node, size, group))
+            held.append((*numbers, cells.slice(start, stop - start)))
     if held:
         yield joined()
 
@@ -186,7 +180,7 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, elements, starts in _sets(batches, width):
             sets = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(elements.view(np.int64)))
-            fine = _binaries(outline(elements, starts, FINE_CELLS))
+            fine = outlines(elements, starts, FINER)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(class_keys(elements, starts)), pa.array(np.diff(starts)), fine, sets],
                 names=["node", "size", "fine", "elements"],
@@ -194,8 +188,9 @@ def linked(pairs: DataFrame, docs: DataFrame, speakers: DataFrame, width: int, p
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                least = apart(*(_cells(part.column(c), FINE_CELLS) for c in ("one", "other")))
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                both = same_cells(pa.concat_arrays([part.column(c) for c in ("one", "other")]))
+                least = apart(both[: part.num_rows], both[part.num_rows :])
                 able = least * (100 + percent) <= part.column("both").to_numpy() * (100 - percent)
                 yield part.select(["a", "b"]).filter(pa.array(able))
 
