@@ -113,7 +113,7 @@ def fit_languages(known: DataFrame, examples_per_language: int = EXAMPLES_PER_LA
     """Fit on ``known`` (``id, text, lang``); rows with a null text or language are left out.
 
     At most ``examples_per_language`` texts of each language are used, chosen by a hash.
-    Raises ValueError when no row is left to learn from.
+    With no row left to learn from, every text is ``und``.
     """
     small_batches(known.sparkSession)
     ngrams = ByteNgrams(fold_case=True)
@@ -132,7 +132,7 @@ def fit_languages(known: DataFrame, examples_per_language: int = EXAMPLES_PER_LA
 
     rows = chosen.where("text is not null").mapInArrow(counted, "lang string, x binary").collect()
     if not rows:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel(ngrams, OneVersusOne([], np.zeros((0, 0), np.float32)), {})
     rows.sort()
     names = np.array([r["lang"] for r in rows], dtype=object)
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
@@ -144,8 +144,12 @@ def fit_languages(known: DataFrame, examples_per_language: int = EXAMPLES_PER_LA
 def language(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` and ``score`` for each text.
 
-    A null text and one without any letter are ``und`` with score 0.
+    A null text and one without any letter are ``und`` with score 0, and so is
+    any text if the model has learned no language.
     """
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not model.members:
+        return nothing
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -158,5 +162,4 @@ def language(text: Column, model: LanguageModel) -> Column:
             )
 
     found = arrow_udf(predict, "lang string, score double")(text)
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(nothing)
