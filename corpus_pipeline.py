@@ -23,9 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in a language; those without a letter go."""
-    found = language.language(F.col("text"), queries.language_model(docs))
-    return docs.where(found["lang"] != language.UNDETERMINED)
+    """Documents written in a language; those without a letter go.
+
+    Where no document names its language, nothing can be learned and all stay.
+    """
+    model = queries.language_model(docs)
+    if not model.members:
+        return docs
+    return docs.where(language.language(F.col("text"), model)["lang"] != language.UNDETERMINED)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """All documents with their place in a mix in which every stretch follows the sources' target weights.
 
     Files are read back in any order: ``slot`` and ``start`` are what holds the mix.
+    They take the place of columns of the documents with these names.
     """
     placed = mixing.mix(docs, "doc_id", "text", "source")
-    return placed.orderBy("slot", "start").select("record.*", "slot", "start")
+    own = [F.col("record")[name].alias(name) for name in docs.columns if name.lower() not in ("slot", "start")]
+    return placed.orderBy("slot", "start").select(*own, "slot", "start")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
