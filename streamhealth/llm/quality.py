@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from streamhealth.llm.samples import labelled_sample
-from streamhealth.llm.texts import ByteNgrams, blocks, small_batches, slot_document_counts, unit_rows
+from streamhealth.llm.texts import BLOCK_TEXTS, ByteNgrams, blocks, small_batches, slot_document_counts, unit_rows
 
 # Labelled documents of each label that the vote may use, latent dimensions, and voters.
 EXAMPLES_PER_LABEL = 2000
@@ -124,12 +124,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples_per_label: int = EX
         none = np.zeros((0, 0), np.float32)
         return QualityModel(ngrams, weights, none, none, votes, votes, 0.5)
     counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.float16).reshape(len(rows), -1)
-    counts = counts.astype(np.float32)
-    directions = _main_directions(_weighted(counts, weights), LATENT_DIMS)
+    del rows
+    # Only one copy of the sample is ever held in full precision.
+    weighted = np.empty(counts.shape, np.float32)
+    parts = [slice(start, start + BLOCK_TEXTS) for start in range(0, len(counts), BLOCK_TEXTS)]
+    for part in parts:
+        weighted[part] = _weighted(counts[part].astype(np.float32), weights)
+    directions = _main_directions(weighted, LATENT_DIMS)
+    del weighted
+    latent = np.vstack([_latent(counts[part].astype(np.float32), weights, directions) for part in parts])
     # The sample may hold more of a rare label than its share; voices undo that.
     voices = np.array([shares[int(v)] / np.sum(votes == v) for v in votes])
     prior = float(np.sum(votes * voices) / np.sum(voices))
-    return QualityModel(ngrams, weights, directions, _latent(counts, weights, directions), votes, voices, prior)
+    return QualityModel(ngrams, weights, directions, latent, votes, voices, prior)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
