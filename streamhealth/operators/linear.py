@@ -50,18 +50,24 @@ def version_key(component: Column, version: Column) -> Column:
     return F.when(component == F.lit(VERSIONED_COMPONENT), version).otherwise(F.lit(""))
 
 
-def linear_samples(export: DataFrame, component: str | None = None) -> DataFrame:
+def names_stream(title: str = "title") -> Column:
+    """Whether a title is long enough to end in a stream id; false for null."""
+    return F.coalesce(F.length(title) >= MIN_TITLE_CHARS, F.lit(False))
+
+
+def linear_samples(export: DataFrame, component: str | None = None, untitled: bool = False) -> DataFrame:
     """Parse linear export rows whose title can carry a stream id.
 
     Adds the UTC bucket keys, the sample time, the typed counters (``err`` from
     ``success_count``, ``tot`` from ``total``), the raw percentage ``pct`` and the
     grouping version ``group_version``. Titles of 19 characters or fewer, and null titles, are
-    dropped here: they name no stream.
+    dropped here, as they name no stream, unless ``untitled`` asks for them.
     """
     df = export
     if component is not None:
         df = df.where(F.col("component") == F.lit(component))
-    df = df.where(F.length("title") >= MIN_TITLE_CHARS)
+    if not untitled:
+        df = df.where(F.length("title") >= MIN_TITLE_CHARS)
     parsed = df.select(
         "*",
         utc_sample_time("sample_time").alias("sample_ts"),

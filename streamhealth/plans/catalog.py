@@ -73,6 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "raw_partition_retention": lifecycle.raw_partition_retention,
     "raw_partition_drop": lifecycle.raw_partition_drop,
     "incremental_load_rejects": lifecycle.incremental_load_rejects,
+    "load_accounting": lifecycle.load_accounting,
     "stream_incidents": incidents.stream_incidents,
     "outage_host_cause": incidents.outage_host_cause,
     "stream_silences": incidents.stream_silences,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamhealth.operators import exports as ex
@@ -12,7 +12,7 @@ from streamhealth.operators import lifecycle as lc
 from streamhealth.operators import linear as lin
 from streamhealth.operators import rio
 from streamhealth.plans.jobs import read_linear_export, read_rio_export
-from streamhealth.session import checkpoint_dir
+from streamhealth.session import checkpoint_dir, new_folder
 from streamhealth.sinks.detail_table import DetailTable
 from streamhealth.sinks.writers import overwrite_partitions
 from streamhealth.sources.tables import read_table
@@ -91,7 +91,16 @@ def new_file_groups(export: DataFrame, load_log: DataFrame, family: str) -> Data
 
 def linear_new_file_facts(export: DataFrame, load_log: DataFrame) -> DataFrame:
     """Facts of each not yet loaded linear file, rolled up on its own."""
-    groups = new_file_groups(export, load_log, "linear")
+    return _file_facts(new_file_groups(export, load_log, "linear"), "linear")
+
+
+def _file_facts(groups: DataFrame, family: str) -> DataFrame:
+    """The valid ones of rollup groups that were made file by file."""
+    if family == "rio":
+        valid = groups.where(F.col("reject_reason").isNull())
+        return valid.withColumnsRenamed({"cRegion": "REGION", "host": "HOST"}).select(
+            "source_file", "component", *rio.FACT_COLUMNS
+        )
     return groups.where(F.col("reject_reason").isNull()).select(
         "source_file", *lin.fact_columns("ERROR_FREE", with_component=True)
     )
@@ -99,11 +108,54 @@ def linear_new_file_facts(export: DataFrame, load_log: DataFrame) -> DataFrame:
 
 def rio_new_file_facts(export: DataFrame, load_log: DataFrame) -> DataFrame:
     """Facts of each not yet loaded rio file, rolled up on its own."""
-    groups = new_file_groups(export, load_log, "rio")
-    valid = groups.where(F.col("reject_reason").isNull()).withColumnsRenamed(
-        {"cRegion": "REGION", "host": "HOST"}
+    return _file_facts(new_file_groups(export, load_log, "rio"), "rio")
+
+
+def load_groups(new: DataFrame, family: str) -> DataFrame:
+    """Rollup groups of newly arrived rows, with ``skipped`` true for those that name no stream.
+
+    Every row is in exactly one group, so the groups account for the whole input.
+    """
+    if family == "linear":
+        flagged = new.withColumn("skipped", ~lin.names_stream())
+        return lin.linear_groups(lin.linear_samples(flagged, untitled=True), ("source_file", "skipped"))
+    return rio.rio_groups(rio.rio_samples(new), ("source_file",)).withColumn("skipped", F.lit(False))
+
+
+def load_figures(groups: DataFrame, family: str) -> DataFrame:
+    """Per file and component: input rows, and how many of them were skipped, stored and set aside."""
+    skipped, valid = F.col("skipped"), F.col("reject_reason").isNull()
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("input_rows"))), F.lit(0))
+
+    return groups.groupBy(F.lit(family).alias("family"), "source_file", "component").agg(
+        F.sum("input_rows").alias("input_rows"),
+        rows(skipped).alias("skipped_rows"),
+        F.count_if(~skipped & valid).alias("facts"),
+        rows(~skipped & valid).alias("fact_rows"),
+        F.count_if(~skipped & ~valid).alias("rejected_groups"),
+        rows(~skipped & ~valid).alias("rejected_rows"),
     )
-    return valid.select("source_file", "component", *rio.FACT_COLUMNS)
+
+
+def load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all newly arrived exports and account for each of their rows: stored, set aside or skipped.
+
+    Facts, rejects, log and figures go to a new folder beside the checkpoints.
+    """
+    folder = new_folder(spark, "accounted-load")
+    log = f"{folder}/log"
+    read_load_log(spark, data_dir).select(*LOAD_LOG_COLUMNS).write.parquet(log)
+    run_incremental_load(spark, read_linear_export(spark, data_dir), "linear", log, f"{folder}/linear_facts")
+    run_incremental_load(spark, read_rio_export(spark, data_dir), "rio", log, f"{folder}/rio_facts")
+    columns = ["input_rows", "skipped_rows", "facts", "fact_rows", "rejected_groups", "rejected_rows"]
+    return spark.read.parquet(figures_path(log)).select("family", "source_file", "component", *columns)
+
+
+def figures_path(load_log_path: str) -> str:
+    """Where a load keeps its figures: next to its log."""
+    return f"{load_log_path.rstrip('/')}_figures"
 
 
 def linear_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +216,9 @@ def run_incremental_load(
     replayed run) replaces that file's facts instead of adding them again. The
     ``done`` rows are logged only after the facts are written. Returns the log rows
     added; a run with no new file adds nothing.
+
+    The export is read once: facts, rejects and the figures of each file
+    (``load_figures``, kept in ``figures_path``) all come from the same groups.
     """
     if family not in ("linear", "rio"):
         raise ValueError(f"unknown family: {family!r}")
@@ -171,15 +226,14 @@ def run_incremental_load(
     # Fixed before this run adds to the log that it is read from.
     checkpoint_dir(spark)
     log = _read_log_or_empty(spark, load_log_path).checkpoint()
-    if family == "linear":
-        facts = linear_new_file_facts(export, log)
-    else:
-        facts = rio_new_file_facts(export, log)
-    new_files = unloaded_rows(export, log).select("source_file", "component").distinct()
-    # Fix the set of new files before anything is written, so the facts and the
-    # log entries describe the same files even if the log changes meanwhile.
-    new_files = new_files.checkpoint()
-    rejects = new_file_groups(export, log, family).where(F.col("reject_reason").isNotNull())
+    # Fix the groups before anything is written, so the facts and the log
+    # entries describe the same files even if the log changes meanwhile.
+    groups = load_groups(unloaded_rows(export, log), family).checkpoint()
+    figures = load_figures(groups, family).checkpoint()
+    new_files = figures.select("source_file", "component")
+    named = groups.where(~F.col("skipped")).drop("skipped")
+    facts = _file_facts(named, family)
+    rejects = named.where(F.col("reject_reason").isNotNull())
 
     def entries(status: str, finished: dt.datetime | None) -> DataFrame:
         return new_files.select(
@@ -195,6 +249,7 @@ def run_incremental_load(
     entries("started", None).write.mode("append").parquet(load_log_path)
     overwrite_partitions(rejects, rejects_path or f"{facts_path.rstrip('/')}_rejects", ("source_file",))
     overwrite_partitions(facts, facts_path, ("source_file",))
+    overwrite_partitions(figures, figures_path(load_log_path), ("family", "source_file"))
     done = entries(lc.DONE, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     done.write.mode("append").parquet(load_log_path)
     return done

@@ -921,8 +921,42 @@ SELECT component, DATE_KEY, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS
 FROM b FULL JOIN a USING (component, DATE_KEY)
 """
 
+_NEW = "source_file NOT IN (SELECT source_file FROM loaded_files WHERE status = 'done')"
+
+
+def _accounted(family: str, rows: str, skipped: str, keys: str, reason: str) -> str:
+    """Input rows of each new file, next to the groups of its rows."""
+    return f"""
+SELECT '{family}' AS family, source_file, component, n AS input_rows, skipped AS skipped_rows,
+       count(k) FILTER (bad IS NULL) AS facts, CAST(coalesce(sum(k) FILTER (bad IS NULL), 0) AS BIGINT) AS fact_rows,
+       count(k) FILTER (bad IS NOT NULL) AS rejected_groups,
+       CAST(coalesce(sum(k) FILTER (bad IS NOT NULL), 0) AS BIGINT) AS rejected_rows
+FROM (SELECT source_file, component, count(*) AS n, {skipped} AS skipped FROM {family}_export WHERE {_NEW} GROUP BY ALL)
+LEFT JOIN (
+  SELECT source_file, component, count(*) AS k, {reason} AS bad FROM {rows} WHERE {_NEW} GROUP BY source_file, component, {keys}
+) USING (source_file, component) GROUP BY ALL
+"""
+
+
+_LINEAR_ACCOUNTS = _accounted(
+    "linear",
+    "linear_samples",
+    "count(*) FILTER (title IS NULL OR length(title) < 20)",
+    "DATE_KEY, HOUR_KEY, MINUTE_KEY, title, facility, region, host, ver",
+    "CASE WHEN DATE_KEY IS NULL OR any_value(sid) IS NULL OR sum(err) IS NULL OR sum(tot) IS NULL OR sum(tot) = 0 THEN 1 END",
+)
+_RIO_ACCOUNTS = _accounted(
+    "rio",
+    "rio_samples",
+    "0",
+    "DATE_KEY, HOUR_KEY, MINUTE_KEY, cRegion, host, STREAM_ID",
+    "CASE WHEN DATE_KEY IS NULL OR STREAM_ID IS NULL OR sum(err) IS NULL OR sum(succ) IS NULL OR sum(rate) IS NULL THEN 1 END",
+)
+LOAD_ACCOUNTING_SQL = f"{_with(LINEAR_SAMPLES_SQL, RIO_SAMPLES_SQL)} {_LINEAR_ACCOUNTS} UNION ALL {_RIO_ACCOUNTS}"
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY = {
+    "load_accounting": LOAD_ACCOUNTING_SQL,
     "fact_history_repair": FACT_HISTORY_REPAIR_SQL,
     "stream_incidents": STREAM_INCIDENTS_SQL,
     "outage_host_cause": OUTAGE_HOST_CAUSE_SQL,

@@ -11,6 +11,7 @@ RUN_DATE = "2026-03-20"
 
 JOBS = {
     "fact_history_repair": fact_table.fact_history_repair,
+    "load_accounting": lifecycle.load_accounting,
     "stream_incidents": incidents.stream_incidents,
     "outage_host_cause": incidents.outage_host_cause,
     "stream_silences": incidents.stream_silences,
@@ -101,6 +102,7 @@ ODD = [
     "weekly_availability_trend",
     "counter_meaning_check",
     "fact_history_repair",
+    "load_accounting",
 ]
 
 
