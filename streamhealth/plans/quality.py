@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamhealth.functions.parse import stream_id_from_title
@@ -120,6 +120,16 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _sum_or_zero(values: Column) -> Column:
+    """Sum of whole numbers: 0 if there are none, null if they leave the 64-bit range."""
+    return F.when(F.count(values) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(values))
+
+
+def _read_or_zero(total: str, counter: str) -> Column:
+    """A sum of one counter: 0 if none was readable, null if it left the 64-bit range."""
+    return F.when(F.col(f"{counter}_read") == 0, F.lit(0).cast("bigint")).otherwise(F.col(total))
+
+
 def daily_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family, component and day: facts, rejected groups, errors and observations."""
     ok = F.col("reject_reason").isNull()
@@ -137,18 +147,14 @@ def daily_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "DATE_KEY",
         ok.alias("ok"),
         F.col("ERROR_COUNT").alias("e"),
-        (F.col("ERROR_COUNT") + F.col("SUCCESS_COUNT")).alias("obs"),
+        F.try_add(F.col("ERROR_COUNT"), F.col("SUCCESS_COUNT")).alias("obs"),
     )
     groups = lin_groups.unionByName(rio_groups)
     return groups.groupBy("family", "component", "DATE_KEY").agg(
         F.count_if(F.col("ok")).cast("bigint").alias("facts"),
         F.count_if(~F.col("ok")).cast("bigint").alias("rejected_groups"),
-        F.coalesce(F.sum(F.when(F.col("ok"), F.col("e"))), F.lit(0)).cast("bigint").alias(
-            "error_count"
-        ),
-        F.coalesce(F.sum(F.when(F.col("ok"), F.col("obs"))), F.lit(0)).cast("bigint").alias(
-            "observation_count"
-        ),
+        _sum_or_zero(F.when(F.col("ok"), F.col("e"))).alias("error_count"),
+        _sum_or_zero(F.when(F.col("ok"), F.col("obs"))).alias("observation_count"),
     )
 
 
@@ -168,14 +174,15 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = samples.groupingSets([keys, day], *keys).agg(
         F.try_sum(F.when(timed, F.col("err"))).alias("ERROR_COUNT"),
         F.try_sum(F.when(timed, F.col("tot"))).alias("TOTAL_COUNT"),
+        *[F.count(F.when(timed, F.col(c))).alias(f"{c}_read") for c in ("err", "tot")],
         F.count_if(timed).alias("timed_rows"),
         F.grouping_id().alias("level"),
     ).where(F.col("timed_rows") > 0)
     day_level = F.col("level") != 0
     inputs = sums.where(day_level).select(
         *day,
-        F.coalesce(F.col("ERROR_COUNT"), F.lit(0)).alias("input_error_count"),
-        F.coalesce(F.col("TOTAL_COUNT"), F.lit(0)).alias("input_total_count"),
+        _read_or_zero("ERROR_COUNT", "err").alias("input_error_count"),
+        _read_or_zero("TOTAL_COUNT", "tot").alias("input_total_count"),
     )
     groups = (
         sums.where(~day_level)
@@ -185,7 +192,7 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = F.col("reject_reason").isNull()
 
     def part(cond, col):
-        return F.coalesce(F.sum(F.when(cond, F.coalesce(F.col(col), F.lit(0)))), F.lit(0))
+        return _sum_or_zero(F.when(cond, F.col(col)))
 
     outputs = groups.groupBy(*day).agg(
         part(ok, "ERROR_COUNT").alias("fact_error_count"),
@@ -193,23 +200,21 @@ def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         part(ok, "TOTAL_COUNT").alias("fact_total_count"),
         part(~ok, "TOTAL_COUNT").alias("rejected_total_count"),
     )
-    joined = inputs.join(outputs, day, "left")
-    cols = {
-        c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-        for c in (
-            "input_error_count",
-            "fact_error_count",
-            "rejected_error_count",
-            "input_total_count",
-            "fact_total_count",
-            "rejected_total_count",
-        )
-    }
-    out = joined.select(*day, *[v.alias(k) for k, v in cols.items()])
+    # Every timed sample is in a group, so each day is on both sides.
+    out = inputs.join(outputs, day).select(
+        *day,
+        "input_error_count",
+        "fact_error_count",
+        "rejected_error_count",
+        "input_total_count",
+        "fact_total_count",
+        "rejected_total_count",
+    )
     balanced = (
-        F.col("input_error_count") == F.col("fact_error_count") + F.col("rejected_error_count")
-    ) & (F.col("input_total_count") == F.col("fact_total_count") + F.col("rejected_total_count"))
-    return out.withColumn("balanced", balanced)
+        F.col("input_error_count") == F.try_add(F.col("fact_error_count"), F.col("rejected_error_count"))
+    ) & (F.col("input_total_count") == F.try_add(F.col("fact_total_count"), F.col("rejected_total_count")))
+    # Sums beyond 64 bits can't be compared, so they don't balance.
+    return out.withColumn("balanced", F.coalesce(balanced, F.lit(False)))
 
 
 def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,21 +234,23 @@ def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_sum(F.when(timed, F.col("err"))).alias("ERROR_COUNT"),
         F.try_sum(F.when(timed, F.col("succ"))).alias("SUCCESS_COUNT"),
         (F.sum(F.when(timed, F.col("rate"))) * F.lit(100)).alias("SUCCESS_RATE"),
+        *[F.count(F.when(timed, F.col(c))).alias(f"{c}_read") for c in ("err", "succ")],
         F.count_if(timed).alias("timed_rows"),
         F.grouping_id().alias("level"),
     ).where(F.col("timed_rows") > 0)
     day_level = F.col("level") != 0
     inputs = sums.where(day_level).select(
         *day,
-        F.coalesce(F.col("ERROR_COUNT"), F.lit(0)).alias("input_error_count"),
-        F.coalesce(F.col("SUCCESS_COUNT"), F.lit(0)).alias("input_success_count"),
+        _read_or_zero("ERROR_COUNT", "err").alias("input_error_count"),
+        _read_or_zero("SUCCESS_COUNT", "succ").alias("input_success_count"),
         F.coalesce(F.col("SUCCESS_RATE"), F.lit(0.0)).alias("input_rate_sum"),
     )
     groups = sums.where(~day_level).withColumn("reject_reason", rio.group_reject_reason())
     ok = F.col("reject_reason").isNull()
 
     def part(cond, col, zero):
-        return F.coalesce(F.sum(F.when(cond, F.coalesce(F.col(col), zero))), zero)
+        own = F.when(cond, F.col(col))
+        return _sum_or_zero(own) if col != "SUCCESS_RATE" else F.coalesce(F.sum(own), zero)
 
     outputs = groups.groupBy(*day).agg(
         part(ok, "ERROR_COUNT", F.lit(0)).alias("fact_error_count"),
@@ -253,16 +260,16 @@ def rio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         part(ok, "SUCCESS_RATE", F.lit(0.0)).alias("fact_rate_sum"),
         part(~ok, "SUCCESS_RATE", F.lit(0.0)).alias("rejected_rate_sum"),
     )
-    out = inputs.join(outputs, day, "left").na.fill(0)
+    out = inputs.join(outputs, day)
     balanced = (
-        (F.col("input_error_count") == F.col("fact_error_count") + F.col("rejected_error_count"))
+        (F.col("input_error_count") == F.try_add(F.col("fact_error_count"), F.col("rejected_error_count")))
         & (
             F.col("input_success_count")
-            == F.col("fact_success_count") + F.col("rejected_success_count")
+            == F.try_add(F.col("fact_success_count"), F.col("rejected_success_count"))
         )
         & (
             F.abs(F.col("input_rate_sum") - F.col("fact_rate_sum") - F.col("rejected_rate_sum"))
-            < F.lit(1e-6)
+            <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs("input_rate_sum"))
         )
     )
-    return out.withColumn("balanced", balanced)
+    return out.withColumn("balanced", F.coalesce(balanced, F.lit(False)))

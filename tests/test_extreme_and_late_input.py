@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from streamhealth.operators import linear as lin
 from streamhealth.operators import reports as rep
-from streamhealth.plans import lifecycle
+from streamhealth.plans import lifecycle, quality
 from streamhealth.sources.exports import read_linear_csv
+from streamhealth.sources.tables import RIO_EXPORT_COLUMNS
 from streamhealth.streaming import rollup
 
 # Made-up samples of one stream.
@@ -75,7 +76,25 @@ def test_extreme_counts_do_not_stop_a_job(spark):
     facts = lin.linear_facts(lin.linear_groups(lin.linear_samples(_export(spark, one))), "ERROR_FREE")
     assert facts.first()["ERROR_FREE"] == 100.0
     twice = lin.flag_usable(lin.linear_samples(_export(spark, one, one)))
-    assert rep._sums(twice, ["STREAM_ID"]).first()["TOTAL_COUNT"] is None
+    assert rep.usable_sums(twice, ["STREAM_ID"]).first()["TOTAL_COUNT"] is None
+
+
+def test_sums_out_of_range_do_not_stop_the_reconciling_reports(spark, scratch_dir):
+    most = str(2**63 - 1)
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    late = ("2026-03-08 14:00:00.000 UTC", TITLE, "1", "4")
+    rows = [("2026-03-07 14:00:00.000 UTC", TITLE, most, most), ("2026-03-07 15:00:00.000 UTC", TITLE, most, most), late]
+    _export(spark, *rows).write.parquet(f"{folder}/linear_export.parquet")
+    columns = ", ".join(f"{c} string" for c in RIO_EXPORT_COLUMNS)
+    sample = {"component": "recorder", "_time": "2026-03-07T14:00:00", "streamID": "7", "Failures": most, "Successes": most, "successRate": "1"}
+    rio_rows = [tuple(sample.get(c) for c in RIO_EXPORT_COLUMNS)] * 2
+    spark.createDataFrame(rio_rows, columns).write.parquet(f"{folder}/rio_export.parquet")
+    found = {r.DATE_KEY: r for r in quality.fact_reconcile(spark, folder).collect()}
+    assert (found[20260307].input_error_count, found[20260307].balanced) == (None, False)
+    assert (found[20260308].input_error_count, found[20260308].balanced) == (1, True)
+    assert [r.balanced for r in quality.rio_reconcile(spark, folder).collect()] == [False]
+    summary = {(r.family, r.DATE_KEY): r.error_count for r in quality.daily_component_summary(spark, folder).collect()}
+    assert summary == {("linear", 20260307): None, ("linear", 20260308): 1, ("rio", 20260307): 0}
 
 
 def test_directory_tells_samples_of_one_second_apart(spark):
