@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamhealth.functions.keys import BUCKET_MINUTES, bucket_index, bucket_start
 from streamhealth.functions.metrics import ratio_percent
 from streamhealth.operators.reports import bad_buckets, is_bad, usable_sums
+from streamhealth.session import checkpoint_dir
 
 STREAM = ["component", "STREAM_ID"]
 
@@ -63,13 +64,8 @@ def stream_incidents(buckets: DataFrame, threshold: float = 95.0) -> DataFrame:
     )
 
 
-def outage_hosts(samples: DataFrame, threshold: float = 95.0) -> DataFrame:
-    """For each outage of a stream, the host with most errors and how the others did without it.
-
-    Outages are those of ``reports.outage_runs``. Hosts tie to the smallest
-    name, null last. ``healthy_without_host`` is null where no other host has
-    observations.
-    """
+def _hosts_in_outages(samples: DataFrame, threshold: float) -> DataFrame:
+    """Sums per host and bucket inside the outages of ``reports.outage_runs``, which ``run_id`` tells apart."""
     keys = [*STREAM, "DATE_KEY", "HOUR_KEY", "MINUTE_KEY", "host"]
     start = bucket_start()
     hosts = usable_sums(samples, keys).select(
@@ -85,8 +81,16 @@ def outage_hosts(samples: DataFrame, threshold: float = 95.0) -> DataFrame:
     )
     order = Window.partitionBy(*STREAM).orderBy("bucket_index")
     bad = totals.where(is_bad(F.col("total"), F.col("errors"), threshold))
-    outages = bad.withColumn("run_id", F.col("bucket_index") - F.dense_rank().over(order))
-    per_host = outages.groupBy(*STREAM, "run_id", "host").agg(
+    return bad.withColumn("run_id", F.col("bucket_index") - F.dense_rank().over(order))
+
+
+def outage_hosts(samples: DataFrame, threshold: float = 95.0) -> DataFrame:
+    """For each outage of a stream, the host with most errors and how the others did without it.
+
+    Hosts tie to the smallest name, null last. ``healthy_without_host`` is null
+    where no other host has observations.
+    """
+    per_host = _hosts_in_outages(samples, threshold).groupBy(*STREAM, "run_id", "host").agg(
         F.min("bucket").alias("first"),
         F.try_sum("ERROR_COUNT").alias("host_error_count"),
         F.try_sum("TOTAL_COUNT").alias("host_total_count"),
@@ -116,6 +120,48 @@ def outage_hosts(samples: DataFrame, threshold: float = 95.0) -> DataFrame:
     )
 
 
+def outage_groups(samples: DataFrame, threshold: float = 95.0) -> DataFrame:
+    """Outages that share a failing host at the same time, directly or through others, as groups.
+
+    A group is named by its first outage: earliest start, then smallest
+    component and stream id. A null host links nothing.
+
+    Each round hands the smallest name among an outage's neighbours on, and then
+    that outage's own name, so long chains shorten quickly. Outages meet at
+    their failing hosts, never pair by pair.
+    """
+    checkpoint_dir(samples.sparkSession)
+    hosts = _hosts_in_outages(samples, threshold)
+    start = F.min("bucket").over(Window.partitionBy(*STREAM, "run_id"))
+    # Ordered as groups are named.
+    named = hosts.withColumn("outage", F.struct(start.alias("start"), F.col("component"), F.col("STREAM_ID").alias("stream")))
+    fails = F.col("host").isNotNull() & is_bad(F.col("TOTAL_COUNT"), F.col("ERROR_COUNT"), threshold)
+    meetings = named.select("outage", F.when(fails, F.struct("host", "bucket_index")).alias("at")).distinct().checkpoint()
+    links = meetings.where("at is not null")
+    groups = meetings.select("outage").distinct().select("outage", F.col("outage").alias("group"))
+    while True:
+        nearest = links.join(groups, "outage").groupBy("at").agg(F.min("group").alias("near"))
+        lower = links.join(nearest, "at").groupBy("outage").agg(F.min("near").alias("near"))
+        told = groups.join(lower, "outage", "left").select("outage", "group", F.coalesce("near", "group").alias("near"))
+        ahead = told.select(F.col("outage").alias("near"), F.col("near").alias("next"))
+        # An outage's name is never larger than its own place in the order.
+        moved = told.join(ahead, "near").select("outage", F.col("group").alias("was"), F.least("near", "next").alias("group"))
+        moved = moved.checkpoint()
+        groups = moved.select("outage", "group")
+        if moved.where(F.col("group") < F.col("was")).isEmpty():
+            break
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_outages"))
+    return groups.join(sizes, "group").select(
+        "outage.component",
+        F.col("outage.stream").alias("STREAM_ID"),
+        F.col("outage.start").alias("run_start"),
+        F.col("group.start").alias("group_start"),
+        F.col("group.component").alias("group_component"),
+        F.col("group.stream").alias("group_stream_id"),
+        "group_outages",
+    )
+
+
 def stream_silences(buckets: DataFrame, min_buckets: int = 4) -> DataFrame:
     """Stretches of at least ``min_buckets`` buckets in which a stream sent nothing though its component did.
 

@@ -76,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load_accounting": lifecycle.load_accounting,
     "stream_incidents": incidents.stream_incidents,
     "outage_host_cause": incidents.outage_host_cause,
+    "outage_groups": incidents.outage_groups,
     "stream_silences": incidents.stream_silences,
     "linear_rio_health": incidents.linear_rio_health,
     "weekly_availability_trend": incidents.weekly_availability_trend,

@@ -22,6 +22,11 @@ def outage_host_cause(spark: SparkSession, data_dir: str, threshold: float = 95.
     return incidents.outage_hosts(valid_linear(spark, data_dir), threshold)
 
 
+def outage_groups(spark: SparkSession, data_dir: str, threshold: float = 95.0) -> DataFrame:
+    """Outages that share a failing host at the same time, so that one fault raises one alert."""
+    return incidents.outage_groups(valid_linear(spark, data_dir), threshold)
+
+
 def stream_silences(spark: SparkSession, data_dir: str, min_buckets: int = 4) -> DataFrame:
     """Streams that sent nothing for at least ``min_buckets`` buckets in which their component reported."""
     return incidents.stream_silences(rep.stream_buckets(valid_linear(spark, data_dir)), min_buckets)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from streamhealth.functions.keys import bucket_index
 from streamhealth.operators import incidents, linear, rio, trends
 from streamhealth.operators.history import FACT_TABLE_COLUMNS
 from streamhealth.plans import lifecycle
+from streamhealth.plans.reports import outage_runs, valid_linear
 from streamhealth.sinks.detail_table import DetailTable
 from streamhealth.sources.tables import LINEAR_EXPORT_COLUMNS, RIO_EXPORT_COLUMNS
 
@@ -172,3 +174,54 @@ def test_new_files_give_each_group_to_facts_or_rejects(spark, small_dir):
         own = rejects.where(F.col("family") == family)
         assert own.count() > 0 and own.where("reject_reason is null").count() == 0
         assert own.count() + facts[family].count() == groups.count()
+
+
+def _groups_by_hand(samples, runs):
+    """Merge groups that share a failing host and bucket, one meeting after the other."""
+    sums = samples.where("ok").groupBy("component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY", "host")
+    hosts = sums.agg(F.sum("err").alias("e"), F.sum("tot").alias("t")).where("host is not null and t > 0 and (t - e) / t * 100 < 95").collect()
+    ends = {(r.run_start, r.component, r.STREAM_ID): r.run_end for r in runs}
+    group, first, by_stream = {key: {key} for key in ends}, {}, defaultdict(list)
+    for key in ends:
+        by_stream[key[1:]].append(key)
+    for r in hosts:
+        at = dt.datetime.strptime(str(r.DATE_KEY), "%Y%m%d") + dt.timedelta(hours=r.HOUR_KEY, minutes=r.MINUTE_KEY)
+        for outage in [key for key in by_stream[r.component, r.STREAM_ID] if key[0] <= at < ends[key]]:
+            other = first.setdefault((r.host, at), outage)
+            joined = group[outage] | group[other]
+            for member in joined:
+                group[member] = joined
+    return {(c, s, start, *min(members), len(members)) for (start, c, s), members in group.items()}
+
+
+def test_outages_with_a_common_failing_host_are_one_group(spark):
+    def at(minute):
+        return f"2026-03-01 10:{minute}:00.000 UTC"
+
+    rows = [
+        # A chain: each neighbour shares a host and time, the ends share nothing.
+        ("pillar", 10**18 + 5, at("15"), "h1", 9, 10), ("pillar", 10**18 + 5, at("30"), "h2", 9, 10),
+        ("edgecache", 10**18 + 4, at("30"), "h2", 9, 10), ("edgecache", 10**18 + 4, at("45"), "h3", 9, 10),
+        ("packager", 10**18 + 3, at("45"), "h3", 9, 10),
+        # The same host at another time, a null host and a healthy host link nothing.
+        ("pillar", 10**18 + 2, at("00"), "h3", 9, 10), ("pillar", 10**18 + 1, at("45"), None, 9, 10),
+        ("origin_shield", 10**18 + 1, at("45"), None, 9, 10), ("origin_shield", 10**18 + 1, at("45"), "h3", 0, 1),
+    ]
+    samples = linear.flag_usable(linear.linear_samples(_export(spark, rows)))
+    chain = (_at("01 10:15"), "pillar", 10**18 + 5, 3)
+    got = {tuple(r) for r in incidents.outage_groups(samples).collect()}
+    assert got == {
+        ("pillar", 10**18 + 5, _at("01 10:15"), *chain),
+        ("edgecache", 10**18 + 4, _at("01 10:30"), *chain),
+        ("packager", 10**18 + 3, _at("01 10:45"), *chain),
+        ("pillar", 10**18 + 2, _at("01 10:00"), _at("01 10:00"), "pillar", 10**18 + 2, 1),
+        ("pillar", 10**18 + 1, _at("01 10:45"), _at("01 10:45"), "pillar", 10**18 + 1, 1),
+        ("origin_shield", 10**18 + 1, _at("01 10:45"), _at("01 10:45"), "origin_shield", 10**18 + 1, 1),
+    }
+
+
+def test_outage_groups_match_a_plain_merge(spark, odd_dir):
+    samples = valid_linear(spark, odd_dir).select("component", "STREAM_ID", "DATE_KEY", "HOUR_KEY", "MINUTE_KEY", "host", "err", "tot", "ok")
+    runs = outage_runs(spark, odd_dir).collect()
+    got = {tuple(r) for r in incidents.outage_groups(samples).collect()}
+    assert len(got) == len(runs) and got == _groups_by_hand(samples, runs)
