@@ -9,6 +9,7 @@ segment. Pages with the same payload are stored once; the others refer to it.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from pyspark.sql.functions import arrow_udf
 from streamhealth.llm.graph import salted_lookup
 
 SEGMENT_BYTES = 1 << 16
+# What the WARC standard calls revisits that were recognised by their payload's digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
 
 
@@ -57,12 +60,23 @@ def responses(pages: DataFrame) -> DataFrame:
     return salted_lookup(pages, "digest", largest.drop("n"), "id")
 
 
-def write_pages(pages: DataFrame, id: str, url: str, html: str, path: str, segment_bytes: int = SEGMENT_BYTES) -> Archive:
+def write_pages(
+    pages: DataFrame,
+    id: str,
+    url: str,
+    html: str,
+    path: str,
+    segment_bytes: int = SEGMENT_BYTES,
+    captured: dt.datetime | None = None,
+) -> Archive:
     """Write a WARC record for every row; null html is an empty payload.
 
     Of equal payloads, the row with the largest id is the response; the others
     are revisits that refer to it. Line ends in a URL are percent-encoded.
+    ``captured`` (with a time zone) dates all records, by default the time of
+    writing. An empty table gives an archive without records.
     """
+    date = (captured or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
     archive = Archive(path, str(uuid.uuid4()))
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), payload.alias("payload"))
@@ -95,8 +109,10 @@ def write_pages(pages: DataFrame, id: str, url: str, html: str, path: str, segme
         F.lit(archive.opening),
         header("WARC-Type", kind),
         header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), name, F.lit(":"), F.col("segment").cast("string"), F.lit(">"))),
+        header("WARC-Date", F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         header("WARC-Target-URI", address),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("spelled"))),
+        header("WARC-Profile", F.lit(SAME_PAYLOAD), F.col("revisit")),
         header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(":0>")), F.col("revisit")),
         header("WARC-Segment-Number", (F.col("segment") + 1).cast("string"), F.col("last") > 0),
         header("WARC-Segment-Origin-ID", F.concat(F.lit("<urn:page:"), name, F.lit(":0>")), ~first),
