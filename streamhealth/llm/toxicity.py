@@ -1,24 +1,23 @@
 """Toxicity by comparing each text with the nearest labelled examples.
 
-Terms are lower-cased words and their first letters (so inflected forms meet).
-Only terms that lean to toxic examples beyond chance are kept; texts and
-examples become TF-IDF vectors over them, weighted by document counts over the
-whole collection. An inverted index in blocks, with the largest weight of each
-term in each block, finds the exact nearest examples by cosine without scoring
-blocks that cannot hold one. Their votes, weighted by similarity, are
-calibrated on the examples themselves.
+Terms are lower-cased words and the first letters of longer ones (so inflected
+forms meet). Every term of the examples counts: texts and examples become
+TF-IDF vectors over all of them, with document counts over the whole
+collection, and terms that lean to toxic examples weigh more. An inverted index
+in blocks, with the largest weight of each term in each block, finds the exact
+nearest examples by cosine without scoring blocks that cannot hold one. Near
+examples have a larger vote than far ones, and the votes are calibrated on the
+examples themselves.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -30,151 +29,197 @@ from streamhealth.llm.storage import stored
 EXAMPLES_PER_LABEL = 3000
 BLOCK = 64
 NEIGHBOURS = 15
-# Lengths of the word beginnings that count as terms, marked with a trailing dash.
-STEMS = (4, 5)
-# Toxic examples a term needs, and words that a task remembers.
-LEAST_EXAMPLES = 3
-REMEMBERED = 200_000
+# Part of the examples beyond which a term is common; blocks looked at first.
+COMMON = 0.04
+FIRST = 8
+# Letters of a word that also count as a term, marked with a trailing dash.
+STEM = 5
+# Added to the distance of a voter, so that an exact copy has a finite vote.
+NEAREST = 0.05
 
-_WORD = re.compile(r"\w+")
+# Everything between two words. Words consist of letters, digits and underscores.
+_BETWEEN = r"[^\p{L}\p{N}_]+"
+# Vectors that are compared with all examples at once.
+TOGETHER = 64
 
+# Ascending numbers of the known terms of a text, and a value for each.
+Terms = tuple[np.ndarray, np.ndarray]
 
-def terms(text: str | None) -> Counter:
-    """Count of each term of the whole text; empty for null."""
-    found: Counter = Counter()
-    for word, n in Counter(_WORD.findall((text or "").lower())).items():
-        for term in _terms_of(word):
-            found[term] += n
-    return found
 
+def terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct terms of whole texts, and for every occurrence its term and the text it is in.
 
-def _terms_of(word: str) -> tuple[str, ...]:
-    return (word, *(word[:k] + "-" for k in STEMS if len(word) >= k))
-
-
-@dataclass
-class Mentions:
-    """Telling terms of a text by number, how many of its words hold one, and all its words."""
-
-    counts: dict[int, int]
-    hits: int
-    total: int
-
-    @classmethod
-    def of(cls, text: str | None, numbers: dict[str, int], memory: dict[str, tuple]) -> Mentions:
-        """``memory`` keeps what is known of words seen before; start with an empty one."""
-        found: dict[int, int] = {}
-        hits, all_words = 0, _WORD.findall((text or "").lower())
-        for word in all_words:
-            known = memory.get(word)
-            if known is None:
-                if len(memory) >= REMEMBERED:
-                    memory.clear()
-                known = memory[word] = tuple(numbers[t] for t in _terms_of(word) if t in numbers)
-            if known:
-                hits += 1
-                for number in known:
-                    found[number] = found.get(number, 0) + 1
-        return cls(found, hits, len(all_words))
-
-
-def telling_terms(toxic: dict[str, int], all_: dict[str, int], share: float) -> list[str]:
-    """Terms found in toxic examples more often than chance explains.
+    Null and empty texts have no terms.
+    """
+    lists = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), _BETWEEN)
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    words = lists.flatten().dictionary_encode()
+    distinct, word = words.dictionary, words.indices.to_numpy()
+    sizes = pc.utf8_length(distinct).to_numpy()[word]
+    stems = pc.utf8_replace_slice(distinct, STEM, 1 << 30, "-")
+    long = sizes >= STEM
+    # Several words may share a stem.
+    found = pa.concat_arrays([distinct, stems]).dictionary_encode()
+    term = np.concatenate([word[sizes > 0], word[long] + len(distinct)])
+    return found.dictionary, found.indices.to_numpy()[term], np.concatenate([text[sizes > 0], text[long]])
+
+
+class Vocabulary:
+    """Numbers of terms: their places in an Arrow array."""
+
+    def __init__(self, terms: pa.Array):
+        self.terms = terms.cast(pa.large_string())
+
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, number of the term and occurrences, for each known term of each text, in this order."""
+        found, term, text = terms(texts)
+        number = pc.index_in(found, value_set=self.terms).fill_null(-1).to_numpy()[term]
+        known = number >= 0
+        pair, counts = np.unique(text[known] * np.int64(max(len(self), 1)) + number[known], return_counts=True)
+        return *np.divmod(pair, max(len(self), 1)), counts
+
+    def counts(self, texts: pa.Array) -> list[Terms]:
+        """Known terms of each text and how often each occurs."""
+        text, number, counts = self.pairs(texts)
+        ends = np.searchsorted(text, np.arange(len(texts) + 1))
+        return [(number[i:j], counts[i:j]) for i, j in zip(ends, ends[1:])]
+
+
+def leaning(toxic: np.ndarray, all_: np.ndarray, share: float) -> np.ndarray:
+    """How much each term's weight grows because toxic examples hold it more than others.
 
     ``toxic`` and ``all_`` count the examples that hold each term; ``share`` of the
-    examples are toxic. A term stays if drawing its examples at random would be
-    expected to produce fewer than one such term among all candidates.
+    examples are toxic. The factor is one for terms that do not lean to toxic
+    examples, and grows with the odds against drawing theirs at random (Chernoff's
+    bound of the binomial tail).
     """
-    candidates = [t for t, n in toxic.items() if n >= LEAST_EXAMPLES]
+    if not 0 < share < 1:
+        return np.ones(len(all_))
+    part = np.clip(toxic / np.maximum(all_, 1), share, 1)
+    rest = np.where(part < 1, (1 - part) * np.log(np.maximum(1 - part, 1e-300) / (1 - share)), 0)
+    return 1 + np.sqrt(np.maximum(all_ * (part * np.log(part / share) + rest), 0))
 
-    def log_chance(hits: int, n: int) -> float:
-        # Chernoff's bound of the binomial tail.
-        p = hits / n
-        if p <= share or share >= 1:
-            return 0.0
-        rest = (n - hits) * math.log((1 - p) / (1 - share)) if hits < n else 0.0
-        return -(hits * math.log(p / share) + rest)
 
-    limit = -math.log(max(len(candidates), 1))
-    return sorted(t for t in candidates if log_chance(toxic[t], all_[t]) < limit)
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the given ranges in turn, and the range each belongs to."""
+    sizes = stops - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) - (np.cumsum(sizes) - sizes - starts)[owner], owner
 
 
-@dataclass
 class BlockMaxIndex:
-    """Postings of unit vectors in blocks, with each term's largest weight in every block."""
-
-    vectors: list[dict[int, float]]
-    n_terms: int
-    postings: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]] = field(default_factory=dict)
-    peaks: np.ndarray | None = None
-
-    def __post_init__(self) -> None:
-        n_blocks = -(-len(self.vectors) // BLOCK)
-        self.peaks = np.zeros((self.n_terms, max(n_blocks, 1)))
-        lists: dict[int, dict[int, list]] = {}
-        for i, vector in enumerate(self.vectors):
-            for term, weight in vector.items():
-                lists.setdefault(i // BLOCK, {}).setdefault(term, []).append((i % BLOCK, weight))
-                self.peaks[term, i // BLOCK] = max(self.peaks[term, i // BLOCK], weight)
-        self.postings = {
-            b: {t: tuple(map(np.array, zip(*p))) for t, p in by_term.items()} for b, by_term in lists.items()
-        }
-
-    def nearest(self, vector: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
-        """The ``k`` examples with the largest cosine above zero, ties to the earlier one."""
-        if not vector:
+    """Postings of unit vectors, with each term's largest weight in every block of vectors.
+
+    The few terms that a large part of the vectors hold are kept as whole columns
+    instead, and are summed up for all vectors first. What they give is exact, so
+    the bound of a block is loose only in its rarer terms.
+    """
+
+    def __init__(self, vectors: list[Terms], n_terms: int):
+        self.size, self.n_blocks = len(vectors), -(-len(vectors) // BLOCK)
+        rows = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
+        terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
+        weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
+        common = np.flatnonzero(np.bincount(terms, minlength=n_terms) > self.size * COMMON)
+        self.column = np.full(n_terms, -1)
+        self.column[common] = np.arange(len(common))
+        self.columns = np.zeros((len(common), self.n_blocks * BLOCK))
+        column = self.column[terms]
+        self.columns[column[column >= 0], rows[column >= 0]] = weights[column >= 0]
+        order = np.lexsort((rows, terms))
+        order = order[column[order] < 0]
+        terms, self.rows, self.weights = terms[order], rows[order], weights[order]
+        # A stretch holds the postings of one term in one block.
+        blocks = self.rows // BLOCK
+        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self.stretches = np.append(starts, len(terms))
+        self.blocks = blocks[starts]
+        self.peaks = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros(0)
+        self.of_term = np.searchsorted(terms[starts], np.arange(n_terms + 1))
+
+    def nearest(self, asked: list[Terms], k: int, own: int | None = None) -> Iterator[list[tuple[float, int]]]:
+        """For each vector, the ``k`` indexed ones with the largest cosine above zero, ties to the earlier one.
+
+        If the vectors asked for are themselves indexed, ``own`` is the place of the
+        first; none then finds itself.
+        """
+        for start in range(0, len(asked), TOGETHER):
+            some = asked[start : start + TOGETHER]
+            weights = np.zeros((len(some), len(self.columns)))
+            for i, (terms, w) in enumerate(some):
+                column = self.column[terms]
+                weights[i, column[column >= 0]] = w[column >= 0]
+            for i, scores in enumerate(weights @ self.columns):
+                rare = self.column[some[i][0]] < 0
+                skip = None if own is None else own + start + i
+                yield self._nearest(scores, some[i][0][rare], some[i][1][rare], k, skip)
+
+    def _nearest(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, skip: int | None) -> list:
+        """Complete the scores by the rarer terms, in blocks that may hold one of the ``k`` largest."""
+        if not self.size:
             return []
-        asked = np.fromiter(vector, np.int64)
-        bounds = np.fromiter(vector.values(), np.float64) @ self.peaks[asked]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                if found := self.postings[b].get(term):
-                    scores[found[0]] += weight * found[1]
-            hits = np.flatnonzero(scores)
-            best += [(-scores[j], int(b) * BLOCK + int(j)) for j in hits if b * BLOCK + j != skip]
-            best = sorted(best)[:k]
-        return [(-score, i) for score, i in best]
+        if skip is not None:
+            scores[skip] = 0
+        at, term = _ranges(self.of_term[terms], self.of_term[terms + 1])
+        asked, block = weights[term], self.blocks[at]
+        bounds = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, asked * self.peaks[at], self.n_blocks)
+        place = len(scores) - min(k, len(scores))
+        # The most promising blocks first: they raise the score that others must reach.
+        first = np.zeros(self.n_blocks, bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST]] = True
+        for chosen in (first, ~first):
+            least = np.partition(scores, place)[place]
+            part = np.flatnonzero((chosen & (bounds >= least - 1e-9))[block])
+            posting, stretch = _ranges(self.stretches[at[part]], self.stretches[at[part] + 1])
+            scores += np.bincount(self.rows[posting], asked[part][stretch] * self.weights[posting], len(scores))
+            if skip is not None:
+                scores[skip] = 0
+        least = np.partition(scores, place)[place]
+        found = np.flatnonzero((scores >= least - 1e-9) & (scores > 0))
+        cosines = np.round(scores[found], 12)
+        return [(float(cosines[i]), int(found[i])) for i in np.lexsort((found, -cosines))[:k]]
 
 
 @dataclass
 class ToxicityModel:
-    numbers: dict[str, int]
+    vocabulary: Vocabulary
     rarity: np.ndarray
     index: BlockMaxIndex
     labels: np.ndarray
     ids: list
     prior: float
-    curve: np.ndarray = field(default_factory=lambda: np.array([4.0, 0.0, 0.0, -3.0]))
+    curve: np.ndarray = field(default_factory=lambda: np.array([4.0, -3.0]))
 
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + math.log(n)) * self.rarity[t] for t, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / length for t, w in weights.items()} if length else {}
+    def near(self, texts: list[Terms], own: int | None = None) -> Iterator[list[tuple[float, int]]]:
+        """The nearest examples of each text with their cosines."""
+        return self.index.nearest([(t, unit_weights(n, self.rarity[t])) for t, n in texts], NEIGHBOURS, own)
 
-    def vote(self, text: Mentions, skip: int = -1) -> tuple[np.ndarray, list[tuple[float, int]]]:
-        """What the score is computed from, and the neighbours with their similarities.
+    def vote(self, near: list[tuple[float, int]]) -> float:
+        """Share of toxic ones among the neighbours, each weighted by its nearness."""
+        cosines = np.array([min(s, 1.0) for s, _ in near])
+        voices = cosines / (1 - cosines + NEAREST)
+        return float(voices @ self.labels[[i for _, i in near]] / voices.sum())
+
+    def score(self, near: list[tuple[float, int]]) -> float:
+        """Calibrated vote; the share of toxic labels where a text has no neighbour."""
+        if not near:
+            return self.prior
+        return float(1 / (1 + np.exp(-np.clip(self.vote(near) * self.curve[0] + self.curve[1], -30, 30))))
 
-        The similarity-weighted share of toxic neighbours, how many words speak
-        for it, their share of the text, and a constant.
-        """
-        near = self.index.nearest(self.vector(text.counts), NEIGHBOURS, skip)
-        heard = sum(s for s, _ in near)
-        share = sum(s * self.labels[i] for s, i in near) / heard if heard else self.prior
-        return np.array([share, math.log1p(text.hits), 50 * text.hits / (text.total + 50), 1.0]), near
 
-    def score(self, votes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(votes @ self.curve, -30, 30)))
+def unit_weights(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(counts)) * rarity
+    return weights / np.sqrt(weights @ weights) if len(weights) else weights
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> ToxicityModel:
     """Fit on ``labels`` (``id, label`` with 1 for toxic text) of ``docs`` (``id, text``).
 
     At most ``examples_per_label`` texts of each label are used, exact copies
-    once. The rarity of the kept terms is counted over all documents. Without
+    once. The rarity of their terms is counted over all documents. Without
     toxic examples every score is low.
     """
     sample = labelled_sample(docs, labels.select("id", F.col("label").cast("int")), examples_per_label)
@@ -182,53 +227,53 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, label in zip(batch.column("text"), batch.column("label")):
-                found = list(terms(text.as_py()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.string()), pa.array([label.as_py()] * len(found), pa.int32())], names=["term", "label"]
-                )
+            found, term, text = terms(batch.column("text"))
+            text, term = np.divmod(np.unique(text * np.int64(max(len(found), 1)) + term), max(len(found), 1))
+            yield pa.RecordBatch.from_arrays(
+                [found.take(pa.array(term)).cast(pa.string()), batch.column("label").take(pa.array(text))], names=["term", "label"]
+            )
 
     once = stored(sample.groupBy("text", "label").agg(F.min("id").alias("id")), "examples")
-    by_label = dict(once.groupBy("label").count().collect())
-    share = by_label.get(1, 0) / max(sum(by_label.values()), 1)
-    counts = once.select("text", "label").mapInArrow(held, "term string, label int").groupBy("term").agg(
+    # The terms of a bounded number of texts, as Arrow columns: small enough for Spark's driver.
+    known = once.select("text", "label").mapInArrow(held, "term string, label int").groupBy("term").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n")
-    )
-    # Terms of few toxic examples, or no more common among them, stay in the cluster.
-    rows = counts.where((F.col("toxic") >= LEAST_EXAMPLES) & (F.col("toxic") > share * F.col("n"))).collect()
-    telling = telling_terms({r["term"]: r["toxic"] for r in rows}, {r["term"]: r["n"] for r in rows}, share)
-    numbers = {t: i for i, t in enumerate(telling)}
-
-    def mentioned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory: dict = {}
+    ).toArrow().combine_chunks().sort_by("term")
+    toxic, n = (known.column(c).to_numpy().astype(np.float64) for c in ("toxic", "n"))
+    vocabulary = Vocabulary(pa.concat_arrays(known.column("term").chunks or [pa.array([], pa.string())]))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Mentions.of(t.as_py(), numbers, memory) for t in batch.column("text")]
+            found = vocabulary.counts(batch.column("text"))
+            lists = [pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"),
-                    batch.column("label"),
-                    pa.array([list(m.counts.items()) for m in found], pa.map_(pa.int32(), pa.int32())),
-                    pa.array([m.hits for m in found], pa.int32()),
-                    pa.array([m.total for m in found], pa.int32()),
-                ],
-                names=["id", "label", "counts", "hits", "total"],
+                [batch.column("id"), batch.column("label"), *lists], names=["id", "label", "terms", "counts"]
             )
 
-    kinds = f"id {id_type}, label int, counts map<int,int>, hits int, total int"
-    rows = sorted(once.select("id", "label", "text").mapInArrow(mentioned, kinds).collect(), key=lambda r: r["id"])
-    mentions = [Mentions(r["counts"], r["hits"], r["total"]) for r in rows]
-    seen, n_docs = _document_counts(docs, numbers)
-    rarity = np.log((n_docs + 1) / (seen + 1)) + 0.1
-    labelled = np.array([r["label"] for r in rows], dtype=np.float64)
+    kinds = f"id {id_type}, label int, terms array<int>, counts array<int>"
+    examples = once.select("id", "label", "text").mapInArrow(counted, kinds).toArrow().combine_chunks().sort_by("id")
+    labelled = examples.column("label").to_numpy().astype(np.float64)
+    seen, n_docs = _document_counts(docs, vocabulary)
+    share = labelled.mean() if len(labelled) else 0.0
+    rarity = (np.log((n_docs + 1) / (seen + 1)) + 0.1) * leaning(toxic, n, share)
+    texts = [
+        (t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(examples.column("terms"), examples.column("counts"))
+    ]
+    vectors = [unit_weights(c, rarity[t]) for t, c in texts]
+    # Examples with the same strongest term share blocks, so that other blocks can be left out.
+    order = np.argsort([t[np.argmax(v)] if len(t) else -1 for (t, _), v in zip(texts, vectors)], kind="stable")
+    texts, vectors, labelled = [texts[i] for i in order], [vectors[i] for i in order], labelled[order]
+    index = BlockMaxIndex([(t, v) for (t, _), v in zip(texts, vectors)], len(vocabulary))
     shares = {r["label"]: r["count"] for r in labels.where("label is not null").groupBy("label").count().collect()}
     prior = shares.get(1, 0) / max(sum(shares.values()), 1)
-    model = ToxicityModel(numbers, rarity, BlockMaxIndex([], len(numbers)), labelled, [r["id"] for r in rows], prior)
-    model.index = BlockMaxIndex([model.vector(m.counts) for m in mentions], len(numbers))
-    if 0 < labelled.sum() < len(labelled):
+    ids = examples.column("id").to_pylist()
+    model = ToxicityModel(vocabulary, rarity, index, labelled, [ids[i] for i in order], prior)
+    if 0 < share < 1:
         # Each example is voted on by the others; a label counts by its share of all labels.
-        votes = np.array([model.vote(m, skip=i)[0] for i, m in enumerate(mentions)])
-        voices = np.where(labelled == 1, prior / labelled.mean(), (1 - prior) / (1 - labelled.mean()))
-        model.curve = _logistic(votes, labelled, voices)
+        near = list(model.near(texts, own=0))
+        heard = np.array([bool(found) for found in near])
+        votes = np.array([[model.vote(found), 1.0] for found in near if found]).reshape(-1, 2)
+        voices = np.where(labelled == 1, prior / share, (1 - prior) / (1 - share))
+        model.curve = _logistic(votes, labelled[heard], voices[heard])
     return model
 
 
@@ -243,39 +288,37 @@ def _logistic(x: np.ndarray, y: np.ndarray, voices: np.ndarray, ridge: float = 0
     return w
 
 
-def _document_counts(docs: DataFrame, numbers: dict[str, int]) -> tuple[np.ndarray, int]:
-    """In how many of all documents each kept term occurs, and the number of documents."""
+def _document_counts(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """In how many of all documents each term occurs, and the number of documents."""
+    size = len(vocabulary)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        memory: dict = {}
+        # One place for each term, and the last one for the documents.
+        seen = np.zeros(size + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(Mentions.of(text.as_py(), numbers, memory).counts.keys())
-                seen[-1] += 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(seen.keys()), pa.int32()), pa.array(list(seen.values()), pa.int64())],
-            names=["term", "n"],
-        )
+            seen[:-1] += np.bincount(vocabulary.pairs(batch.column(0))[1], minlength=size)
+            seen[-1] += batch.num_rows
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(seen[some])], names=["term", "n"])
 
-    sums = docs.select("text").mapInArrow(per_task, "term int, n bigint").groupBy("term").agg(F.sum("n"))
-    found = dict(sums.collect())
-    return np.array([found.get(i, 0) for i in range(len(numbers))], dtype=np.float64), found.get(-1, 0)
+    sums = docs.select("text").mapInArrow(per_task, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size + 1)
+    counts[sums.column("term").to_numpy()] = sums.column("n").to_numpy()
+    return counts[:-1], int(counts[-1])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Struct of ``score`` (0 to 1) and ``evidence``: ids of the nearest toxic examples.
 
-    Null and empty texts, and those without any telling term, score by the prior alone.
+    Null and empty texts, and those that share no term with an example, score
+    by the share of toxic labels alone.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memory: dict = {}
         for texts in batches:
             scores, evidence = [], []
-            for item in texts:
-                votes, near = model.vote(Mentions.of(item.as_py(), model.numbers, memory))
-                scores.append(float(model.score(votes)))
+            for near in model.near(model.vocabulary.counts(texts)):
+                scores.append(model.score(near))
                 evidence.append([str(model.ids[i]) for _, i in near if model.labels[i]][:3])
             yield pa.StructArray.from_arrays(
                 [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.string()))],
