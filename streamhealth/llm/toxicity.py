@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -185,17 +186,29 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
+    """Labelled examples to compare texts with. Each task builds the index anew: it is many times larger."""
+
     vocabulary: Vocabulary
     rarity: np.ndarray
-    index: BlockMaxIndex
+    examples: list[Terms]
     labels: np.ndarray
     ids: list
     prior: float
     curve: np.ndarray = field(default_factory=lambda: np.array([4.0, -3.0]))
 
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        return BlockMaxIndex(self.vectors(self.examples), len(self.vocabulary))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "index"}
+
+    def vectors(self, texts: list[Terms]) -> list[Terms]:
+        return [(t, unit_weights(n, self.rarity[t])) for t, n in texts]
+
     def near(self, texts: list[Terms], own: int | None = None) -> Iterator[list[tuple[float, int]]]:
         """The nearest examples of each text with their cosines."""
-        return self.index.nearest([(t, unit_weights(n, self.rarity[t])) for t, n in texts], NEIGHBOURS, own)
+        return self.index.nearest(self.vectors(texts), NEIGHBOURS, own)
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic ones among the neighbours, each weighted by its nearness."""
@@ -258,15 +271,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
     texts = [
         (t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(examples.column("terms"), examples.column("counts"))
     ]
-    vectors = [unit_weights(c, rarity[t]) for t, c in texts]
     # Examples with the same strongest term share blocks, so that other blocks can be left out.
-    order = np.argsort([t[np.argmax(v)] if len(t) else -1 for (t, _), v in zip(texts, vectors)], kind="stable")
-    texts, vectors, labelled = [texts[i] for i in order], [vectors[i] for i in order], labelled[order]
-    index = BlockMaxIndex([(t, v) for (t, _), v in zip(texts, vectors)], len(vocabulary))
+    strongest = [t[np.argmax(unit_weights(c, rarity[t]))] if len(t) else -1 for t, c in texts]
+    order = np.argsort(strongest, kind="stable")
+    texts, labelled = [texts[i] for i in order], labelled[order]
     shares = {r["label"]: r["count"] for r in labels.where("label is not null").groupBy("label").count().collect()}
     prior = shares.get(1, 0) / max(sum(shares.values()), 1)
     ids = examples.column("id").to_pylist()
-    model = ToxicityModel(vocabulary, rarity, index, labelled, [ids[i] for i in order], prior)
+    model = ToxicityModel(vocabulary, rarity, texts, labelled, [ids[i] for i in order], prior)
     if 0 < share < 1:
         # Each example is voted on by the others; a label counts by its share of all labels.
         near = list(model.near(texts, own=0))
