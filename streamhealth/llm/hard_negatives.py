@@ -200,10 +200,13 @@ def _fill(rows: DataFrame, asked: DataFrame, k: int, same: bool, dims: int) -> D
         for windows in blocks.values():
             yield windows.rows()
 
-    # Shelves are few bytes but much work: they keep their own tasks.
+    # Shelves are few bytes but much work: they keep their own tasks. Anchors come once for each
+    # shelf, far too much to send whole to the driver and every task, however small the tables look.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits, pages = (side.repartition(tasks, "group", "shelf") for side in (visits, pages))
-    met = visits.join(pages, ["group", "shelf"]).select("group", "shelf", "page", "block", "rows", "anchors")
+    keys = ["group", "shelf"] if same else ["shelf"]
+    pages = pages.select(*keys, "page", "rows")
+    visits, pages = (side.repartition(tasks, *keys) for side in (visits, pages))
+    met = visits.hint("merge").join(pages, keys).select("group", "shelf", "page", "block", "rows", "anchors")
     found = met.mapInArrow(run, "anchor_id bigint, window int, id bigint, score bigint")
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -49,3 +49,13 @@ def test_few_rows_give_few_negatives(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, 2, 100, 50)]
     assert mining.hard_negatives(table.limit(0), F.col("id") == 0).count() == 0
     assert mining.hard_negatives(table.where("id = 0"), F.col("id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("same", [True, False])
+def test_anchors_are_not_sent_whole_to_every_task(spark, capsys, same):
+    rows = spark.createDataFrame([(i, i % 2, [float(i), 1.0]) for i in range(6)], "id bigint, label int, vector array<double>")
+    window = F.array(F.struct(F.lit(0.0).alias("low"), F.lit(9.0).alias("high")))
+    mining._fill(rows, rows.withColumn("windows", window), 2, same, 2).explain()
+    below = capsys.readouterr().out.split("MapInArrow", 1)[1]
+    joins = [line for line in below.splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
