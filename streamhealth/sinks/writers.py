@@ -66,17 +66,24 @@ def append_partitioned(
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet"
+    df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet", many_small: bool = False
 ) -> None:
     """Replace only the partitions present in ``df``, leaving the others alone.
 
     Replaying the same batch therefore replaces its own output instead of
     appending it a second time. Rows are rebalanced by the partition columns,
     as for appends, to keep few files per partition.
+
+    Rebalancing goes by bytes, so thousands of partitions of a few rows would all
+    be opened by one task. With ``many_small`` they are dealt over as many tasks
+    as a shuffle has partitions.
     """
+    if many_small:
+        dealt = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    else:
+        dealt = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
         .partitionBy(*partition_by)
