@@ -247,9 +247,9 @@ def run_incremental_load(
         )
 
     entries("started", None).write.mode("append").parquet(load_log_path)
-    overwrite_partitions(rejects, rejects_path or f"{facts_path.rstrip('/')}_rejects", ("source_file",), many_small=True)
-    overwrite_partitions(facts, facts_path, ("source_file",), many_small=True)
-    overwrite_partitions(figures, figures_path(load_log_path), ("family", "source_file"), many_small=True)
+    overwrite_partitions(rejects, rejects_path or f"{facts_path.rstrip('/')}_rejects", ("source_file",), "parquet", True)
+    overwrite_partitions(facts, facts_path, ("source_file",), "parquet", True)
+    overwrite_partitions(figures, figures_path(load_log_path), ("family", "source_file"), "parquet", True)
     done = entries(lc.DONE, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     done.write.mode("append").parquet(load_log_path)
     return done
