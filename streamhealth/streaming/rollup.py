@@ -134,10 +134,16 @@ def write_batch_partials(batch: DataFrame, batch_id: int, state_dir: str, family
 
     The partition is overwritten, not appended, so writing the same batch again
     (a replay after a restart) leaves the table as if it had been written once.
+    All rows go to one partition, so the tasks that sum them also write them.
     """
     partials = _linear_partials if family == "linear" else _rio_partials
     delta = partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(delta, state_dir, ("batch_id",))
+    (
+        delta.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(state_dir)
+    )
 
 
 def _start(
