@@ -273,6 +273,7 @@ def start_watermarked_linear_rollup(
     delay: str = "2 hours",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Linear 15-minute facts finalised by an event-time watermark.
 
@@ -282,6 +283,10 @@ def start_watermarked_linear_rollup(
     ever written twice; Spark compares with the watermark of the previous
     micro-batch, so a late sample whose bucket is still open may yet be counted.
     Valid facts are appended to a Parquet table partitioned by ``DATE_KEY``.
+
+    Open buckets are kept in ``state_partitions`` stores, by default as many as
+    a shuffle has partitions. Every micro-batch opens and saves each of them, so
+    many more than there are cores only cost time. A checkpoint keeps its number.
     """
     stream = _file_stream(spark, landing, LINEAR_EXPORT_SCHEMA, files_per_batch)
     samples = lin.linear_samples(stream).where(F.col("sample_ts").isNotNull())
@@ -312,4 +317,13 @@ def start_watermarked_linear_rollup(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    # A stream copies the session's settings when it starts.
+    shuffle = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(shuffle)
+    spark.conf.set(shuffle, state_partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(shuffle, before)
