@@ -106,12 +106,14 @@ def start_rollup_from_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Roll up any export stream (for instance ``csv_export_stream``) into a delta table."""
-    partials = _linear_partials if family == "linear" else _rio_partials
-    return _start(stream, partials, state_dir, checkpoint_dir, available_now)
+    return _start(stream, family, state_dir, checkpoint_dir, available_now)
+
+
+def _samples(export: DataFrame, family: str) -> DataFrame:
+    return lin.linear_samples(export) if family == "linear" else rio.rio_samples(export)
 
 
-def _linear_partials(batch: DataFrame) -> DataFrame:
-    samples = lin.linear_samples(batch)
+def _linear_partials(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*lin.GROUP_KEYS).agg(
         F.try_sum("err").alias("err"),
         F.try_sum("tot").alias("tot"),
@@ -119,8 +121,7 @@ def _linear_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def _rio_partials(batch: DataFrame) -> DataFrame:
-    samples = rio.rio_samples(batch)
+def _rio_partials(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*rio.GROUP_KEYS).agg(
         F.try_sum("err").alias("err"),
         F.try_sum("succ").alias("succ"),
@@ -136,8 +137,13 @@ def write_batch_partials(batch: DataFrame, batch_id: int, state_dir: str, family
     (a replay after a restart) leaves the table as if it had been written once.
     All rows go to one partition, so the tasks that sum them also write them.
     """
+    _write_partials(_samples(batch, family), batch_id, state_dir, family)
+
+
+def _write_partials(samples: DataFrame, batch_id: int, state_dir: str, family: str) -> None:
     partials = _linear_partials if family == "linear" else _rio_partials
-    delta = partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # As text, the number isn't part of the generated code, which every batch then shares.
+    delta = partials(samples).withColumn("batch_id", F.lit(str(batch_id)))
     (
         delta.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -147,14 +153,13 @@ def write_batch_partials(batch: DataFrame, batch_id: int, state_dir: str, family
 
 
 def _start(
-    stream: DataFrame, partials, state_dir: str, checkpoint_dir: str, available_now: bool
+    stream: DataFrame, family: str, state_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
-    family = "linear" if partials is _linear_partials else "rio"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partials(batch, batch_id, state_dir, family)
+    def write_batch(samples: DataFrame, batch_id: int) -> None:
+        _write_partials(samples, batch_id, state_dir, family)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option(
+    # The long parsing expressions are built once for the stream, not for each batch.
+    writer = _samples(stream, family).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -173,7 +178,7 @@ def start_linear_rollup(
 ) -> StreamingQuery:
     """Consume linear export files from ``landing`` into the delta table ``state_dir``."""
     stream = _file_stream(spark, landing, LINEAR_EXPORT_SCHEMA, files_per_batch)
-    return _start(stream, _linear_partials, state_dir, checkpoint_dir, available_now)
+    return _start(stream, "linear", state_dir, checkpoint_dir, available_now)
 
 
 def start_rio_rollup(
@@ -186,7 +191,7 @@ def start_rio_rollup(
 ) -> StreamingQuery:
     """Consume rio export files from ``landing`` into the delta table ``state_dir``."""
     stream = _file_stream(spark, landing, RIO_EXPORT_SCHEMA, files_per_batch)
-    return _start(stream, _rio_partials, state_dir, checkpoint_dir, available_now)
+    return _start(stream, "rio", state_dir, checkpoint_dir, available_now)
 
 
 def _linear_groups_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
