@@ -31,6 +31,9 @@ BLOCK = 128
 REMEMBERED = 200_000
 # Shingles whose signatures one task compares; they take about 100 MB.
 SHINGLES_PER_TASK = 4_000_000
+# Buckets that a class brings along, to tell where else it has met another.
+KNOWN = 16
+NO_BUCKET = 2**63 - 1
 
 
 def class_keys(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -109,19 +112,21 @@ def candidates(buckets: DataFrame, percent: int, across: bool) -> DataFrame:
     ``buckets`` has ``bucket, node, n_shingles, outline, component``. Without
     ``across``, each class is paired with the first such class before it, and
     ``open`` names the bucket if there were more. With it, all pairs of
-    different components are named.
+    different components are named; ``known`` then has the first buckets of each
+    class, and a pair that is seen to share an earlier bucket is left to that one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, node, size, group, cells in _whole_buckets(batches):
-            pairs = _possible_pairs(node, size, group, cells, percent, across)
+        for bucket, node, size, group, known, cells in _whole_buckets(batches):
+            pairs = _possible_pairs(node, size, group, cells, percent, across, known < bucket[0], known)
             if pairs:
                 a, b, more = zip(*pairs)
                 open_ = pa.array(np.full(len(a), bucket[0]), mask=~np.array(more))
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), open_], names=["a", "b", "open"])
 
     together = buckets.repartition("bucket").sortWithinPartitions("bucket", "n_shingles", "node")
-    pairs = together.select("bucket", "node", "n_shingles", "component", "outline").mapInArrow(run, "a bigint, b bigint, open bigint")
+    known = F.col("known") if across else F.array().cast("array<bigint>").alias("known")
+    pairs = together.select("bucket", "node", "n_shingles", "component", known, "outline").mapInArrow(run, "a bigint, b bigint, open bigint")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "open").distinct()
 
 
@@ -138,31 +143,48 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
         if not batch.num_rows:
             continue
         bucket, node, size, group = (batch.column(i).to_numpy() for i in range(4))
-        cells = batch.column(4)
+        known = batch.column(4).flatten().to_numpy().reshape(batch.num_rows, -1)
+        cells = batch.column(5)
         edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
         for start, stop in zip(edges, edges[1:]):
             if held and bucket[start] != current:
                 yield joined()
                 held = []
             current = bucket[start]
-            numbers = (column[start:stop] for column in (bucket, node, size, group))
+            numbers = (column[start:stop] for column in (bucket, node, size, group, known))
             held.append((*numbers, cells.slice(start, stop - start)))
     if held:
         yield joined()
 
 
 def _possible_pairs(
-    node: np.ndarray, size: np.ndarray, group: np.ndarray, cells: np.ndarray, percent: int, across: bool
+    node: np.ndarray,
+    size: np.ndarray,
+    group: np.ndarray,
+    cells: np.ndarray,
+    percent: int,
+    across: bool,
+    earlier: np.ndarray,
+    known: np.ndarray,
 ) -> list[tuple[int, int, bool]]:
-    """Pairs of one bucket, sorted by size, that may link, and whether others were passed over."""
+    """Pairs of one bucket, sorted by size, that may link, and whether others were passed over.
+
+    ``known`` has buckets of each class, and ``earlier`` tells which of them come before this one.
+    """
     pairs: list[tuple[int, int, bool]] = []
     if across and (group == group[0]).all():
         return pairs
     smallest = np.searchsorted(size, -(-size * percent // 100))
+    if across:
+        names, number = np.unique(known, return_inverse=True)
+        number, own = number.reshape(known.shape), np.zeros(len(names), bool)
     for i in range(1, len(node)):
         before = np.arange(smallest[i], i)
         if across:
             before = before[group[before] != group[i]]
+            own[number[i, earlier[i]]] = True
+            before = before[~own[number[before]].any(axis=1)]
+            own[number[i]] = False
         if not len(before):
             continue
         able = before[apart(cells[before], cells[i]) * (100 + percent) <= (size[before] + size[i]) * (100 - percent)]
@@ -241,7 +263,10 @@ def similar_documents(docs: DataFrame, id: str, text: str, width: int = 5, perce
     groups = components(links)
     # Only buckets in which a class had a choice can hold a link that was not tried.
     left = buckets.join(small_side(first.where("open is not null").select(F.col("open").alias("bucket")).distinct()), "bucket", "left_semi")
-    joined = left.join(outlines, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    left = kept(left)
+    in_order = F.concat(F.sort_array(F.collect_set("bucket")), F.array_repeat(F.lit(NO_BUCKET), KNOWN))
+    known = left.groupBy("node").agg(F.slice(in_order, 1, KNOWN).alias("known"))
+    joined = left.join(outlines.join(known, "node"), "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = kept(candidates(joined, percent, across=True).select("a", "b").join(pairs, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         groups = components(kept(links.union(linked(rest, source, nodes, width, percent))))

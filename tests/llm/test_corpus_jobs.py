@@ -184,3 +184,10 @@ def test_classifiers_on_texts_they_have_not_seen(spark, mid_dir):
     known = [r for r in found if r.quality is not None]
     assert np.mean([(r.good >= 0.3) == r.quality for r in known]) > 0.9
     assert np.mean([(r.toxic_score >= 0.5) == r.toxic for r in known]) > 0.9
+
+
+def test_classes_that_share_many_buckets_are_paired_in_the_first_of_them():
+    node, size, group = np.array([1, 2]), np.array([50, 50]), np.array([1, 2])
+    cells, known = np.ones((2, 128), np.uint8), np.array([[3, 5, 8], [3, 5, 9]])
+    named = [similar_sets._possible_pairs(node, size, group, cells, 80, True, known < bucket, known) for bucket in (3, 5)]
+    assert named == [[(1, 2, False)], []]
