@@ -4,8 +4,8 @@ Terms are lower-cased words and the first letters of longer ones (so inflected
 forms meet). Every term of the examples counts: texts and examples become
 TF-IDF vectors over all of them, with document counts over the whole
 collection, and terms that lean to toxic examples weigh more. An inverted index
-in blocks, with the largest weight of each term in each block, finds the exact
-nearest examples by cosine without scoring blocks that cannot hold one. Near
+in blocks finds the exact nearest examples by cosine. Where there are many blocks,
+the largest weight of each term in each tells which of them cannot hold one. Near
 examples have a larger vote than far ones, and the votes are calibrated on the
 examples themselves.
 """
@@ -25,13 +25,14 @@ from pyspark.sql.functions import arrow_udf
 
 from streamhealth.llm.samples import labelled_sample
 from streamhealth.llm.storage import stored
+from streamhealth.llm.texts import blocks
 
 # Labelled texts to learn from; examples in a block of the index; voters.
 EXAMPLES_PER_LABEL = 3000
-BLOCK = 64
+BLOCK = 1024
 NEIGHBOURS = 15
 # Part of the examples beyond which a term is common; blocks looked at first.
-COMMON = 0.04
+COMMON = 0.08
 FIRST = 8
 # Letters of a word that also count as a term, marked with a trailing dash.
 STEM = 5
@@ -40,8 +41,9 @@ NEAREST = 0.05
 
 # Everything between two words. Words consist of letters, digits and underscores.
 _BETWEEN = r"[^\p{L}\p{N}_]+"
-# Vectors that are compared with all examples at once.
+# Vectors that are compared with all examples at once; texts whose terms a task holds at once.
 TOGETHER = 64
+COUNTED = 2000
 
 # Ascending numbers of the known terms of a text, and a value for each.
 Terms = tuple[np.ndarray, np.ndarray]
@@ -134,12 +136,13 @@ class BlockMaxIndex:
         order = order[column[order] < 0]
         terms, self.rows, self.weights = terms[order], rows[order], weights[order]
         # A stretch holds the postings of one term in one block.
-        blocks = self.rows // BLOCK
-        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        block = self.rows // BLOCK
+        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(block, prepend=-1))
         self.stretches = np.append(starts, len(terms))
-        self.blocks = blocks[starts]
+        self.blocks = block[starts]
         self.peaks = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros(0)
         self.of_term = np.searchsorted(terms[starts], np.arange(n_terms + 1))
+        self.of_posting = self.stretches[self.of_term]
 
     def nearest(self, asked: list[Terms], k: int, own: int | None = None) -> Iterator[list[tuple[float, int]]]:
         """For each vector, the ``k`` indexed ones with the largest cosine above zero, ties to the earlier one.
@@ -162,6 +165,14 @@ class BlockMaxIndex:
         """Complete the scores by the rarer terms, in blocks that may hold one of the ``k`` largest."""
         if not self.size:
             return []
+        if self.n_blocks <= FIRST:
+            # All blocks would be looked at first, so bounds could leave out none.
+            starts, sizes = self.of_posting[terms], self.of_posting[terms + 1] - self.of_posting[terms]
+            posting = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            posting += np.arange(len(posting))
+            parts = np.repeat(weights, sizes) * self.weights.take(posting)
+            scores += np.bincount(self.rows.take(posting), parts, len(scores))
+            return self._largest(scores, k, skip)
         if skip is not None:
             scores[skip] = 0
         at, term = _ranges(self.of_term[terms], self.of_term[terms + 1])
@@ -178,6 +189,13 @@ class BlockMaxIndex:
             scores += np.bincount(self.rows[posting], asked[part][stretch] * self.weights[posting], len(scores))
             if skip is not None:
                 scores[skip] = 0
+        return self._largest(scores, k, skip)
+
+    @staticmethod
+    def _largest(scores: np.ndarray, k: int, skip: int | None) -> list:
+        if skip is not None:
+            scores[skip] = 0
+        place = len(scores) - min(k, len(scores))
         least = np.partition(scores, place)[place]
         found = np.flatnonzero((scores >= least - 1e-9) & (scores > 0))
         cosines = np.round(scores[found], 12)
@@ -329,9 +347,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             scores, evidence = [], []
-            for near in model.near(model.vocabulary.counts(texts)):
-                scores.append(model.score(near))
-                evidence.append([str(model.ids[i]) for _, i in near if model.labels[i]][:3])
+            for some in blocks(texts, COUNTED):
+                for near in model.near(model.vocabulary.counts(some)):
+                    scores.append(model.score(near))
+                    evidence.append([str(model.ids[i]) for _, i in near if model.labels[i]][:3])
             yield pa.StructArray.from_arrays(
                 [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.string()))],
                 names=["score", "evidence"],

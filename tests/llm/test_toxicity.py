@@ -35,6 +35,17 @@ def test_nearest_match_all_cosines(monkeypatch, common, size):
         assert np.allclose([s for s, _ in found[i]], [cosines[j] for j in order if cosines[j] > 0])
 
 
+def test_few_blocks_are_scored_without_bounds():
+    chance = np.random.default_rng(6)
+    whole = np.where(chance.random((700, 90)) < 0.05, chance.random((700, 90)), 0.0) + np.eye(700, 90)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in whole]
+    index = toxicity.BlockMaxIndex(vectors, 90)
+    index.peaks[:] = np.nan
+    for row, found in zip(whole, index.nearest(vectors, 7)):
+        cosines = np.sort(whole @ row)[::-1][:7]
+        assert np.allclose([s for s, _ in found], cosines[cosines > 0])
+
+
 def test_terms_are_whole_words_and_stems_of_whole_texts():
     found = toxicity.Vocabulary(pa.array(["crane", "crane-", "été", "late"])).counts(
         pa.array([None, "", "Cranes, crane! ÉTÉ " + "x " * 50_000 + "late", "--"])
