@@ -6,8 +6,11 @@ import glob
 import os
 import tempfile
 
-from streamhealth.plans import lifecycle
-from streamhealth.sources.tables import read_table
+import pytest
+from pyspark.sql import functions as F
+
+from streamhealth.plans import jobs, lifecycle
+from streamhealth.sources.tables import LINEAR_EXPORT_COLUMNS, read_table
 
 
 def test_a_load_of_many_small_files_is_written_by_several_tasks(spark, mid_dir, scratch_dir):
@@ -20,3 +23,20 @@ def test_a_load_of_many_small_files_is_written_by_several_tasks(spark, mid_dir,
         # One file a partition, and names that tell which task wrote it.
         assert len(files) == len(glob.glob(f"{table}/{folders}/"))
         assert len({name.split("-")[1] for name in files}) > 2
+
+
+@pytest.mark.parametrize(
+    "table, columns, read",
+    [
+        ("linear_export", LINEAR_EXPORT_COLUMNS, jobs.read_linear_export),
+    ],
+)
+def test_a_task_reads_a_small_part_of_many_exports(spark, scratch_dir, table, columns, read):
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    files = 8 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, files, 1, files).select(*[F.lit("x").alias(c) for c in columns])
+    rows.write.parquet(f"{root}/{table}.parquet")
+    tasks = read(spark, root).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == files
+    # Spark counts each file as 4 MB at least.
+    assert max(t["count"] for t in tasks) <= 4
