@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamhealth.plans import jobs, lifecycle
-from streamhealth.sources.tables import LINEAR_EXPORT_COLUMNS, read_table
+from streamhealth.sources.tables import LINEAR_EXPORT_COLUMNS, RIO_EXPORT_COLUMNS, read_table
 
 
 def test_a_load_of_many_small_files_is_written_by_several_tasks(spark, mid_dir, scratch_dir):
@@ -29,6 +29,7 @@ def test_a_load_of_many_small_files_is_written_by_several_tasks(spark, mid_dir,
     "table, columns, read",
     [
         ("linear_export", LINEAR_EXPORT_COLUMNS, jobs.read_linear_export),
+        ("rio_export", RIO_EXPORT_COLUMNS, jobs.read_rio_export),
     ],
 )
 def test_a_task_reads_a_small_part_of_many_exports(spark, scratch_dir, table, columns, read):
